@@ -11,7 +11,7 @@ the shuffle and no member body is moved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logdock.functions import naming as N
@@ -99,18 +99,20 @@ def mark_superseded(
     ok_status: str = STATUS_OK,
     written: str = STATUS_WRITTEN,
     superseded: str = STATUS_SUPERSEDED,
+    name_cols: tuple[str, ...] = ("log_name",),
 ) -> DataFrame:
     """Among ``ok`` rows sharing a ``log_name``, the greatest ``order_cols`` is written.
 
     The last write of a name wins, so every other producer is superseded.
+    ``name_cols`` widens the name, for example to one name per day.
     The survivor per name is found with an aggregation (combined map-side, so
     a very common name does not overload one task) and joined back on
     ``log_name``; adaptive execution splits a skewed join partition.
     """
     ok = outcomes.where(F.col("status") == ok_status)
     key = F.struct(*[F.col(c) for c in order_cols])
-    best = ok.groupBy("log_name").agg(F.max(key).alias("_best"))
-    marked = outcomes.join(best, "log_name", "left")
+    best = ok.groupBy(*name_cols).agg(F.max(key).alias("_best"))
+    marked = outcomes.join(best, list(name_cols), "left")
     this = F.struct(*[F.col(c) for c in order_cols])
     status = (
         F.when(F.col("status") != ok_status, F.col("status"))
@@ -127,8 +129,3 @@ def last_write_per_name(rows: DataFrame, order_cols: tuple[str, ...], keep: tupl
     agg = rows.groupBy("log_name").agg(F.max_by(payload, key).alias("_p"))
     return agg.select("log_name", *[F.col(f"_p.{c}").alias(c) for c in keep])
 
-
-def first_by_window(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Row with the first ``order`` per ``keys`` (bounded groups only)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

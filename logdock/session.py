@@ -27,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
-        return current.rstrip("/")
+        return _plain(current.rstrip("/"))
     if not is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -35,7 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="logdock-")
     sc.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
-    return sc.getCheckpointDir().rstrip("/")
+    return _plain(sc.getCheckpointDir().rstrip("/"))
+
+
+def _plain(uri: str) -> str:
+    """Local ``file:`` URIs as plain paths; other URIs unchanged."""
+    if uri.startswith("file:"):
+        rest = uri[5:]
+        return "/" + rest.lstrip("/")
+    return uri
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
