@@ -7,10 +7,13 @@ the lake listing (``lake_objects``). Reference SQL for each sits beside it.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logdock.functions import naming as N
+from logdock.operators.arrow_handoff import handoff, per_batch
 from logdock.operators.ranking import ordered_rank
 from logdock.session import read_table
 from logdock.sources import deltalog as D
@@ -278,3 +281,32 @@ def table_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 
 TABLE_PREVIEW_SQL = "SELECT * FROM lake_objects ORDER BY path LIMIT 20"
+
+
+# ---------------------------------------------------------------- Arrow hand-off
+
+def classify_objects(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Arrow code: per object, its path, whether it is hidden, and its size in KiB."""
+    name = batch.column(batch.schema.get_field_index("blob_name"))
+    length = batch.column(batch.schema.get_field_index("length"))
+    seg = pc.replace_substring_regex(name, pattern=r"^.*/", replacement="")
+    hidden = pc.or_(pc.starts_with(seg, "."), pc.starts_with(seg, "_"))
+    return pa.RecordBatch.from_pydict({
+        "path": batch.column(batch.schema.get_field_index("path")),
+        "hidden": hidden,
+        "kib": pc.divide(pc.cast(length, pa.float64()), 1024.0),
+    })
+
+
+def columnar_batch_handoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand the lake listing, partition by partition, to Arrow code and collect its output."""
+    return handoff(
+        read_table(spark, folder, "lake_objects"), per_batch(classify_objects),
+        "path string, hidden boolean, kib double", columns=["path", "blob_name", "length"],
+    )
+
+
+COLUMNAR_BATCH_HANDOFF_SQL = r"""
+SELECT path, regexp_matches(blob_name, '(^|/)[._][^/]*$') AS hidden, length / 1024.0 AS kib
+FROM lake_objects
+"""
