@@ -166,26 +166,34 @@ def harvest_selected(listing: DataFrame, root: str, destination: str, sn: str, d
 # ---------------------------------------------------------------- request batch
 
 def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
-                     destinations: dict[str, str], as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                     destinations: dict[str, str], as_of: str = DEFAULT_AS_OF,
+                     order_cols: tuple[str, ...] = ("request_id",),
+                     stored_index: DataFrame | None = None,
+                     receipts_path: str | None = None,
+                     index_path: str | None = None) -> DataFrame:
     """Run every valid request: search, extract and store in the request's destination.
 
     Each archive is read once however many requests find it. In every
-    destination a log name finally holds the log of the greatest
-    ``request_id``, then greatest ``blob_name``, that produced it.
+    destination a log name finally holds the log of the request that is
+    greatest by ``order_cols``, then the greatest ``blob_name``. With
+    ``stored_index`` (what earlier runs stored: ``destination, log_name,
+    key``) a name is written only when this run's request is greater, and the
+    new keys are saved to ``index_path``.
     """
-    pairs = request_archives(requests, listing, as_of).select(
-        "request_id", "blob_name", "sn", "archive_day", "destination"
-    )
+    wanted = ["request_id", "blob_name", "sn", "archive_day", "destination"]
+    pairs = request_archives(requests, listing, as_of)
+    pairs = pairs.select(*wanted, *[c for c in order_cols if c not in wanted])
     found = pairs.select("blob_name", "sn", "archive_day").distinct()
     per_archive = container_outcomes(found, root).drop("sn", "archive_day")
     rows = pairs.join(per_archive, "blob_name")
     ok = rows.where(F.col("status") == W.STATUS_OK)
-    best = ok.groupBy("destination", "log_name").agg(
-        F.max(F.struct("request_id", "blob_name")).alias("_best")
-    )
+    key = F.struct(*[F.col(c) for c in order_cols], F.col("blob_name"))
+    best = ok.groupBy("destination", "log_name").agg(F.max(key).alias("key"))
+    if stored_index is not None:
+        best = best.join(stored_index.withColumnRenamed("key", "_stored"), ["destination", "log_name"], "left")
+        best = best.where(F.col("_stored").isNull() | (F.col("key") > F.col("_stored"))).drop("_stored")
     writes = (
-        ok.join(best, ["destination", "log_name"])
-        .where(F.struct("request_id", "blob_name") == F.col("_best"))
+        ok.withColumn("key", key).join(best, ["destination", "log_name", "key"])
         .select("blob_name", "member_index", "destination", F.col("log_name").alias("write_to"))
     )
     hash_only = (
@@ -203,7 +211,11 @@ def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
     final = final.withColumn(
         "status", F.when(failed, F.lit(W.STATUS_BAD_ARCHIVE)).otherwise(F.col("status"))
     ).withColumn("log_name", F.when(F.col("status") == W.STATUS_OK, F.col("log_name")))
-    return persist(final.select("request_id", *HARVEST_COLUMNS, "destination"), purpose="requests")
+    out = persist(final.select("request_id", *HARVEST_COLUMNS, "destination"), receipts_path,
+                  purpose="requests")
+    if index_path is not None:
+        best.select("destination", "log_name", "key").write.mode("overwrite").parquet(index_path)
+    return out
 
 
 # ---------------------------------------------------------------- backfill
