@@ -20,7 +20,7 @@ from logdock.plans.archive_sql import FLEET_ARCHIVES_CTE
 from logdock.session import read_table
 from logdock.sources.listing import archive_filter, with_archive_fields
 
-DEFAULT_AS_OF = "2024-02-01"
+DEFAULT_AS_OF = "2024-03-15"
 
 
 # ---------------------------------------------------------------- find archives
@@ -60,7 +60,7 @@ def find_archives(spark: SparkSession, folder: str, sn: str | None = None, day:
 
 FIND_ARCHIVES_SQL = "WITH " + FLEET_ARCHIVES_CTE + """
 SELECT blob_name, sn, archive_day, row_number() OVER (ORDER BY blob_name) AS rank
-FROM fleet WHERE archive_day = '240102'
+FROM fleet WHERE archive_day = '240214'
 """
 
 
@@ -100,7 +100,7 @@ checked AS (
 ),
 resolved AS (
   SELECT *, reject_reason IS NULL AS valid,
-    CASE WHEN reject_reason IS NULL THEN coalesce(nullif(day, ''), '240102') END AS day_resolved,
+    CASE WHEN reject_reason IS NULL THEN coalesce(nullif(day, ''), '240214') END AS day_resolved,
     CASE WHEN reject_reason IS NULL AND max_results IS NOT NULL
          THEN coalesce(TRY_CAST(nullif(ltrim(max_results, '0'), '') AS BIGINT), 0) END AS cap
   FROM checked
