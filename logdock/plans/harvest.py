@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from logdock.operators import winners as W
 from logdock.plans.requests import DEFAULT_AS_OF, request_archives, search
-from logdock.session import run_dir
+from logdock.session import materialize, run_dir
 from logdock.sources.listing import archives
 from logdock.sources.objects import open_root
 from logdock.sources.zips import inflate_members, zip_directories
@@ -36,7 +36,13 @@ HARVEST_COLUMNS = ("blob_name", "status", "member_name", "log_name", "file_size"
 
 
 def container_outcomes(found: DataFrame, root: str) -> DataFrame:
-    """Outcome of each archive in ``found`` (``blob_name, sn, archive_day, ...``), read from ``root``."""
+    """Outcome of each archive in ``found`` (``blob_name, sn, archive_day, ...``), read from ``root``.
+
+    ``found`` feeds both the directory reads and the join back, so it is
+    checkpointed once: the listing is not repeated and both branches see the
+    same archives even if the container changes meanwhile.
+    """
+    found = materialize(found)
     return W.archive_outcomes(found, zip_directories(found, root))
 
 
@@ -128,7 +134,7 @@ def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = Fal
 def harvest_day(listing: DataFrame, root: str, target: str, day: str, cap: int | None = None,
                 skip_identical: bool = False, receipts_path: str | None = None) -> DataFrame:
     """Extract and store the main log of the first ``cap`` fleet archives of ``day``."""
-    found = search(listing, None, day, cap)
+    found = search(listing, None, day, cap, ranked=False)
     return harvest(found, root, target, skip_identical, receipts_path=receipts_path)
 
 
@@ -157,7 +163,7 @@ def harvest_selected(listing: DataFrame, root: str, destination: str, sn: str, d
     ``picked`` is a one-column DataFrame of chosen names; names outside the
     offer are ignored and repeats count once.
     """
-    offer = search(listing, sn, day, OFFER_SIZE)
+    offer = search(listing, sn, day, OFFER_SIZE, ranked=False)
     chosen = picked.select(F.col(picked.columns[0]).alias("blob_name")).distinct()
     found = offer.join(chosen, "blob_name", "left_semi")
     return harvest(found, root, destination)

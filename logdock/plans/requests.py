@@ -26,13 +26,14 @@ DEFAULT_AS_OF = "2024-03-15"
 # ---------------------------------------------------------------- find archives
 
 def search(listing: DataFrame, sn: str | None, day: str | None, cap: int | None,
-           as_of: str = DEFAULT_AS_OF) -> DataFrame:
+           as_of: str = DEFAULT_AS_OF, ranked: bool = True) -> DataFrame:
     """Archives of one device (``sn`` text, compared exactly) or of the fleet for one day.
 
     A NULL or empty ``day`` becomes ``as_of`` minus 30 days. Rows are ranked
     by ``blob_name`` (code-point order) and the first ``cap`` are kept.
     Listing rows with an ``error`` (a failed prefix listing) are skipped; see
-    ``listing_errors`` to report them.
+    ``listing_errors`` to report them. With ``ranked`` false and no cap, no
+    order is imposed and no ``rank`` column is returned.
     """
     if cap is not None and cap < 0:
         raise ValueError("cap must be 0 or more")
@@ -42,6 +43,8 @@ def search(listing: DataFrame, sn: str | None, day: str | None, cap: int | None,
         rows = rows.where(F.col("error").isNull())
     scoped = rows.where(archive_filter("blob_name", day=resolved, sn=sn, fleet=sn is None))
     found = with_archive_fields(scoped.select("blob_name").distinct())
+    if cap is None and not ranked:
+        return found.select("blob_name", "sn", "archive_day")
     return ordered_rank(found, ["blob_name"], limit=cap).select("blob_name", "sn", "archive_day", "rank")
 
 

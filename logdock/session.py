@@ -69,10 +69,17 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(id(sc))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder and return the stored table.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor never
+    recomputes the inputs) but runs the plan only once, and the stored
+    columns (such as generated ids) stay fixed for every later reader.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, purpose)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
