@@ -58,3 +58,39 @@ def test_report_matches_sql(spark, data_dir, scale, case):
     got = normalized(tuple(r) for r in fn(spark, folder).collect())
     want = normalized(duck(folder).execute(sql).fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_size_quantiles_within_rank_tolerance(spark, data_dir, scale):
+    import math
+
+    from logdock.plans.archive_sql import FLEET_OUTCOMES_CTE
+
+    folder = os.path.join(data_dir, scale)
+    sizes: dict[str, list[int]] = {}
+    sql = "WITH " + FLEET_OUTCOMES_CTE + " SELECT archive_day, file_size FROM outcomes WHERE member_name IS NOT NULL"
+    for day, size in duck(folder).execute(sql).fetchall():
+        sizes.setdefault(day, []).append(size)
+    got = {r["archive_day"]: r for r in AR.winner_size_quantiles(spark, folder).collect()}
+    assert set(got) == set(sizes)
+    for day, values in sizes.items():
+        values.sort()
+        n = len(values)
+        row = got[day]
+        assert row["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            ok = [values[i - 1] for i in range(1, n + 1) if abs(i - target) <= 0.01 * n]
+            assert row[col] in ok
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_device_estimate_within_five_percent(spark, data_dir, scale):
+    from logdock.plans.archive_sql import FLEET_ARCHIVES_CTE
+
+    folder = os.path.join(data_dir, scale)
+    exact = dict(duck(folder).execute(
+        "WITH " + FLEET_ARCHIVES_CTE + " SELECT archive_day, count(DISTINCT sn) FROM fleet GROUP BY 1").fetchall())
+    got = {r["archive_day"]: r["devices"] for r in FR.distinct_devices_approx(spark, folder).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
