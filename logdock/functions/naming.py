@@ -28,6 +28,27 @@ LOG_NAME_INFIX = "_combined_"
 DEFAULT_LOOKBACK_DAYS = 30
 
 
+# The fleet serials 2001..7000 as a regular expression (exactly four digits).
+FLEET_SERIAL_PATTERN = "200[1-9]|20[1-9][0-9]|2[1-9][0-9]{2}|[3-6][0-9]{3}|7000"
+
+
+def archive_pattern(sn: str | None = None, day: str | None = None, fleet: bool = True) -> str:
+    """The archive convention narrowed to one serial text or the fleet, and one day.
+
+    One pattern decides membership, so a filter costs a single match per object.
+    """
+    import re
+
+    if sn is not None:
+        serial = re.escape(sn)
+    elif fleet:
+        serial = f"(?:{FLEET_SERIAL_PATTERN})"
+    else:
+        serial = "[0-9]+"
+    days = re.escape(day) if day is not None else "[0-9]{6}"
+    return rf"(?d)^h19({serial})/AllLogs-H19\1-NDS-WKS-SN\1-({days})-.*\.zip"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -17,7 +17,7 @@ from logdock.functions import naming as N
 from logdock.operators.ranking import ordered_rank
 from logdock.plans.archive_sql import FLEET_ARCHIVES_CTE
 from logdock.session import read_table, run_dir
-from logdock.sources.listing import archives, dedup_listing
+from logdock.sources.listing import archive_filter, archives, dedup_listing
 
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,14 +147,14 @@ def devices_without_archive(listing: DataFrame, day: str) -> DataFrame:
     return fleet_roster(listing.sparkSession).join(present, "sn", "left_anti")
 
 
-def missing_devices(spark: SparkSession, folder: str, day: str = "240102") -> DataFrame:
+def missing_devices(spark: SparkSession, folder: str, day: str = "240214") -> DataFrame:
     """Fleet devices with no archive for the given day."""
     return devices_without_archive(_listing(spark, folder), day)
 
 
 MISSING_DEVICES_SQL = "WITH " + FLEET_ARCHIVES_CTE + """
 SELECT CAST(s AS VARCHAR) AS sn FROM range(2001, 7001) t(s)
-WHERE CAST(s AS VARCHAR) NOT IN (SELECT sn FROM fleet WHERE archive_day = '240102')
+WHERE CAST(s AS VARCHAR) NOT IN (SELECT sn FROM fleet WHERE archive_day = '240214')
 """
 
 
@@ -226,9 +226,7 @@ def approx_devices_by_day(listing: DataFrame) -> DataFrame:
     The sketch is merged map-side and never needs the listing de-duplicated:
     repeated rows cannot change a distinct count.
     """
-    scoped = listing.where(
-        N.archive_serial("blob_name").isNotNull() & N.is_fleet_serial(N.archive_serial("blob_name"))
-    )
+    scoped = listing.where(archive_filter("blob_name"))
     return (
         scoped.select(N.archive_day("blob_name").alias("archive_day"),
                       N.archive_serial("blob_name").alias("sn"))

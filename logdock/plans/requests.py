@@ -120,7 +120,7 @@ SELECT request_id, valid, reject_reason, day_resolved, cap FROM resolved
 def matching_archives_all(listing: DataFrame) -> DataFrame:
     """Distinct archives matching the name convention (any serial), with serial and day."""
     return with_archive_fields(
-        listing.where(N.archive_serial("blob_name").isNotNull()).select("blob_name").distinct()
+        listing.where(archive_filter("blob_name", fleet=False)).select("blob_name").distinct()
     )
 
 

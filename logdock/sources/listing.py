@@ -51,17 +51,10 @@ def archive_filter(
     """Predicate on an object name: matches the archive convention and the scope.
 
     ``sn`` compares the serial text exactly; otherwise ``fleet`` keeps the
-    fleet serials. ``day`` compares the ``YYMMDD`` text.
+    fleet serials. ``day`` compares the ``YYMMDD`` text. The whole test is
+    one regular expression, evaluated once per object.
     """
-    serial = N.archive_serial(name_col)
-    cond = serial.isNotNull()
-    if sn is not None:
-        cond = cond & (serial == F.lit(sn))
-    elif fleet:
-        cond = cond & N.is_fleet_serial(serial)
-    if day is not None:
-        cond = cond & (N.archive_day(name_col) == F.lit(day))
-    return cond
+    return F.col(name_col).rlike(N.archive_pattern(sn=sn, day=day, fleet=fleet))
 
 
 def archives(
