@@ -1,6 +1,9 @@
 """Empty a storage container (a lake, or the checkpoints of streams).
 
-The container is listed with the distributed listing (which, unlike Spark's
+A confirmed purge empties only folders this process created itself (with
+``logdock.session.run_dir``: scratch lakes, stream checkpoints, harvest
+targets of the same run); any other root gets the dry run only. The
+container is listed with the distributed listing (which, unlike Spark's
 file sources, sees empty and hidden objects and transaction logs); deletes
 then run in executor tasks, one receipt per object. Without ``confirm`` the
 job is a dry run that changes nothing. The root itself is kept, and folders
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logdock.session import run_dir, ship_package
+from logdock.session import created_here, run_dir, ship_package
 from logdock.sources.objects import join_key, list_objects, local_path, open_root, storage_key
 
 RECEIPT_SCHEMA = "blob_name string, length bigint, status string, error string"
@@ -45,33 +48,36 @@ def check_root(root: str) -> None:
         raise PurgeRefused(f"refusing to purge the root of {scheme!r}")
 
 
-def _deleter(root: str):
+def _delete_one(filesystem, base: str, plain: str | None, name: str) -> tuple[str, str | None]:
+    from pyarrow import fs as pafs
+
+    try:
+        path = join_key(base, name)
+        if filesystem.get_file_info(path).type == pafs.FileType.File:
+            filesystem.delete_file(path)
+        if plain is not None:
+            _prune_empty_parents(plain, name)
+        return DELETED, None
+    except Exception as exc:  # the object stays; its receipt says why
+        return FAILED, f"{type(exc).__name__}: {exc}"
+
+
+def _deleter(root: str, threads: int = 8):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
+        from concurrent.futures import ThreadPoolExecutor
 
         filesystem, base = open_root(root)
         plain = local_path(root)
-        for batch in batches:
-            d = batch.to_pydict()
-            status, errors = [], []
-            for name in d["blob_name"]:
-                try:
-                    path = join_key(base, name)
-                    info = filesystem.get_file_info(path)
-                    if info.type == pafs.FileType.File:
-                        filesystem.delete_file(path)
-                    status.append(DELETED)
-                    errors.append(None)
-                    if plain is not None:
-                        _prune_empty_parents(plain, name)
-                except Exception as exc:  # the object stays; its receipt says why
-                    status.append(FAILED)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_pydict(
-                {"blob_name": d["blob_name"], "length": d["length"], "status": status, "error": errors},
-                schema=pa.schema([("blob_name", pa.string()), ("length", pa.int64()),
-                                  ("status", pa.string()), ("error", pa.string())]),
-            )
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for batch in batches:
+                d = batch.to_pydict()
+                results = list(pool.map(lambda n: _delete_one(filesystem, base, plain, n), d["blob_name"]))
+                yield pa.RecordBatch.from_pydict(
+                    {"blob_name": d["blob_name"], "length": d["length"],
+                     "status": [r[0] for r in results], "error": [r[1] for r in results]},
+                    schema=pa.schema([("blob_name", pa.string()), ("length", pa.int64()),
+                                      ("status", pa.string()), ("error", pa.string())]),
+                )
 
     return run
 
@@ -96,6 +102,10 @@ def purge_container(spark: SparkSession, root: str, confirm: bool = False,
     ``failed`` (with ``error``). Listing failures become ``failed`` receipts.
     """
     check_root(root)
+    if confirm and not created_here(root):
+        raise PurgeRefused(
+            f"{root!r} was not created by this run; only a dry run is allowed there"
+        )
     ship_package(spark)
     listing = list_objects(spark, root)
     listed = listing.where(F.col("error").isNull()).select("blob_name", "length")

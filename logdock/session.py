@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[int] = set()
+# Folders this process created with ``run_dir``; only these may be emptied by a purge.
+_OWNED: set[str] = set()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,7 +50,17 @@ def _plain(uri: str) -> str:
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one job run."""
-    return f"{shared_dir(spark)}/logdock-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/logdock-{purpose}-{uuid.uuid4().hex[:12]}"
+    _OWNED.add(_plain(path).rstrip("/"))
+    return path
+
+
+def created_here(path: str) -> bool:
+    """True when ``path`` lies inside a folder this process created with ``run_dir``."""
+    plain = _plain(path).rstrip("/")
+    if "://" not in plain:
+        plain = os.path.abspath(plain)
+    return any(plain == root or plain.startswith(root + "/") for root in _OWNED)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -32,40 +32,47 @@ INFLATE_SCHEMA = (
 )
 _CHUNK = 1 << 20
 DEFAULT_TARGET = "target"
+# Archives a task reads at once; I/O waits overlap, CPU work stays bounded.
+IO_THREADS = 8
 
 
-def _directories(root: str):
+def _read_directory(filesystem, base: str, name: str) -> list[tuple]:
+    """Rows of one archive's central directory, or one unreadable-flag row."""
+    try:
+        with filesystem.open_input_file(join_key(base, name)) as f:
+            with zipfile.ZipFile(f) as zf:
+                infos = zf.infolist()
+        return [(name, i, z.filename, z.file_size, z.CRC, True) for i, z in enumerate(infos)]
+    except Exception:  # not a readable ZIP: one flag row
+        return [(name, None, None, None, None, False)]
+
+
+def _directories(root: str, threads: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from concurrent.futures import ThreadPoolExecutor
+
         filesystem, base = open_root(root)
-        cols = ("blob_name", "member_index", "member_name", "file_size", "crc32", "readable")
-        for batch in batches:
-            out = {k: [] for k in cols}
-            for name in batch.column(0).to_pylist():
-                try:
-                    with filesystem.open_input_file(join_key(base, name)) as f:
-                        with zipfile.ZipFile(f) as zf:
-                            infos = zf.infolist()
-                    rows = [(i, z.filename, z.file_size, z.CRC, True) for i, z in enumerate(infos)]
-                except Exception:  # not a readable ZIP: one flag row
-                    rows = [(None, None, None, None, False)]
-                for idx, member, size, crc, ok in rows:
-                    out["blob_name"].append(name)
-                    out["member_index"].append(idx)
-                    out["member_name"].append(member)
-                    out["file_size"].append(size)
-                    out["crc32"].append(crc)
-                    out["readable"].append(ok)
-            yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(MEMBER_SCHEMA))
+        schema = _arrow_schema(MEMBER_SCHEMA)
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for batch in batches:
+                names = batch.column(0).to_pylist()
+                rows = [r for rs in pool.map(lambda n: _read_directory(filesystem, base, n), names) for r in rs]
+                cols = list(zip(*rows)) if rows else [[] for _ in schema.names]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(c), type=t) for c, t in zip(cols, schema.types)], schema=schema
+                )
 
     return run
 
 
-def zip_directories(archives: DataFrame, root: str, partitions: int | None = None) -> DataFrame:
+def zip_directories(archives: DataFrame, root: str, partitions: int | None = None,
+                    threads: int = IO_THREADS) -> DataFrame:
     """One row per member of each archive named in ``archives.blob_name``.
 
     An object that is not a readable ZIP yields one row with ``readable``
     false and NULL member columns. Names are hash-spread over ``partitions``
-    tasks so archive I/O runs in parallel.
+    tasks, and each task reads ``threads`` archives at a time, so object-store
+    latency overlaps instead of adding up.
     """
     from logdock.session import ship_package
 
@@ -73,7 +80,7 @@ def zip_directories(archives: DataFrame, root: str, partitions: int | None = Non
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = archives.select("blob_name").repartition(n, "blob_name")
-    return names.mapInArrow(_directories(root), MEMBER_SCHEMA)
+    return names.mapInArrow(_directories(root, threads), MEMBER_SCHEMA)
 
 
 def _arrow_schema(ddl: str) -> pa.Schema:
@@ -153,62 +160,76 @@ class _OpenArchive:
         self.file, self.zip, self.error = None, None, None
 
 
-def _inflate(root: str, targets: dict[str, str], skip_identical: bool):
+def _inflate_archive(filesystem, base: str, roots: dict, skip_identical: bool,
+                     name: str, items: list[tuple]) -> list[tuple]:
+    """Inflate the listed members of one archive; one result row per item, in order."""
+    out = []
+    opened = _OpenArchive(filesystem, base)
+    try:
+        for idx, dest, key in items:
+            size = md5 = err = None
+            stored = skipped = False
+            try:
+                archive = opened.get(name)
+                infos = archive.infolist()
+                if idx is None or not 0 <= idx < len(infos):
+                    raise IndexError(f"no member at position {idx}")
+                with archive.open(infos[idx]) as member:
+                    if dest is not None:
+                        if not safe_name(dest):
+                            raise ValueError(f"unsafe output name {dest!r}")
+                        if key not in roots:
+                            raise KeyError(f"no target root for destination {key!r}")
+                        target_fs, target_base = roots[key]
+                        size, md5, stored, skipped = _store(target_fs, target_base, dest, member, skip_identical)
+                    else:
+                        digest, size = hashlib.md5(), 0
+                        while chunk := member.read(_CHUNK):
+                            digest.update(chunk)
+                            size += len(chunk)
+                        md5 = digest.hexdigest()
+            except Exception as exc:  # a member that cannot be inflated is reported
+                err = f"{type(exc).__name__}: {exc}"
+                size = md5 = None
+                stored = skipped = False
+            out.append((name, idx, size, md5, stored, skipped, err))
+    finally:
+        opened.close()
+    return out
+
+
+def _inflate(root: str, targets: dict[str, str], skip_identical: bool, threads: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from concurrent.futures import ThreadPoolExecutor
+
         filesystem, base = open_root(root)
         roots = {key: open_root(uri) for key, uri in targets.items()}
-        cols = ("blob_name", "member_index", "file_size", "member_md5", "stored", "skipped", "error")
-        opened = _OpenArchive(filesystem, base)
-        try:
+        schema = _arrow_schema(INFLATE_SCHEMA)
+        with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
-                out = {k: [] for k in cols}
                 d = batch.to_pydict()
-                write_to = d.get("write_to") or [None] * batch.num_rows
-                where = d.get("destination") or [DEFAULT_TARGET] * batch.num_rows
+                n = batch.num_rows
+                write_to = d.get("write_to") or [None] * n
+                where = d.get("destination") or [DEFAULT_TARGET] * n
+                groups: dict[str, list[tuple]] = {}
                 for name, idx, dest, key in zip(d["blob_name"], d["member_index"], write_to, where):
-                    size = md5 = err = None
-                    stored = skipped = False
-                    try:
-                        archive = opened.get(name)
-                        infos = archive.infolist()
-                        if idx is None or not 0 <= idx < len(infos):
-                            raise IndexError(f"no member at position {idx}")
-                        with archive.open(infos[idx]) as member:
-                            if dest is not None:
-                                if not safe_name(dest):
-                                    raise ValueError(f"unsafe output name {dest!r}")
-                                if key not in roots:
-                                    raise KeyError(f"no target root for destination {key!r}")
-                                target_fs, target_base = roots[key]
-                                size, md5, stored, skipped = _store(
-                                    target_fs, target_base, dest, member, skip_identical
-                                )
-                            else:
-                                digest, size = hashlib.md5(), 0
-                                while chunk := member.read(_CHUNK):
-                                    digest.update(chunk)
-                                    size += len(chunk)
-                                md5 = digest.hexdigest()
-                    except Exception as exc:  # a member that cannot be inflated is reported
-                        err = f"{type(exc).__name__}: {exc}"
-                        size = md5 = None
-                        stored = skipped = False
-                    out["blob_name"].append(name)
-                    out["member_index"].append(idx)
-                    out["file_size"].append(size)
-                    out["member_md5"].append(md5)
-                    out["stored"].append(stored)
-                    out["skipped"].append(skipped)
-                    out["error"].append(err)
-                yield pa.RecordBatch.from_pydict(out, schema=_arrow_schema(INFLATE_SCHEMA))
-        finally:
-            opened.close()
+                    groups.setdefault(name, []).append((idx, dest, key))
+                futures = [
+                    pool.submit(_inflate_archive, filesystem, base, roots, skip_identical, name, items)
+                    for name, items in groups.items()
+                ]
+                rows = [r for f in futures for r in f.result()]
+                cols = list(zip(*rows)) if rows else [[] for _ in schema.names]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(c), type=t) for c, t in zip(cols, schema.types)], schema=schema
+                )
 
     return run
 
 
 def inflate_members(pairs: DataFrame, root: str, target: str | dict[str, str] | None = None,
-                    skip_identical: bool = False, partitions: int | None = None) -> DataFrame:
+                    skip_identical: bool = False, partitions: int | None = None,
+                    threads: int = IO_THREADS) -> DataFrame:
     """Inflate ``(blob_name, member_index)`` pairs; hash and optionally store the bytes.
 
     With ``target`` and a non-NULL ``write_to`` column, the member is stored
@@ -217,7 +238,8 @@ def inflate_members(pairs: DataFrame, root: str, target: str | dict[str, str] |
     object that is moved into place only after the whole member inflated, so
     a failed member never leaves a partial log. ``skip_identical`` leaves an
     object alone when it already holds the same bytes. Rows are grouped per
-    archive inside each task so an archive is opened once.
+    archive inside each task so an archive is opened once, and up to
+    ``threads`` archives are worked on at a time.
     """
     from logdock.session import ship_package
 
@@ -234,4 +256,4 @@ def inflate_members(pairs: DataFrame, root: str, target: str | dict[str, str] |
         .repartition(n, "blob_name")
         .sortWithinPartitions("blob_name", "member_index")
     )
-    return arranged.mapInArrow(_inflate(root, targets, skip_identical), INFLATE_SCHEMA)
+    return arranged.mapInArrow(_inflate(root, targets, skip_identical, threads), INFLATE_SCHEMA)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logdock.operators import purge as P
+from logdock.session import run_dir
 from logdock.streaming import arrivals as AV
 from logdock.streaming import harvest_stream as HS
 
@@ -23,9 +24,17 @@ def make_lake(root: str) -> None:
             f.write(body)
 
 
-def test_purge_dry_run_then_confirmed(spark, tmp_root):
-    root = os.path.join(tmp_root, "lake")
-    sibling = os.path.join(tmp_root, "sibling.txt")
+@pytest.fixture
+def run_root(spark):
+    """A folder created through the library for this run (the only kind a purge may empty)."""
+    path = run_dir(spark, "test")
+    os.makedirs(path)
+    return path
+
+
+def test_purge_dry_run_then_confirmed(spark, run_root):
+    root = os.path.join(run_root, "lake")
+    sibling = os.path.join(run_root, "sibling.txt")
     make_lake(root)
     with open(sibling, "w") as f:
         f.write("stay")
@@ -44,6 +53,14 @@ def test_purge_refuses_roots(spark, bad):
         P.purge_container(spark, bad, confirm=True)
 
 
+def test_confirmed_purge_only_in_folders_of_this_run(spark, tmp_root):
+    make_lake(os.path.join(tmp_root, "lake"))
+    with pytest.raises(P.PurgeRefused):
+        P.purge_container(spark, os.path.join(tmp_root, "lake"), confirm=True)
+    assert P.purge_container(spark, os.path.join(tmp_root, "lake")).count() == 5
+    assert len(os.listdir(os.path.join(tmp_root, "lake"))) == 2
+
+
 def archive(root: str, sn: str, suffix: str, body: bytes, mtime: float) -> str:
     name = f"h19{sn}/AllLogs-H19{sn}-NDS-WKS-SN{sn}-240102-{suffix}.zip"
     path = os.path.join(root, name)
@@ -54,8 +71,8 @@ def archive(root: str, sn: str, suffix: str, body: bytes, mtime: float) -> str:
     return name
 
 
-def test_harvest_stream_resumes_and_replays_after_reset(spark, tmp_root):
-    source, target, state = (os.path.join(tmp_root, p) for p in ("src", "target", "state"))
+def test_harvest_stream_resumes_and_replays_after_reset(spark, run_root):
+    source, target, state = (os.path.join(run_root, p) for p in ("src", "target", "state"))
     archive(source, "2001", "a", b"one", 1_700_000_000)
     archive(source, "2002", "a", b"two", 1_700_000_100)
     HS.start_harvest_stream(spark, source, target, state, max_files_per_trigger=1).awaitTermination()
@@ -75,8 +92,8 @@ def test_harvest_stream_resumes_and_replays_after_reset(spark, tmp_root):
     assert replayed == 3
 
 
-def test_checkpoint_reset_refused_while_stream_runs(spark, tmp_root):
-    source, target, state = (os.path.join(tmp_root, p) for p in ("src", "target", "state"))
+def test_checkpoint_reset_refused_while_stream_runs(spark, run_root):
+    source, target, state = (os.path.join(run_root, p) for p in ("src", "target", "state"))
     archive(source, "2001", "a", b"one", 1_700_000_000)
     query = HS.start_harvest_stream(spark, source, target, state, available_now=False)
     try:
