@@ -347,3 +347,55 @@ SELECT e.blob_name, e.sn, e.log_day,
 FROM empty e
 """
 
+
+
+# ---------------------------------------------------------------- target drift
+
+def drift(outcomes: DataFrame, stored_logs: DataFrame) -> DataFrame:
+    """Stored logs against what a full harvest (every day, no cap) would leave.
+
+    A harvest leaves, per log name, the log of the greatest archive name
+    (the last write). Each name appears once: ``new`` (not stored),
+    ``same_size``, ``changed`` (stored size differs) or ``orphan`` (stored,
+    but no archive produces it).
+    """
+    ok = outcomes.where(F.col("status") == W.STATUS_OK)
+    planned = W.last_write_per_name(ok, ("blob_name",), ("blob_name", "file_size"))
+    stored = stored_logs.select(F.col("blob_name").alias("log_name"), F.col("length").alias("stored_length"))
+    joined = planned.join(stored, "log_name", "full")
+    change = (
+        F.when(F.col("blob_name").isNull(), F.lit("orphan"))
+        .when(F.col("stored_length").isNull(), F.lit("new"))
+        .when(F.col("stored_length") == F.col("file_size"), F.lit("same_size"))
+        .otherwise(F.lit("changed"))
+    )
+    return joined.select("log_name", "blob_name", "file_size", "stored_length", change.alias("change"))
+
+
+def stored_log_names(lake_objects: DataFrame) -> DataFrame:
+    """Objects of the harvest target that are named like stored logs."""
+    return dev_logs(lake_objects).where(F.col("blob_name").rlike(STORED_LOG_PATTERN))
+
+
+def target_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored log compared with what a harvest of all days would store now."""
+    listing, entries = _tables(spark, folder)
+    stored = stored_log_names(read_table(spark, folder, "lake_objects"))
+    return drift(fleet_outcomes(listing, entries), stored)
+
+
+TARGET_DRIFT_SQL = "WITH " + FLEET_OUTCOMES_CTE + r""",
+planned AS (
+  SELECT log_name, blob_name, file_size FROM ok
+  QUALIFY row_number() OVER (PARTITION BY log_name ORDER BY blob_name DESC) = 1
+),
+stored AS (
+  SELECT blob_name AS log_name, length AS stored_length FROM lake_objects
+  WHERE container = 'dev-logs'
+    AND regexp_full_match(blob_name, '([0-9]{4})-([0-9]{2})-([0-9]{2})_combined_h19([0-9]{4})\.txt')
+)
+SELECT coalesce(p.log_name, s.log_name) AS log_name, p.blob_name, p.file_size, s.stored_length,
+       CASE WHEN p.blob_name IS NULL THEN 'orphan' WHEN s.stored_length IS NULL THEN 'new'
+            WHEN s.stored_length = p.file_size THEN 'same_size' ELSE 'changed' END AS change
+FROM planned p FULL JOIN stored s ON s.log_name = p.log_name
+"""

@@ -238,3 +238,64 @@ def approx_devices_by_day(listing: DataFrame) -> DataFrame:
 def distinct_devices_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Cheap per-day estimate of how many devices uploaded archives."""
     return approx_devices_by_day(_listing(spark, folder))
+
+
+# ---------------------------------------------------------------- upload gaps
+
+def upload_gaps(listing: DataFrame) -> DataFrame:
+    """Per fleet device: first and last day, active days and its longest silent stretch.
+
+    Days are the calendar days in archive names (off-calendar names are left
+    out). Rows are first reduced to distinct (device, day) pairs, so the
+    per-device window holds at most one row per calendar day, however many
+    archives a device uploads.
+    """
+    from pyspark.sql import Window
+
+    days = (
+        archives(listing, keep=())
+        .select("sn", N.day_as_date("archive_day").alias("d"))
+        .where(F.col("d").isNotNull())
+        .distinct()
+    )
+    w = Window.partitionBy("sn").orderBy("d")
+    steps = days.withColumn("prev", F.lag("d").over(w)).withColumn(
+        "gap", F.when(F.col("prev").isNotNull(), F.datediff("d", "prev") - 1)
+    )
+    gap_key = F.when(F.col("gap") > 0, F.struct(F.col("gap"), F.negative(F.unix_date("prev"))))
+    agg = steps.groupBy("sn").agg(
+        F.min("d").alias("first"), F.max("d").alias("last"), F.count(F.lit(1)).alias("active_days"),
+        F.max_by(F.col("prev"), gap_key).alias("gap_after"),
+        F.coalesce(F.max(F.when(F.col("gap") > 0, F.col("gap"))), F.lit(0)).alias("longest_gap"),
+    )
+    fmt = "yyMMdd"
+    return agg.select(
+        "sn", F.date_format("first", fmt).alias("first_day"), F.date_format("last", fmt).alias("last_day"),
+        "active_days", F.col("longest_gap").cast("bigint").alias("longest_gap"),
+        F.date_format("gap_after", fmt).alias("gap_after"),
+    )
+
+
+def device_upload_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices that went silent: each device's longest run of days without any archive."""
+    return upload_gaps(_listing(spark, folder))
+
+
+DEVICE_UPLOAD_GAPS_SQL = "WITH " + FLEET_ARCHIVES_CTE + """,
+days AS (
+  SELECT DISTINCT sn, try_strptime('20' || archive_day, '%Y%m%d')::DATE AS d FROM fleet
+  WHERE try_strptime('20' || archive_day, '%Y%m%d') IS NOT NULL
+),
+steps AS (
+  SELECT sn, d, lag(d) OVER (PARTITION BY sn ORDER BY d) AS prev FROM days
+),
+gaps AS (SELECT *, CASE WHEN prev IS NOT NULL THEN date_diff('day', prev, d) - 1 END AS gap FROM steps),
+best AS (
+  SELECT sn, prev AS gap_after, gap FROM gaps WHERE gap > 0
+  QUALIFY row_number() OVER (PARTITION BY sn ORDER BY gap DESC, prev) = 1
+)
+SELECT g.sn, strftime(min(g.d), '%y%m%d') AS first_day, strftime(max(g.d), '%y%m%d') AS last_day,
+       count(*) AS active_days, coalesce(max(b.gap), 0)::BIGINT AS longest_gap,
+       strftime(max(b.gap_after), '%y%m%d') AS gap_after
+FROM gaps g LEFT JOIN best b USING (sn) GROUP BY g.sn
+"""

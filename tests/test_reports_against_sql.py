@@ -47,6 +47,8 @@ CASES = {
     "preview": (LR.table_preview, LR.TABLE_PREVIEW_SQL),
     "arrow_handoff": (LR.columnar_batch_handoff, LR.COLUMNAR_BATCH_HANDOFF_SQL),
     "hourly_arrivals": (AV.archive_arrivals_hourly, AV.ARCHIVE_ARRIVALS_HOURLY_SQL),
+    "upload_gaps": (FR.device_upload_gaps, FR.DEVICE_UPLOAD_GAPS_SQL),
+    "drift": (AR.target_drift, AR.TARGET_DRIFT_SQL),
 }
 
 
