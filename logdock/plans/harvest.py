@@ -38,12 +38,14 @@ HARVEST_COLUMNS = ("blob_name", "status", "member_name", "log_name", "file_size"
 def container_outcomes(found: DataFrame, root: str) -> DataFrame:
     """Outcome of each archive in ``found`` (``blob_name, sn, archive_day, ...``), read from ``root``.
 
-    ``found`` feeds both the directory reads and the join back, so it is
-    checkpointed once: the listing is not repeated and both branches see the
-    same archives even if the container changes meanwhile.
+    ``found`` feeds both the directory reads and the join back, and the
+    outcomes feed the collision check, the inflation and the receipts; both
+    are stored once (one metadata row per archive), so the listing and the
+    archive directories are each read exactly once per run and every branch
+    sees the same archives even if the container changes meanwhile.
     """
-    found = materialize(found)
-    return W.archive_outcomes(found, zip_directories(found, root))
+    found = materialize(found, "archives")
+    return materialize(W.archive_outcomes(found, zip_directories(found, root)), "outcomes")
 
 
 def persist(df: DataFrame, path: str | None = None, purpose: str = "harvest") -> DataFrame:
