@@ -63,21 +63,39 @@ def created_here(path: str) -> bool:
     return any(plain == root or plain.startswith(root + "/") for root in _OWNED)
 
 
+def package_zip() -> bytes:
+    """The package's Python sources as a ZIP archive, built in memory."""
+    import io
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    return buffer.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``logdock`` importable in Python workers of a cluster.
 
-    Local sessions share this interpreter's path; on a cluster the package
-    folder is zipped once and added with ``addPyFile``.
+    Local sessions share this interpreter's path. On a cluster the package is
+    zipped in memory, written to the shared folder and added with
+    ``addPyFile``, once per SparkContext.
     """
     sc = spark.sparkContext
     if is_local(spark) or id(sc) in _SHIPPED:
         return
-    import shutil
+    from logdock.sources.objects import open_root
 
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.join(tempfile.mkdtemp(prefix="logdock-pkg-"), "logdock")
-    archive = shutil.make_archive(base, "zip", os.path.dirname(pkg_dir), "logdock")
-    sc.addPyFile(archive)
+    target = f"{run_dir(spark, 'package')}/logdock.zip"
+    filesystem, path = open_root(target)
+    with filesystem.open_output_stream(path) as out:
+        out.write(package_zip())
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
 
 

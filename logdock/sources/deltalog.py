@@ -317,14 +317,29 @@ def snapshot_schema(actions: DataFrame) -> tuple[T.StructType, list[str]]:
     return schema, list(meta["m"]["partitionColumns"] or [])
 
 
-def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
+def connector_available(spark: SparkSession) -> bool:
+    """True when a ``delta`` data source is installed in this session."""
+    try:
+        spark._jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
+            "delta", spark._jsparkSession.sessionState().conf()
+        )
+        return True
+    except Exception:  # the data source class is not on the classpath
+        return False
+
+
+def read_snapshot(spark: SparkSession, table_root: str, use_connector: bool = True) -> DataFrame:
     """Latest snapshot of the table at ``table_root`` as a DataFrame.
 
-    Refuses (raises) a table with a version gap or an unsupported reader
-    protocol. Only live files are scanned - never removed or uncommitted
-    ones - with the latest schema; partition columns come from the
-    ``col=value`` folders. No live file gives an empty DataFrame.
+    With an installed ``delta`` data source (and ``use_connector``) the
+    connector reads it. Otherwise the log is resolved here: a table with a
+    version gap or an unsupported reader protocol is refused (raises); only
+    live files are scanned - never removed or uncommitted ones - with the
+    latest schema; partition columns come from the ``col=value`` folders. No
+    live file gives an empty DataFrame.
     """
+    if use_connector and connector_available(spark):
+        return spark.read.format("delta").load(table_root)
     actions = parse_actions(read_log(spark, table_root)).cache()
     try:
         status = table_status(actions).first()

@@ -84,3 +84,13 @@ def test_top_k_is_bounded(spark, data_dir):
     df = FR.top_devices_by_bytes(spark, f"{data_dir}/sf0.001")
     assert "TakeOrderedAndProject" in plan_text(df)
     assert df.where(F.col("rank") > 10).count() == 0
+
+
+def test_package_zip_holds_every_module():
+    import io
+    import zipfile
+
+    from logdock.session import package_zip
+
+    names = set(zipfile.ZipFile(io.BytesIO(package_zip())).namelist())
+    assert {"logdock/__init__.py", "logdock/sources/zips.py", "logdock/streaming/harvest_stream.py"} <= names
