@@ -18,6 +18,7 @@ actions and a lost executor only re-runs idempotent writes.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import uuid
@@ -272,21 +273,32 @@ def write_mark(state_path: str, mark: str) -> None:
     filesystem.move(tmp, base)
 
 
+def utc_instant(text: str) -> dt.datetime:
+    """An ISO timestamp as an aware instant; text without an offset is read as UTC."""
+    value = dt.datetime.fromisoformat(text)
+    return value if value.tzinfo is not None else value.replace(tzinfo=dt.timezone.utc)
+
+
 def harvest_incremental(listing: DataFrame, root: str, target: str, mark: str,
                         state_path: str | None = None) -> DataFrame:
     """Harvest fleet archives uploaded strictly after ``mark`` and advance the mark.
 
+    ``mark`` is ISO text; without an offset it is read as UTC, whatever the
+    session's time zone.
+
     Collisions within the run are won by the greatest ``(last_modified,
     blob_name)``. The new mark (greatest ``last_modified`` processed, or
     ``mark`` when nothing is new) is stored at ``state_path``.
     """
-    found = archives(listing, keep=("last_modified",)).where(
-        F.col("last_modified") > F.to_timestamp(F.lit(mark))
-    )
+    since = utc_instant(mark)
+    found = archives(listing, keep=("last_modified",)).where(F.col("last_modified") > F.lit(since))
     receipts = harvest(found, root, target, order_cols=("last_modified", "blob_name"))
     if state_path:
-        newest = receipts.agg(F.max("last_modified").alias("m")).first()["m"]
-        write_mark(state_path, newest.isoformat() if newest is not None else mark)
+        newest = receipts.agg(F.unix_micros(F.max("last_modified")).alias("m")).first()["m"]
+        new_mark = since if newest is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(
+            microseconds=newest
+        )
+        write_mark(state_path, new_mark.isoformat())
     return receipts.select(
         "blob_name", "last_modified", "status", "member_name", "log_name", "file_size", "log_md5"
     )

@@ -205,3 +205,15 @@ def test_statuses_count_as_health_report(spark, container):
     out = W.archive_outcomes(archives(listing, keep=()), zip_directories(listing, container))
     row = health_by_day(out).where(F.col("archive_day") == "240102").first()
     assert (row["ok"], row["no_candidate"], row["no_date"], row["bad_archive"], row["total"]) == (8, 1, 1, 3, 13)
+
+
+def test_incremental_mark_advances_and_reruns_repeat(spark, container, tmp_root):
+    listing = container_listing(spark, container)
+    state = os.path.join(tmp_root, "mark.json")
+    first = H.harvest_incremental(listing, container, os.path.join(tmp_root, "t"), "2000-01-01T00:00:00", state)
+    assert first.count() == len(EXPECTED)
+    mark = H.read_mark(state)
+    assert mark is not None and mark.endswith("+00:00")
+    again = H.harvest_incremental(listing, container, os.path.join(tmp_root, "t"), "2000-01-01T00:00:00")
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
+    assert H.harvest_incremental(listing, container, os.path.join(tmp_root, "t"), mark).count() == 0
