@@ -58,8 +58,7 @@ def persist(df: DataFrame, path: str | None = None, purpose: str = "harvest") ->
 
 
 def _hash_and_store(marked: DataFrame, root: str, target, skip_identical: bool,
-                    hash_statuses: tuple[str, ...], write_status: str,
-                    name_cols: tuple[str, ...] = ("log_name",)) -> DataFrame:
+                    hash_statuses: tuple[str, ...], write_status: str) -> DataFrame:
     """Inflate members of rows in ``hash_statuses``; store those in ``write_status``.
 
     A member that fails to inflate turns its row into ``bad_archive`` with no
@@ -70,16 +69,11 @@ def _hash_and_store(marked: DataFrame, root: str, target, skip_identical: bool,
         "blob_name", "member_index",
         F.when(F.col("status") == write_status, F.col("log_name")).alias("write_to"),
     ]
-    if "destination" in name_cols:
-        cols.append("destination")
-    inflated = inflate_members(todo.select(*cols), root, target, skip_identical)
-    inflated = inflated.select(
+    inflated = inflate_members(todo.select(*cols), root, target, skip_identical).select(
         "blob_name", "member_index",
         F.col("member_md5").alias("log_md5"), F.col("error").alias("_error"), "skipped",
-        *(["destination"] if "destination" in name_cols else []),
     )
-    keys = ["blob_name", "member_index"] + (["destination"] if "destination" in name_cols else [])
-    joined = marked.join(inflated, keys, "left")
+    joined = marked.join(inflated, ["blob_name", "member_index"], "left")
     failed = F.col("_error").isNotNull()
     return (
         joined.withColumn("status", F.when(failed, F.lit(W.STATUS_BAD_ARCHIVE)).otherwise(F.col("status")))

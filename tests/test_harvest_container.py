@@ -217,3 +217,11 @@ def test_incremental_mark_advances_and_reruns_repeat(spark, container, tmp_root)
     again = H.harvest_incremental(listing, container, os.path.join(tmp_root, "t"), "2000-01-01T00:00:00")
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
     assert H.harvest_incremental(listing, container, os.path.join(tmp_root, "t"), mark).count() == 0
+
+
+def test_read_objects_returns_exact_bytes(spark, container):
+    from logdock.sources.objects import read_objects
+
+    names = spark.createDataFrame([(name("2010", "a"),), (name("2011", "a"),), ("absent",)], "blob_name string")
+    got = {r["blob_name"]: r["content"] for r in read_objects(spark, container, names).collect()}
+    assert got == {name("2010", "a"): b"not a zip at all", name("2011", "a"): b"", "absent": None}

@@ -120,3 +120,57 @@ def test_hourly_arrivals_count_repeats_once_across_batches(spark, tmp_root):
     got = {str(r["window_start"]): (r["archives"], r["devices"], r["bytes"])
            for r in AV.hourly_report(spark, state).collect()}
     assert got == {"2024-01-02 10:00:00": (2, 1, 15), "2024-01-02 11:00:00": (1, 1, 1)}
+
+
+def test_hourly_arrivals_resume_without_double_counting(spark, run_root):
+    schema = "blob_name string, length bigint, last_modified timestamp"
+    src = os.path.join(run_root, "listing")
+    state = os.path.join(run_root, "state")
+    rows = [(f"h192001/AllLogs-H192001-NDS-WKS-SN2001-240102-{i}.zip", 1, "2024-01-02 10:00:00") for i in range(3)]
+
+    def drop(part: str, chunk):
+        spark.createDataFrame(chunk, "blob_name string, length bigint, last_modified string").withColumn(
+            "last_modified", F.to_timestamp("last_modified")).coalesce(1).write.parquet(os.path.join(src, part))
+
+    drop("a", rows[:2])
+    AV.start_arrivals(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src), state).awaitTermination()
+    drop("b", rows[1:])
+    AV.start_arrivals(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src), state).awaitTermination()
+    (row,) = AV.hourly_report(spark, state).collect()
+    assert (row["archives"], row["devices"], row["bytes"]) == (3, 1, 3)
+
+
+def test_request_stream_handles_each_request_once(spark, run_root):
+    from logdock.streaming import request_stream as RS
+
+    source = os.path.join(run_root, "src")
+    archive(source, "2001", "a", b"one", 1_700_000_000)
+    archive(source, "2001", "b", b"one again", 1_700_000_100)
+    reqs = os.path.join(run_root, "requests")
+    schema = ("request_id bigint, sn string, day string, max_results string, mode string, destination string, "
+              "requested_by string, requested_at timestamp")
+    # requests typed by made-up operators for the test
+    batch1 = [(1, "2001", "240102", "1", "single", "target", "op", "2024-01-03 10:00:00"),
+              (2, "+2001", "240102", None, "single", "target", "op", "2024-01-03 10:01:00")]
+    batch2 = [(3, "2001", "240102", None, "single", "target", "op", "2024-01-03 09:00:00")]
+
+    def drop(part, rows):
+        spark.createDataFrame(rows, schema.replace("requested_at timestamp", "requested_at string")).withColumn(
+            "requested_at", F.to_timestamp("requested_at")).coalesce(1).write.parquet(os.path.join(reqs, part))
+
+    from logdock.sources.objects import container_listing
+
+    targets = {"target": os.path.join(run_root, "target")}
+    state = os.path.join(run_root, "state")
+    drop("a", batch1)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(reqs)
+    RS.start_request_stream(spark, stream, container_listing(spark, source), source, targets, state).awaitTermination()
+    drop("b", batch2)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(reqs)
+    RS.start_request_stream(spark, stream, container_listing(spark, source), source, targets, state).awaitTermination()
+    served = sorted((r["request_id"], r["blob_name"][-5:]) for r in RS.served_requests(spark, state).collect())
+    assert served == [(1, "a.zip"), (3, "a.zip"), (3, "b.zip")]
+    assert [r["request_id"] for r in RS.quarantined_requests(spark, state).collect()] == [2]
+    # request 1 was submitted last, so its log stays although request 3 arrived later
+    with open(os.path.join(targets["target"], "2024-01-02_combined_h192001.txt"), "rb") as f:
+        assert f.read() == b"one"
