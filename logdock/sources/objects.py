@@ -211,6 +211,12 @@ def list_objects(spark: SparkSession, root: str, prefixes: DataFrame | None = No
     folders) defaults to the root's top level, found by one task. Prefixes are
     spread over tasks and listed recursively; a prefix whose listing fails
     yields one row with ``error`` set and the others go on.
+
+    One prefix is listed by one task, so a folder holding a large share of
+    the objects makes that task long. For very large containers pass the
+    storage inventory (a table of names, sizes and times) as the listing of
+    the harvest and report jobs instead; they only need this listing for
+    containers small enough to list live.
     """
     from logdock.session import ship_package
 
