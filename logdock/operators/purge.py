@@ -53,6 +53,8 @@ def _delete_one(filesystem, base: str, plain: str | None, name: str) -> tuple[st
 
     try:
         path = join_key(base, name)
+        if plain is not None and not _inside(plain, os.path.join(plain, storage_key(name))):
+            raise PurgeRefused(f"{name!r} leads outside the root through a link")
         if filesystem.get_file_info(path).type == pafs.FileType.File:
             filesystem.delete_file(path)
         if plain is not None:
@@ -82,6 +84,13 @@ def _deleter(root: str, threads: int = 8):
     return run
 
 
+def _inside(root: str, path: str) -> bool:
+    """True when ``path``'s folder resolves inside ``root`` (a link itself may be removed)."""
+    real_root = os.path.realpath(root)
+    real_parent = os.path.realpath(os.path.dirname(path))
+    return real_parent == real_root or real_parent.startswith(real_root + os.sep)
+
+
 def _prune_empty_parents(base: str, name: str) -> None:
     """Remove folders of ``name`` below ``base`` that are now empty (never ``base``)."""
     key = storage_key(name)

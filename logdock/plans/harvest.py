@@ -107,15 +107,27 @@ def name_main_logs(listing: DataFrame, root: str, day: str) -> DataFrame:
 
 # ---------------------------------------------------------------- one day
 
+class HarvestFailed(RuntimeError):
+    """A harvest run with ``on_error="fail"`` met an archive it could not harvest."""
+
+
+FAILED_STATUSES = (W.STATUS_BAD_ARCHIVE, W.STATUS_NO_CANDIDATE, W.STATUS_NO_DATE)
+
+
 def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = False,
-            order_cols: tuple[str, ...] = ("blob_name",), receipts_path: str | None = None) -> DataFrame:
+            order_cols: tuple[str, ...] = ("blob_name",), receipts_path: str | None = None,
+            on_error: str = "report") -> DataFrame:
     """Harvest the archives in ``found`` into ``target`` and return one receipt per archive.
 
     ``status`` is ``written``, ``superseded`` (another archive with the same
     log name and a greater ``order_cols`` is written), ``no_candidate``,
     ``no_date`` or ``bad_archive``. ``skipped`` tells that the target already
-    held identical bytes (with ``skip_identical``).
+    held identical bytes (with ``skip_identical``). With ``on_error="fail"``
+    the run raises ``HarvestFailed`` after storing what it could, naming the
+    failed archives, instead of only reporting them.
     """
+    if on_error not in ("report", "fail"):
+        raise ValueError("on_error must be 'report' or 'fail'")
     out = container_outcomes(found, root)
     marked = W.mark_superseded(out, order_cols=order_cols)
     stored = _hash_and_store(
@@ -125,14 +137,21 @@ def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = Fal
     )
     rows = _finish(stored, (W.STATUS_WRITTEN, W.STATUS_SUPERSEDED))
     extra = [c for c in ("last_modified", "archive_day") if c in found.columns]
-    return persist(rows.select(*HARVEST_COLUMNS, "skipped", *extra), receipts_path)
+    receipts = persist(rows.select(*HARVEST_COLUMNS, "skipped", *extra), receipts_path)
+    if on_error == "fail":
+        failed = receipts.where(F.col("status").isin(*FAILED_STATUSES)).select("blob_name", "status").limit(20)
+        examples = [f"{r['blob_name']} ({r['status']})" for r in failed.collect()]
+        if examples:
+            raise HarvestFailed("archives without a usable main log: " + ", ".join(examples))
+    return receipts
 
 
 def harvest_day(listing: DataFrame, root: str, target: str, day: str, cap: int | None = None,
-                skip_identical: bool = False, receipts_path: str | None = None) -> DataFrame:
+                skip_identical: bool = False, receipts_path: str | None = None,
+                on_error: str = "report") -> DataFrame:
     """Extract and store the main log of the first ``cap`` fleet archives of ``day``."""
     found = search(listing, None, day, cap, ranked=False)
-    return harvest(found, root, target, skip_identical, receipts_path=receipts_path)
+    return harvest(found, root, target, skip_identical, receipts_path=receipts_path, on_error=on_error)
 
 
 def harvest_day_resume(listing: DataFrame, root: str, target: str, day: str,

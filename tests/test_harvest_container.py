@@ -225,3 +225,11 @@ def test_read_objects_returns_exact_bytes(spark, container):
     names = spark.createDataFrame([(name("2010", "a"),), (name("2011", "a"),), ("absent",)], "blob_name string")
     got = {r["blob_name"]: r["content"] for r in read_objects(spark, container, names).collect()}
     assert got == {name("2010", "a"): b"not a zip at all", name("2011", "a"): b"", "absent": None}
+
+
+def test_on_error_fail_raises_after_storing(spark, container, tmp_root):
+    target = os.path.join(tmp_root, "target")
+    listing = container_listing(spark, container)
+    with pytest.raises(H.HarvestFailed, match="bad_archive"):
+        H.harvest_day(listing, container, target, "240102", on_error="fail")
+    assert f"{D}_combined_h192012.txt" in stored(target)

@@ -174,3 +174,16 @@ def test_request_stream_handles_each_request_once(spark, run_root):
     # request 1 was submitted last, so its log stays although request 3 arrived later
     with open(os.path.join(targets["target"], "2024-01-02_combined_h192001.txt"), "rb") as f:
         assert f.read() == b"one"
+
+
+def test_purge_does_not_follow_links_out_of_the_root(spark, run_root, tmp_root):
+    outside = os.path.join(tmp_root, "outside")
+    os.makedirs(outside)
+    # a file outside the root that a link inside the root points at
+    with open(os.path.join(outside, "keep.txt"), "w") as f:
+        f.write("keep")
+    root = os.path.join(run_root, "lake")
+    make_lake(root)
+    os.symlink(outside, os.path.join(root, "linked"))
+    P.purge_container(spark, root, confirm=True).collect()
+    assert os.path.exists(os.path.join(outside, "keep.txt"))
