@@ -50,10 +50,20 @@ def open_root(root: str):
     plain = local_path(root)
     if plain is not None:
         return _LocalStore(), plain
-    filesystem, base = pafs.FileSystem.from_uri(root)
+    filesystem, base = pafs.FileSystem.from_uri(arrow_uri(root))
     return filesystem, base.rstrip("/")
 
 
+# Hadoop connector schemes that name the same stores as pyarrow's schemes.
+_SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3", "gcs": "gs"}
+
+
+def arrow_uri(root: str) -> str:
+    """The same location in the URI form ``pyarrow.fs`` understands (``s3a://`` -> ``s3://``)."""
+    scheme, sep, rest = root.partition("://")
+    return f"{_SCHEME_ALIASES.get(scheme, scheme)}{sep}{rest}" if sep else root
+
+
 def storage_key(name: str) -> str:
     """Key of object ``name`` on a local filesystem (over-long segments chunked)."""
     parts = []

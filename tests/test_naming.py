@@ -78,3 +78,15 @@ def test_retried_listing_counts_once(spark):
     clean = {r["blob_name"]: (r["length"], r["copies"]) for r in dedup_listing(df, ("length",)).collect()}
     assert clean == {name: (10, 2), "other": (None, 1)}
     assert archives(df, keep=("length",)).count() == 1
+
+
+def test_roots_are_given_to_arrow_in_its_own_schemes():
+    from logdock.sources.objects import arrow_uri, local_path, storage_key, object_name
+
+    assert arrow_uri("s3a://bucket/logs") == "s3://bucket/logs"
+    assert arrow_uri("abfss://c@acct.dfs.core.windows.net/x") == "abfss://c@acct.dfs.core.windows.net/x"
+    assert local_path("file:///tmp/x/") == "/tmp/x" and local_path("s3://b/x") is None
+    long_name = "h192001/" + "é" * 300 + ".zip"
+    key = storage_key(long_name)
+    assert all(len(part.encode()) <= 255 for part in key.split("/"))
+    assert object_name(key) == long_name
