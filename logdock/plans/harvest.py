@@ -218,8 +218,9 @@ def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
         ok.withColumn("key", key).join(best, ["destination", "log_name", "key"])
         .select("blob_name", "member_index", "destination", F.col("log_name").alias("write_to"))
     )
+    winners = rows.where(F.col("status").isin(W.STATUS_OK, W.STATUS_NO_DATE))
     hash_only = (
-        ok.select("blob_name", "member_index").distinct()
+        winners.select("blob_name", "member_index").distinct()
         .join(writes.select("blob_name").distinct(), "blob_name", "left_anti")
         .select("blob_name", "member_index", F.lit(None).cast("string").alias("destination"),
                 F.lit(None).cast("string").alias("write_to"))
