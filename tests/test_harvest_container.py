@@ -233,3 +233,18 @@ def test_on_error_fail_raises_after_storing(spark, container, tmp_root):
     with pytest.raises(H.HarvestFailed, match="bad_archive"):
         H.harvest_day(listing, container, target, "240102", on_error="fail")
     assert f"{D}_combined_h192012.txt" in stored(target)
+
+
+def test_request_batch_rows_follow_day_harvest(spark, container, tmp_root):
+    listing = container_listing(spark, container)
+    # requests typed by made-up operators for the test
+    requests = spark.createDataFrame(
+        [(1, "2007", "240102", None, "target"), (2, "2012", "240102", "1", "local"), (3, "20x7", "240102", None, "target")],
+        "request_id bigint, sn string, day string, max_results string, destination string",
+    )
+    dests = {"target": os.path.join(tmp_root, "target"), "local": os.path.join(tmp_root, "local")}
+    rows = {(r["request_id"], r["blob_name"]): r for r in H.harvest_requests(requests, listing, container, dests).collect()}
+    assert set(rows) == {(1, name("2007", "a")), (2, name("2012", "a b%[1]"))}
+    undated = rows[(1, name("2007", "a"))]
+    assert undated["status"] == "no_date" and undated["log_md5"] == hashlib.md5(b"n" * 9).hexdigest()
+    assert stored(dests["local"]) == {f"{D}_combined_h192012.txt": b"first"}
