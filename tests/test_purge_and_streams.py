@@ -187,3 +187,35 @@ def test_purge_does_not_follow_links_out_of_the_root(spark, run_root, tmp_root):
     os.symlink(outside, os.path.join(root, "linked"))
     P.purge_container(spark, root, confirm=True).collect()
     assert os.path.exists(os.path.join(outside, "keep.txt"))
+
+
+def test_request_stream_index_compaction_keeps_the_rule(spark, run_root, monkeypatch):
+    from logdock.sources.objects import container_listing
+    from logdock.streaming import request_stream as RS
+
+    monkeypatch.setattr(RS, "COMPACT_EVERY", 2)
+    source = os.path.join(run_root, "src")
+    archive(source, "2001", "a", b"from a", 1_700_000_000)
+    archive(source, "2001", "b", b"from b", 1_700_000_100)
+    reqs = os.path.join(run_root, "requests")
+    schema = "request_id bigint, sn string, day string, max_results string, destination string, requested_at string"
+    # requests made up for the test, each arriving in its own micro-batch
+    rows = [(1, "2001", "240102", "1", "target", "2024-01-03 10:00:00"),
+            (2, "2001", "240102", None, "target", "2024-01-03 08:00:00"),
+            (3, "2001", "240102", "1", "target", "2024-01-03 12:00:00"),
+            (4, "2001", "240102", None, "target", "2024-01-03 09:00:00"),
+            (5, "2001", "240102", "1", "target", "2024-01-03 11:00:00")]
+    for r in rows:
+        spark.createDataFrame([r], schema).withColumn("requested_at", F.to_timestamp("requested_at")).coalesce(
+            1).write.parquet(os.path.join(reqs, f"r{r[0]}"))
+    full = schema.replace("requested_at string", "requested_at timestamp")
+    stream = spark.readStream.schema(full).option("recursiveFileLookup", "true").option(
+        "maxFilesPerTrigger", 1).parquet(reqs)
+    targets = {"target": os.path.join(run_root, "target")}
+    state = os.path.join(run_root, "state")
+    RS.start_request_stream(spark, stream, container_listing(spark, source), source, targets, state).awaitTermination()
+    assert RS.served_requests(spark, state).count() == 7
+    # request 3 is the latest submitted that found archive a (its cap keeps only a)
+    with open(os.path.join(targets["target"], "2024-01-02_combined_h192001.txt"), "rb") as f:
+        assert f.read() == b"from a"
+    assert os.path.isdir(os.path.join(state, "index", "batch_id=4"))
