@@ -1,16 +1,17 @@
 """Continuous harvest of archives as they arrive in the source container.
 
-The container is read with Spark's file stream source (``binaryFile`` with
-only ``path``, ``modificationTime`` and ``length`` selected, so archive
-bodies are never loaded by Spark); the checkpoint remembers which objects
-were processed, so a restart resumes after the last committed batch and a
-reset checkpoint replays every archive. Each micro-batch is harvested with
-the batch harvest (ZIP directories, winners, collisions, inflate and store)
-and its receipts are written under the batch id, so a retried batch
-overwrites its own receipts and stores the same bytes again. The file source
-hands out objects in upload-time order, so later batches overwrite earlier
-logs, as the last arrival should. The file source skips empty objects and
-hidden names; those never hold a log and are reported by the batch harvest.
+The container is read with the object-arrival source
+(``logdock.streaming.object_source``): each micro-batch holds the objects
+whose upload time falls in a new, disjoint time range, listed by executors,
+empty and hidden objects included. The checkpoint records the ranges already
+processed, so a restart resumes after the last committed batch and a reset
+checkpoint replays every archive. Each micro-batch is harvested with the
+batch harvest (ZIP directories, winners, collisions, inflate and store) and
+its receipts are written under the batch id, so a retried batch overwrites
+its own receipts and stores the same bytes again. Batches cover increasing
+upload times, so a later batch's log overwrites an earlier one, as the last
+arrival should; within a batch the greatest ``(last_modified, blob_name)``
+is written.
 """
 
 from __future__ import annotations
@@ -25,42 +26,17 @@ from logdock.operators import winners as W
 from logdock.operators.purge import register_stream
 from logdock.plans.harvest import harvest
 from logdock.sources.listing import archive_filter, with_archive_fields
-from logdock.sources.objects import local_path
-
-_CONTINUED = "\x1e/"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _root_uri(root: str) -> str:
-    plain = local_path(root)
-    return f"file:{plain}" if plain is not None else root.rstrip("/")
-
-
-def arrivals(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Objects arriving under ``root`` as a stream: ``blob_name, length, last_modified``."""
-    reader = (
-        spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(_root_uri(root)).select("path", "modificationTime", "length")
-    prefix = _root_uri(root) + "/"
-    name = F.expr(f"substring(path, {len(prefix) + 1})")
-    plain_prefix = "file://" + (local_path(root) or "") + "/"
-    name = F.when(F.col("path").startswith(prefix), name).otherwise(
-        F.expr(f"substring(path, {len(plain_prefix) + 1})")
-    )
-    return files.select(
-        F.replace(name, F.lit(_CONTINUED), F.lit("")).alias("blob_name"),
-        "length", F.col("modificationTime").alias("last_modified"),
-    )
+from logdock.streaming.object_source import object_arrivals
 
 
 def start_harvest_stream(spark: SparkSession, root: str, target: str, state_dir: str,
-                         max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Harvest new fleet archives of ``root`` into ``target`` as they arrive."""
+                         available_now: bool = True, grace_seconds: float = 5,
+                         partitions: int | None = None) -> StreamingQuery:
+    """Harvest new fleet archives of ``root`` into ``target`` as they arrive.
+
+    ``grace_seconds`` is how far the upload-time watermark trails the clock;
+    ``partitions`` is how many listing tasks plan each batch.
+    """
     receipts = os.path.join(state_dir, "receipts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +48,8 @@ def start_harvest_stream(spark: SparkSession, root: str, target: str, state_dir:
 
     checkpoint = os.path.join(state_dir, "checkpoint")
     writer = (
-        arrivals(spark, root, max_files_per_trigger).writeStream.foreachBatch(handle)
+        object_arrivals(spark, root, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")),
+                        grace_seconds).writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -72,16 +72,25 @@ def archive(root: str, sn: str, suffix: str, body: bytes, mtime: float) -> str:
 
 
 def test_harvest_stream_resumes_and_replays_after_reset(spark, run_root):
+    import time
+
     source, target, state = (os.path.join(run_root, p) for p in ("src", "target", "state"))
     archive(source, "2001", "a", b"one", 1_700_000_000)
     archive(source, "2002", "a", b"two", 1_700_000_100)
-    HS.start_harvest_stream(spark, source, target, state, max_files_per_trigger=1).awaitTermination()
-    first = HS.stream_receipts(spark, state).count()
-    assert first == 2
-    archive(source, "2001", "b", b"one, later", 1_700_000_200)
-    HS.start_harvest_stream(spark, source, target, state).awaitTermination()
+    # an empty object named like an archive, as a failed upload leaves it
+    empty = os.path.join(source, "h192003/AllLogs-H192003-NDS-WKS-SN2003-240102-a.zip")
+    os.makedirs(os.path.dirname(empty))
+    open(empty, "wb").close()
+    os.utime(empty, (1_700_000_150, 1_700_000_150))
+    HS.start_harvest_stream(spark, source, target, state, grace_seconds=0).awaitTermination()
+    first = {r["blob_name"][:7]: r["status"] for r in HS.stream_receipts(spark, state).collect()}
+    assert first == {"h192001": "written", "h192002": "written", "h192003": "bad_archive"}
+    time.sleep(1)
+    archive(source, "2001", "b", b"one, later", time.time())
+    time.sleep(1)
+    HS.start_harvest_stream(spark, source, target, state, grace_seconds=0).awaitTermination()
     receipts = HS.stream_receipts(spark, state)
-    assert receipts.count() == 3
+    assert receipts.count() == 4
     with open(os.path.join(target, "2024-01-02_combined_h192001.txt"), "rb") as f:
         assert f.read() == b"one, later"
     logs = {r["log_name"]: r["blob_name"] for r in HS.stored_logs(spark, state).collect()}
@@ -89,13 +98,13 @@ def test_harvest_stream_resumes_and_replays_after_reset(spark, run_root):
     P.reset_checkpoints(spark, os.path.join(state, "checkpoint"), confirm=True)
     HS.start_harvest_stream(spark, source, target, state).awaitTermination()
     replayed = HS.stream_receipts(spark, state).where(F.col("batch_id") == 0).count()
-    assert replayed == 3
+    assert replayed == 4
 
 
 def test_checkpoint_reset_refused_while_stream_runs(spark, run_root):
     source, target, state = (os.path.join(run_root, p) for p in ("src", "target", "state"))
     archive(source, "2001", "a", b"one", 1_700_000_000)
-    query = HS.start_harvest_stream(spark, source, target, state, available_now=False)
+    query = HS.start_harvest_stream(spark, source, target, state, available_now=False, grace_seconds=0)
     try:
         with pytest.raises(P.PurgeRefused):
             P.reset_checkpoints(spark, os.path.join(state, "checkpoint"), confirm=True)
