@@ -117,3 +117,32 @@ def test_read_snapshot_reads_live_files_only(spark, tmp_root):
     assert sorted(r["k"] for r in df.collect()) == [1, 2, 4]
     missing, reason = D.try_read_snapshot(spark, os.path.join(tmp_root, "absent"))
     assert missing is None and reason
+
+
+def write_log(root: str, commits: dict[int, list]) -> None:
+    log = os.path.join(root, "_delta_log")
+    os.makedirs(log, exist_ok=True)
+    for v, acts in commits.items():
+        with open(os.path.join(log, f"{v:020d}.json"), "w") as f:
+            f.write("\n".join(json.dumps(a) for a in acts) + "\n")
+
+
+def test_snapshot_refuses_gaps_and_new_protocols(spark, tmp_root):
+    gap = os.path.join(tmp_root, "gap")
+    write_log(gap, {0: [PROTO1, meta(), add("a.parquet")], 2: [add("b.parquet")]})
+    with pytest.raises(ValueError, match="version_gap"):
+        D.read_snapshot(spark, gap)
+    newer = os.path.join(tmp_root, "newer")
+    write_log(newer, {0: [PROTO1, meta(), add("a.parquet")], 1: [PROTO3]})
+    df, reason = D.try_read_snapshot(spark, newer)
+    assert df is None and "unsupported_protocol" in reason
+
+
+def test_snapshot_restores_partition_columns(spark, tmp_root):
+    root = os.path.join(tmp_root, "parted")
+    write_log(root, {0: [PROTO1, meta(["site"]), add("site=north%20hall/a.parquet", records=2,
+                                                       parts={"site": "north hall"})]})
+    os.makedirs(os.path.join(root, "site=north hall"))
+    pq.write_table(pa.table({"k": pa.array([1, 2], pa.int64())}), os.path.join(root, "site=north hall", "a.parquet"))
+    rows = sorted((r["k"], r["site"]) for r in D.read_snapshot(spark, root).select("k", "site").collect())
+    assert rows == [(1, "north hall"), (2, "north hall")]
