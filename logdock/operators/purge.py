@@ -129,7 +129,7 @@ def purge_container(spark: SparkSession, root: str, confirm: bool = False,
                              F.lit(None).cast("string").alias("error"))
     receipts = done.unionByName(broken)
     target = receipts_path or os.path.join(run_dir(spark, "purge"), "receipts")
-    receipts.write.mode("overwrite").parquet(target)
+    receipts.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

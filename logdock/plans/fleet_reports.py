@@ -81,13 +81,13 @@ WHERE m.blob_name IS NULL OR NOT m.fleet OR NOT ends_with(p.blob_name, '.zip')
 def listing_dedup(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Write the retried listing cleaned to one row per object, with its copy count.
 
-    The cleaned listing is stored as a Parquet table (in the session's shared
-    folder unless ``out_path`` is given) and read back, so later jobs start
-    from the clean table instead of the raw listing.
+    The cleaned listing is stored as a Parquet table (in a fresh folder of
+    this run unless ``out_path`` is given, which must not exist yet) and read
+    back, so later jobs start from the clean table instead of the raw listing.
     """
     cleaned = dedup_listing(_listing(spark, folder))
     target = out_path or os.path.join(run_dir(spark, "listing"), "archive_listing")
-    cleaned.write.mode("overwrite").parquet(target)
+    cleaned.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

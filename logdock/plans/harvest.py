@@ -49,11 +49,17 @@ def container_outcomes(found: DataFrame, root: str) -> DataFrame:
     return materialize(W.archive_outcomes(found, zip_directories(found, root)), "outcomes")
 
 
-def persist(df: DataFrame, path: str | None = None, purpose: str = "harvest") -> DataFrame:
-    """Run ``df`` once by writing it as a table, and return the stored table."""
+def persist(df: DataFrame, path: str | None = None, purpose: str = "harvest",
+            replace: bool = False) -> DataFrame:
+    """Run ``df`` once by writing it as a table, and return the stored table.
+
+    Without ``path`` the table goes to a fresh folder of this run. A given
+    ``path`` must not exist yet, unless ``replace`` says the caller owns it
+    (a stream rewriting its own micro-batch output on a retry).
+    """
     spark = df.sparkSession
     target = path or os.path.join(run_dir(spark, purpose), "receipts")
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -116,7 +122,7 @@ FAILED_STATUSES = (W.STATUS_BAD_ARCHIVE, W.STATUS_NO_CANDIDATE, W.STATUS_NO_DATE
 
 def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = False,
             order_cols: tuple[str, ...] = ("blob_name",), receipts_path: str | None = None,
-            on_error: str = "report") -> DataFrame:
+            on_error: str = "report", replace_receipts: bool = False) -> DataFrame:
     """Harvest the archives in ``found`` into ``target`` and return one receipt per archive.
 
     ``status`` is ``written``, ``superseded`` (another archive with the same
@@ -137,7 +143,8 @@ def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = Fal
     )
     rows = _finish(stored, (W.STATUS_WRITTEN, W.STATUS_SUPERSEDED))
     extra = [c for c in ("last_modified", "archive_day") if c in found.columns]
-    receipts = persist(rows.select(*HARVEST_COLUMNS, "skipped", *extra), receipts_path)
+    receipts = persist(rows.select(*HARVEST_COLUMNS, "skipped", *extra), receipts_path,
+                       replace=replace_receipts)
     if on_error == "fail":
         failed = receipts.where(F.col("status").isin(*FAILED_STATUSES)).select("blob_name", "status").limit(20)
         examples = [f"{r['blob_name']} ({r['status']})" for r in failed.collect()]
@@ -192,7 +199,8 @@ def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
                      order_cols: tuple[str, ...] = ("request_id",),
                      stored_index: DataFrame | None = None,
                      receipts_path: str | None = None,
-                     index_path: str | None = None) -> DataFrame:
+                     index_path: str | None = None,
+                     replace_outputs: bool = False) -> DataFrame:
     """Run every valid request: search, extract and store in the request's destination.
 
     Each archive is read once however many requests find it. In every
@@ -235,9 +243,11 @@ def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
         "status", F.when(failed, F.lit(W.STATUS_BAD_ARCHIVE)).otherwise(F.col("status"))
     ).withColumn("log_name", F.when(F.col("status") == W.STATUS_OK, F.col("log_name")))
     out = persist(final.select("request_id", *HARVEST_COLUMNS, "destination"), receipts_path,
-                  purpose="requests")
+                  purpose="requests", replace=replace_outputs)
     if index_path is not None:
-        best.select("destination", "log_name", "key").write.mode("overwrite").parquet(index_path)
+        best.select("destination", "log_name", "key").write.mode(
+            "overwrite" if replace_outputs else "errorifexists"
+        ).parquet(index_path)
     return out
 
 

@@ -108,7 +108,7 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, purpose)}/table"
-    df.write.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

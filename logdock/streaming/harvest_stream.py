@@ -44,7 +44,7 @@ def start_harvest_stream(spark: SparkSession, root: str, target: str, state_dir:
             "blob_name", "last_modified"
         ))
         harvest(found, root, target, order_cols=("last_modified", "blob_name"),
-                receipts_path=os.path.join(receipts, f"batch_id={batch_id}"))
+                receipts_path=os.path.join(receipts, f"batch_id={batch_id}"), replace_receipts=True)
 
     checkpoint = os.path.join(state_dir, "checkpoint")
     writer = (

@@ -86,6 +86,7 @@ def start_request_stream(spark: SparkSession, requests_stream: DataFrame, listin
             stored_index=_stored_index(spark, index_dir, batch_id),
             receipts_path=os.path.join(receipts, f"batch_id={batch_id}"),
             index_path=os.path.join(index_dir, f"batch_id={batch_id}"),
+            replace_outputs=True,
         )
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             _compact(spark, index_dir, batch_id)

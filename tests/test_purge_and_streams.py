@@ -15,6 +15,7 @@ from logdock.streaming import harvest_stream as HS
 
 
 def make_lake(root: str) -> None:
+    """A small lake made up for the tests: data, checksum, marker, log and an empty file."""
     files = {"bronze/part-0.parquet": b"PAR1", "bronze/.part-0.parquet.crc": b"c", "bronze/_SUCCESS": b"",
              "bronze/_delta_log/00000000000000000000.json": b"{}\n", "other/empty.bin": b""}
     for name, body in files.items():
