@@ -6,7 +6,8 @@ Here rows are range-partitioned on ``(groups..., order)`` so a large group is
 spread over many tasks, sorted inside each partition, numbered with
 ``monotonically_increasing_id`` and materialized with a reliable checkpoint
 (so the numbering is fixed even if executors are lost). A small table of
-per-partition group spans then supplies each group's offset.
+per-partition group spans then supplies each group's offset; without groups
+it has one row per partition and becomes a literal map.
 """
 
 from __future__ import annotations
@@ -58,6 +59,21 @@ def ordered_rank(
     spans = tagged.groupBy("_pid", *group_cols).agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
+    if not group_cols:
+        # One span per partition: their offsets form a map with at most ``n`` entries.
+        sizes = sorted((r["_pid"], r["_first"], r["_n"]) for r in spans.collect())
+        firsts, befores, total = {}, {}, 0
+        for pid, first, count in sizes:
+            firsts[pid], befores[pid], total = first, total, total + count
+        first_of = F.create_map(*[x for p, v in firsts.items() for x in (F.lit(p), F.lit(v))])
+        before_of = F.create_map(*[x for p, v in befores.items() for x in (F.lit(p), F.lit(v))])
+        ranked = tagged.withColumn(
+            rank_col,
+            (before_of[F.col("_pid")] + F.col("_mid") - first_of[F.col("_pid")] + 1).cast("bigint"),
+        )
+        if limit is not None:
+            ranked = ranked.where(F.col(rank_col) <= limit)
+        return ranked.drop("_pid", "_mid")
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
