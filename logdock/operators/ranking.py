@@ -65,8 +65,10 @@ def ordered_rank(
         firsts, befores, total = {}, {}, 0
         for pid, first, count in sizes:
             firsts[pid], befores[pid], total = first, total, total + count
-        first_of = F.create_map(*[x for p, v in firsts.items() for x in (F.lit(p), F.lit(v))])
-        before_of = F.create_map(*[x for p, v in befores.items() for x in (F.lit(p), F.lit(v))])
+        first_of = F.create_map(*[x for p, v in firsts.items() for x in (F.lit(p), F.lit(v))]).cast(
+            "map<int,bigint>")
+        before_of = F.create_map(*[x for p, v in befores.items() for x in (F.lit(p), F.lit(v))]).cast(
+            "map<int,bigint>")
         ranked = tagged.withColumn(
             rank_col,
             (before_of[F.col("_pid")] + F.col("_mid") - first_of[F.col("_pid")] + 1).cast("bigint"),

@@ -94,3 +94,9 @@ def test_package_zip_holds_every_module():
 
     names = set(zipfile.ZipFile(io.BytesIO(package_zip())).namelist())
     assert {"logdock/__init__.py", "logdock/sources/zips.py", "logdock/streaming/harvest_stream.py"} <= names
+
+
+def test_rank_of_nothing_is_empty(spark):
+    df = spark.createDataFrame([], "name string")
+    assert ordered_rank(df, ["name"]).count() == 0
+    assert ordered_rank(df, ["name"], group_cols=["name"]).count() == 0
