@@ -31,7 +31,7 @@ from logdock.plans.requests import DEFAULT_AS_OF, request_archives, search
 from logdock.session import materialize, run_dir
 from logdock.sources.listing import archives
 from logdock.sources.objects import open_root
-from logdock.sources.zips import inflate_members, zip_directories
+from logdock.sources.zips import DEFAULT_TARGET, inflate_members, zip_directories
 
 HARVEST_COLUMNS = ("blob_name", "status", "member_name", "log_name", "file_size", "log_md5")
 
@@ -200,16 +200,23 @@ def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
                      stored_index: DataFrame | None = None,
                      receipts_path: str | None = None,
                      index_path: str | None = None,
-                     replace_outputs: bool = False) -> DataFrame:
+                     replace_outputs: bool = False,
+                     quarantine_path: str | None = None) -> DataFrame:
     """Run every valid request: search, extract and store in the request's destination.
 
-    Each archive is read once however many requests find it. In every
+    Each archive is read once however many requests find it; requests
+    without a ``destination`` go to the ``target`` root. In every
     destination a log name finally holds the log of the request that is
     greatest by ``order_cols``, then the greatest ``blob_name``. With
     ``stored_index`` (what earlier runs stored: ``destination, log_name,
     key``) a name is written only when this run's request is greater, and the
-    new keys are saved to ``index_path``.
+    new keys are saved to ``index_path``. Invalid requests are stored with
+    their reject reason as a quarantine table (``quarantine_path``, or a
+    folder of this run); they produce no receipts.
     """
+    quarantine(requests, as_of, quarantine_path, replace_outputs)
+    if "destination" not in requests.columns:
+        requests = requests.withColumn("destination", F.lit(DEFAULT_TARGET))
     wanted = ["request_id", "blob_name", "sn", "archive_day", "destination"]
     pairs = request_archives(requests, listing, as_of)
     pairs = pairs.select(*wanted, *[c for c in order_cols if c not in wanted])
@@ -251,6 +258,16 @@ def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
     return out
 
 
+def quarantine(requests: DataFrame, as_of: str = DEFAULT_AS_OF, path: str | None = None,
+               replace: bool = False) -> DataFrame:
+    """Store the invalid requests with their reject reason and return that table."""
+    from logdock.plans.requests import validate
+
+    kept = [c for c in requests.columns if c != "batch_id"] + ["reject_reason"]
+    rejected = validate(requests, as_of).where(~F.col("valid")).select(*kept)
+    return persist(rejected, path, purpose="quarantine", replace=replace)
+
+
 # ---------------------------------------------------------------- backfill
 
 def harvest_backfill(listing: DataFrame, root: str, target: str, first_day: str,

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logdock.operators.purge import register_stream
 from logdock.plans.harvest import harvest_requests
-from logdock.plans.requests import DEFAULT_AS_OF, validate
+from logdock.plans.requests import DEFAULT_AS_OF
 
 STREAM_ORDER = ("requested_at", "request_id")
 
@@ -76,17 +76,13 @@ def start_request_stream(spark: SparkSession, requests_stream: DataFrame, listin
     index_dir = os.path.join(state_dir, "index")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = validate(batch, as_of)
-        kept = [c for c in batch.columns if c != "batch_id"] + ["reject_reason"]
-        checked.where(~F.col("valid")).select(*kept).write.mode("overwrite").parquet(
-            os.path.join(quarantine, f"batch_id={batch_id}")
-        )
         harvest_requests(
             batch, listing, root, destinations, as_of, order_cols=STREAM_ORDER,
             stored_index=_stored_index(spark, index_dir, batch_id),
             receipts_path=os.path.join(receipts, f"batch_id={batch_id}"),
             index_path=os.path.join(index_dir, f"batch_id={batch_id}"),
             replace_outputs=True,
+            quarantine_path=os.path.join(quarantine, f"batch_id={batch_id}"),
         )
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
             _compact(spark, index_dir, batch_id)

@@ -248,3 +248,14 @@ def test_request_batch_rows_follow_day_harvest(spark, container, tmp_root):
     undated = rows[(1, name("2007", "a"))]
     assert undated["status"] == "no_date" and undated["log_md5"] == hashlib.md5(b"n" * 9).hexdigest()
     assert stored(dests["local"]) == {f"{D}_combined_h192012.txt": b"first"}
+
+
+def test_request_batch_quarantines_invalid_requests(spark, container, tmp_root):
+    listing = container_listing(spark, container)
+    # requests typed by made-up operators for the test
+    requests = spark.createDataFrame([(1, "2001", "240102", None), (2, "20x1", "240102", None)],
+                                     "request_id bigint, sn string, day string, max_results string")
+    q = os.path.join(tmp_root, "quarantine")
+    H.harvest_requests(requests, listing, container, {"target": os.path.join(tmp_root, "t")}, quarantine_path=q)
+    rows = [(r["request_id"], r["reject_reason"]) for r in spark.read.parquet(q).collect()]
+    assert rows == [(2, "invalid_serial")]
