@@ -99,6 +99,16 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(id(sc))
 
 
+def io_partitions(spark: SparkSession) -> int:
+    """Tasks for an I/O-bound stage: two per core of the cluster.
+
+    Reading archives and writing objects is bound by storage latency, not by
+    bytes shuffled, so the task count follows the cores available rather than
+    the shuffle partition count or data size.
+    """
+    return max(1, 2 * spark.sparkContext.defaultParallelism)
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and return the stored table.
 

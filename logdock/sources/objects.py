@@ -228,12 +228,12 @@ def list_objects(spark: SparkSession, root: str, prefixes: DataFrame | None = No
     the harvest and report jobs instead; they only need this listing for
     containers small enough to list live.
     """
-    from logdock.session import ship_package
+    from logdock.session import io_partitions, ship_package
 
     ship_package(spark)
     if prefixes is None:
         prefixes = spark.range(1).mapInArrow(_top_level(root), "prefix string")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or io_partitions(spark)
     return prefixes.select(F.col(prefixes.columns[0]).alias("prefix")).repartition(n).mapInArrow(
         _list_prefixes(root), LISTING_SCHEMA
     )

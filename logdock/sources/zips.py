@@ -74,11 +74,11 @@ def zip_directories(archives: DataFrame, root: str, partitions: int | None = Non
     tasks, and each task reads ``threads`` archives at a time, so object-store
     latency overlaps instead of adding up.
     """
-    from logdock.session import ship_package
+    from logdock.session import io_partitions, ship_package
 
     spark = archives.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or io_partitions(spark)
     names = archives.select("blob_name").repartition(n, "blob_name")
     return names.mapInArrow(_directories(root, threads), MEMBER_SCHEMA)
 
@@ -241,11 +241,11 @@ def inflate_members(pairs: DataFrame, root: str, target: str | dict[str, str] |
     archive inside each task so an archive is opened once, and up to
     ``threads`` archives are worked on at a time.
     """
-    from logdock.session import ship_package
+    from logdock.session import io_partitions, ship_package
 
     spark = pairs.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or io_partitions(spark)
     cols = ["blob_name", F.col("member_index").cast("bigint").alias("member_index")]
     for extra in ("write_to", "destination"):
         if extra in pairs.columns:

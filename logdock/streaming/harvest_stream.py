@@ -26,6 +26,7 @@ from logdock.operators import winners as W
 from logdock.operators.purge import register_stream
 from logdock.plans.harvest import harvest
 from logdock.sources.listing import archive_filter, with_archive_fields
+from logdock.session import io_partitions
 from logdock.streaming.object_source import object_arrivals
 
 
@@ -48,7 +49,7 @@ def start_harvest_stream(spark: SparkSession, root: str, target: str, state_dir:
 
     checkpoint = os.path.join(state_dir, "checkpoint")
     writer = (
-        object_arrivals(spark, root, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")),
+        object_arrivals(spark, root, partitions or io_partitions(spark),
                         grace_seconds).writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )
