@@ -100,13 +100,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def io_partitions(spark: SparkSession) -> int:
-    """Tasks for an I/O-bound stage: two per core of the cluster.
+    """Tasks for an I/O-bound stage: one per core of the cluster.
 
     Reading archives and writing objects is bound by storage latency, not by
     bytes shuffled, so the task count follows the cores available rather than
-    the shuffle partition count or data size.
+    the shuffle partition count or data size; each task overlaps its own
+    requests with a small thread pool.
     """
-    return max(1, 2 * spark.sparkContext.defaultParallelism)
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
