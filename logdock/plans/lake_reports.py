@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from logdock.functions import naming as N
 from logdock.operators.arrow_handoff import handoff, per_batch
 from logdock.operators.ranking import ordered_rank
-from logdock.session import read_table
+from logdock.session import materialize, read_table
 from logdock.sources import deltalog as D
 
 
 def _actions(spark: SparkSession, folder: str) -> DataFrame:
-    return D.parse_actions(read_table(spark, folder, "delta_commits"))
+    """Commit lines parsed once and stored, so each report's branches read typed actions.
+
+    A report derives status, live files and removes from the same actions;
+    storing them parsed keeps the JSON parsing to one pass over the log.
+    """
+    return materialize(D.parse_actions(read_table(spark, folder, "delta_commits")), "lake-actions")
 
 
 def lake_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,7 @@ def decode_path(path) -> F.Column:
 
 
 def parse_actions(commits: DataFrame) -> DataFrame:
-    """One row per commit line with its parsed action ``a`` and ``kind``."""
+    """One row per commit line: parsed action ``a``, its ``kind`` and an add's ``num_records``."""
     a = F.from_json("action_json", ACTION_SCHEMA)
     parsed = commits.select("table_path", "version", "line_no", a.alias("a"))
     kind = (
@@ -87,7 +87,9 @@ def parse_actions(commits: DataFrame) -> DataFrame:
         .when(F.col("a.protocol").isNotNull(), F.lit("protocol"))
         .when(F.col("a.commitInfo").isNotNull(), F.lit("commitInfo"))
     )
-    return parsed.withColumn("kind", kind)
+    return parsed.withColumn("kind", kind).withColumn(
+        "num_records", F.from_json(F.col("a.add.stats"), _STATS)["numRecords"]
+    )
 
 
 def table_status(actions: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def file_actions(actions: DataFrame) -> DataFrame:
         F.col("a.add.modificationTime").alias("modification_ms"),
         F.when(is_add, F.col("a.add.partitionValues")).otherwise(F.col("a.remove.partitionValues"))
         .alias("partition_values"),
-        F.from_json(F.col("a.add.stats"), _STATS)["numRecords"].alias("num_records"),
+        "num_records",
         F.when(is_add, F.col("a.add.dataChange")).otherwise(F.col("a.remove.dataChange")).alias("data_change"),
     )
 
