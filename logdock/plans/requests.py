@@ -124,31 +124,34 @@ def matching_archives_all(listing: DataFrame) -> DataFrame:
     )
 
 
+# Key of the fleet-wide counts; no valid request has an empty serial.
+_FLEET_KEY = ""
+
+
 def match_counts(requests: DataFrame, listing: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per valid request, how many archives its capped search returns.
 
-    Archives are counted per ``(sn, day)`` and per fleet ``day`` first, so
-    each request joins one small count row instead of its archives.
+    Archives are counted per ``(sn, day)`` once; fleet counts per day are
+    summed from those. Each request then joins one count row (device requests
+    by serial and day, fleet requests by day), so neither table is read twice
+    and no request meets its archives row by row.
     """
     valid = validate(requests, as_of).where("valid")
-    arch = matching_archives_all(listing)
-    per_sn_day = arch.groupBy("sn", "archive_day").agg(F.count(F.lit(1)).alias("n"))
+    per_sn_day = matching_archives_all(listing).groupBy("sn", "archive_day").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     per_day = (
-        arch.where(N.is_fleet_serial("sn")).groupBy("archive_day").agg(F.count(F.lit(1)).alias("n"))
+        per_sn_day.where(N.is_fleet_serial("sn")).groupBy("archive_day").agg(F.sum("n").alias("n"))
+        .select(F.lit(_FLEET_KEY).alias("sn"), "archive_day", "n")
+    )
+    counts = per_sn_day.unionByName(per_day).withColumnRenamed("sn", "_key")
+    keyed = valid.withColumn("_key", F.coalesce(F.col("sn"), F.lit(_FLEET_KEY)))
+    joined = keyed.join(
+        counts, (keyed["_key"] == counts["_key"]) & (keyed["day_resolved"] == counts["archive_day"]), "left"
     )
-    device = valid.where(F.col("sn").isNotNull()).join(
-        per_sn_day,
-        (valid.sn == per_sn_day.sn) & (valid.day_resolved == per_sn_day.archive_day),
-        "left",
-    ).select(valid.request_id, valid.sn, valid.day_resolved, valid.cap, per_sn_day.n)
-    fleet = valid.where(F.col("sn").isNull()).join(
-        per_day, valid.day_resolved == per_day.archive_day, "left"
-    ).select(valid.request_id, valid.sn, valid.day_resolved, valid.cap, per_day.n)
     found = F.coalesce(F.col("n"), F.lit(0))
     matches = F.when(F.col("cap").isNull(), found).otherwise(F.least(found, F.col("cap")))
-    return device.unionByName(fleet).select(
-        "request_id", "sn", "day_resolved", matches.cast("bigint").alias("matches")
-    )
+    return joined.select("request_id", "sn", "day_resolved", matches.cast("bigint").alias("matches"))
 
 
 def request_match_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

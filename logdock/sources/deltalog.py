@@ -264,24 +264,27 @@ def stored_data_files(objects: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def orphan_files(actions: DataFrame, objects: DataFrame) -> DataFrame:
-    """Stored files the snapshot does not use (``removed``/``uncommitted``) and live files missing."""
+    """Stored files the snapshot does not use (``removed``/``uncommitted``) and live files missing.
+
+    Stored and live files meet in one full outer join on ``(table, path)``,
+    so each input is read once.
+    """
     tables = readable_tables(actions)
-    live = live_files(actions).select("table_path", "path")
-    stored = stored_data_files(objects, tables)
+    live = live_files(actions).select("table_path", "path", F.lit(True).alias("_live"))
+    stored = stored_data_files(objects, tables).withColumn("_stored", F.lit(True))
     removed = (
         file_actions(actions).where(F.col("kind") == "remove").select("table_path", "path")
         .distinct().withColumn("_removed", F.lit(True))
     )
-    not_live = stored.join(live, ["table_path", "path"], "left_anti").join(
-        removed, ["table_path", "path"], "left"
-    ).select(
-        "table_path", "path", "length",
-        F.when(F.col("_removed"), F.lit("removed")).otherwise(F.lit("uncommitted")).alias("reason"),
+    both = stored.join(live, ["table_path", "path"], "full").join(removed, ["table_path", "path"], "left")
+    reason = (
+        F.when(F.col("_live").isNull() & F.col("_removed"), F.lit("removed"))
+        .when(F.col("_live").isNull(), F.lit("uncommitted"))
+        .when(F.col("_stored").isNull(), F.lit("missing"))
     )
-    missing = live.join(stored, ["table_path", "path"], "left_anti").select(
-        "table_path", "path", F.lit(None).cast("bigint").alias("length"), F.lit("missing").alias("reason")
+    return both.select("table_path", "path", "length", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
-    return not_live.unionByName(missing)
 
 
 # ---------------------------------------------------------------- reading tables from storage
