@@ -131,20 +131,23 @@ _FLEET_KEY = ""
 def match_counts(requests: DataFrame, listing: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per valid request, how many archives its capped search returns.
 
-    Archives are counted per ``(sn, day)`` once; fleet counts per day are
-    summed from those. Each request then joins one count row (device requests
-    by serial and day, fleet requests by day), so neither table is read twice
-    and no request meets its archives row by row.
+    One ``rollup`` counts archives per ``(day, sn)`` and fleet archives per
+    day in a single pass. Each request then joins one count row (device
+    requests by serial and day, fleet requests by day), so neither table is
+    read twice and no request meets its archives row by row.
     """
     valid = validate(requests, as_of).where("valid")
-    per_sn_day = matching_archives_all(listing).groupBy("sn", "archive_day").agg(
-        F.count(F.lit(1)).alias("n")
+    # one rollup gives both levels: per (day, serial) all archives, per day the fleet's
+    rolled = matching_archives_all(listing).rollup("archive_day", "sn").agg(
+        F.count(F.lit(1)).alias("_all"),
+        F.count(F.when(N.is_fleet_serial("sn"), 1)).alias("_fleet"),
+        F.grouping_id().alias("_level"),
     )
-    per_day = (
-        per_sn_day.where(N.is_fleet_serial("sn")).groupBy("archive_day").agg(F.sum("n").alias("n"))
-        .select(F.lit(_FLEET_KEY).alias("sn"), "archive_day", "n")
+    counts = rolled.where(F.col("_level") < 3).select(
+        F.when(F.col("_level") == 0, F.col("sn")).otherwise(F.lit(_FLEET_KEY)).alias("_key"),
+        "archive_day",
+        F.when(F.col("_level") == 0, F.col("_all")).otherwise(F.col("_fleet")).alias("n"),
     )
-    counts = per_sn_day.unionByName(per_day).withColumnRenamed("sn", "_key")
     keyed = valid.withColumn("_key", F.coalesce(F.col("sn"), F.lit(_FLEET_KEY)))
     joined = keyed.join(
         counts, (keyed["_key"] == counts["_key"]) & (keyed["day_resolved"] == counts["archive_day"]), "left"
