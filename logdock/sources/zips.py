@@ -67,7 +67,7 @@ def _directories(root: str, threads: int):
 
 def zip_directories(archives: DataFrame, root: str, partitions: int | None = None,
                     threads: int = IO_THREADS) -> DataFrame:
-    """One row per member of each archive named in ``archives.blob_name``.
+    """One row per member of each archive named in ``archives.blob_name`` (repeats count once).
 
     An object that is not a readable ZIP yields one row with ``readable``
     false and NULL member columns. Names are hash-spread over ``partitions``
@@ -79,7 +79,7 @@ def zip_directories(archives: DataFrame, root: str, partitions: int | None = Non
     spark = archives.sparkSession
     ship_package(spark)
     n = partitions or io_partitions(spark)
-    names = archives.select("blob_name").repartition(n, "blob_name")
+    names = archives.select("blob_name").distinct().repartition(n, "blob_name")
     return names.mapInArrow(_directories(root, threads), MEMBER_SCHEMA)
 
 

@@ -229,3 +229,27 @@ def test_request_stream_index_compaction_keeps_the_rule(spark, run_root, monkeyp
     with open(os.path.join(targets["target"], "2024-01-02_combined_h192001.txt"), "rb") as f:
         assert f.read() == b"from a"
     assert os.path.isdir(os.path.join(state, "index", "batch_id=4"))
+
+
+def test_object_source_plans_disjoint_time_ranges(run_root):
+    from logdock.streaming.object_source import ObjectArrivals
+
+    root = os.path.join(run_root, "objects")
+    # objects made up for the test, with fixed upload times
+    for name, body, mtime in [("h192001/a.zip", b"a", 100), ("h192001/.hidden", b"h", 200),
+                              ("h192002/empty.zip", b"", 300), ("top.txt", b"t", 400)]:
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(body)
+        os.utime(path, (mtime, mtime))
+    reader = ObjectArrivals({"root": root, "partitions": "2"}).streamReader(None)
+    assert reader.initialOffset() == {"until_us": -1}
+
+    def objects(lo, hi):
+        parts = reader.partitions({"until_us": lo}, {"until_us": hi})
+        return sorted((n, size) for p in parts for n, size, _ in reader.read(p))
+
+    assert objects(-1, 250_000_000) == [("h192001/.hidden", 1), ("h192001/a.zip", 1)]
+    assert objects(250_000_000, 400_000_000) == [("h192002/empty.zip", 0), ("top.txt", 1)]
+    assert objects(400_000_000, 400_000_000) == []
