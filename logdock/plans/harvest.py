@@ -271,18 +271,20 @@ def quarantine(requests: DataFrame, as_of: str = DEFAULT_AS_OF, path: str | None
 # ---------------------------------------------------------------- backfill
 
 def harvest_backfill(listing: DataFrame, root: str, target: str, first_day: str,
-                     last_day: str) -> DataFrame:
+                     last_day: str, receipts_path: str | None = None) -> DataFrame:
     """Harvest the days ``first_day..last_day`` (text order) as if run one after another.
 
     The target's final state is what sequential runs leave: for each log
     name, the log of the ok archive with the greatest ``(archive_day,
     blob_name)``. Only that survivor is written, in one distributed pass.
-    Returns one row per stored log name; failed archives are in the receipts
-    kept beside the run (see ``harvest``).
+    Returns one row per stored log name; every archive's status row, failed
+    ones included, is kept in the receipts table (at ``receipts_path`` when
+    given, which must not exist yet).
     """
     day = F.col("archive_day")
     found = archives(listing, keep=()).where((day >= first_day) & (day <= last_day))
-    receipts = harvest(found, root, target, order_cols=("archive_day", "blob_name"))
+    receipts = harvest(found, root, target, order_cols=("archive_day", "blob_name"),
+                       receipts_path=receipts_path)
     return receipts.where(F.col("status") == W.STATUS_WRITTEN).select(
         "log_name", "blob_name", "archive_day", "file_size", "log_md5"
     )

@@ -259,3 +259,12 @@ def test_request_batch_quarantines_invalid_requests(spark, container, tmp_root):
     H.harvest_requests(requests, listing, container, {"target": os.path.join(tmp_root, "t")}, quarantine_path=q)
     rows = [(r["request_id"], r["reject_reason"]) for r in spark.read.parquet(q).collect()]
     assert rows == [(2, "invalid_serial")]
+
+
+def test_backfill_keeps_status_rows(spark, container, tmp_root):
+    listing = container_listing(spark, container)
+    receipts = os.path.join(tmp_root, "receipts")
+    logs = H.harvest_backfill(listing, container, os.path.join(tmp_root, "t"), "240101", "240131", receipts)
+    assert logs.count() == 7  # eight ok archives, two of them share one log name
+    statuses = {r["blob_name"]: r["status"] for r in spark.read.parquet(receipts).collect()}
+    assert statuses[name("2011", "a")] == "bad_archive" and statuses[name("2005", "a")] == "no_candidate"
