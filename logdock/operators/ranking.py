@@ -46,11 +46,12 @@ def ordered_rank(
         w = Window.orderBy(*order_cols)
         return top.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
 
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group_cols + order_cols
+    # without an explicit count adaptive execution may merge neighbouring ranges,
+    # which keeps every partition a contiguous, ordered run of keys
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

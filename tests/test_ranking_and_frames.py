@@ -11,7 +11,7 @@ from logdock.operators.ranking import ordered_rank
 from logdock.plans.frames import column_sums, sample_range, with_square
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 8])
 def test_grouped_rank_equals_brute_force(spark, partitions):
     rng = random.Random(7)
     # one hot group holding most rows, plus small ones and a NULL group
