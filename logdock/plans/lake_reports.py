@@ -19,13 +19,15 @@ from logdock.session import materialize, read_table
 from logdock.sources import deltalog as D
 
 
-def _actions(spark: SparkSession, folder: str) -> DataFrame:
+def _actions(spark: SparkSession, folder: str, stored: bool = True) -> DataFrame:
     """Commit lines parsed once and stored, so each report's branches read typed actions.
 
     A report derives status, live files and removes from the same actions;
     storing them parsed keeps the JSON parsing to one pass over the log.
+    Reports that read the actions once skip the stored copy.
     """
-    return materialize(D.parse_actions(read_table(spark, folder, "delta_commits")), "lake-actions")
+    parsed = D.parse_actions(read_table(spark, folder, "delta_commits"))
+    return materialize(parsed, "lake-actions") if stored else parsed
 
 
 def lake_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +53,7 @@ def lake_table_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_table_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Columns each table's latest metadata declares, partition columns marked."""
-    return D.schema_columns(_actions(spark, folder))
+    return D.schema_columns(_actions(spark, folder, stored=False))
 
 
 def lake_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +63,7 @@ def lake_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_table_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each table's latest snapshot can be read, or why not."""
-    return D.table_status(_actions(spark, folder))
+    return D.table_status(_actions(spark, folder, stored=False))
 
 
 # Commit lines parsed and replayed in DuckDB (JSON paths), for the table reports.
