@@ -268,3 +268,22 @@ def test_backfill_keeps_status_rows(spark, container, tmp_root):
     assert logs.count() == 7  # eight ok archives, two of them share one log name
     statuses = {r["blob_name"]: r["status"] for r in spark.read.parquet(receipts).collect()}
     assert statuses[name("2011", "a")] == "bad_archive" and statuses[name("2005", "a")] == "no_candidate"
+
+
+def test_failed_prefix_listing_is_reported_and_search_goes_on(spark, container):
+    from logdock.plans.requests import listing_errors, search
+
+    prefixes = spark.createDataFrame([("h192012",), ("missing-device",), ("h192001",)], "p string")
+    listing = list_objects(spark, container, prefixes)
+    found = {r["blob_name"] for r in search(listing, None, "240102", None).collect()}
+    assert found == {name("2001", "a"), name("2012", "a b%[1]"), name("2012", "b")}
+    assert listing_errors(listing).count() == 0
+    broken = spark.createDataFrame([("h19x", "OSError: made up for the test")], "prefix string, error string")
+    assert [r["prefix"] for r in listing_errors(listing.unionByName(broken, allowMissingColumns=True)).collect()] == ["h19x"]
+
+
+def test_empty_offer_gives_no_rows(spark, container, tmp_root):
+    listing = container_listing(spark, container)
+    picked = spark.createDataFrame([(name("2001", "a"),)], "blob_name string")
+    rows = H.harvest_selected(listing, container, os.path.join(tmp_root, "t"), "6999", "240102", picked)
+    assert rows.count() == 0
