@@ -244,8 +244,8 @@ def stream_states(objects: DataFrame) -> DataFrame:
         number(offset_n).alias("o"), number(commit_n).alias("c"),
         rest.startswith("state/").alias("s"),
     ).groupBy("stream").agg(
-        F.max("o").cast("bigint").alias("last_offset"),
-        F.max("c").cast("bigint").alias("last_commit"),
+        F.max("o").try_cast("bigint").alias("last_offset"),
+        F.max("c").try_cast("bigint").alias("last_commit"),
         F.count(F.when(F.col("s"), 1)).alias("state_files"),
     )
     in_flight = F.col("last_offset").isNotNull() & (

@@ -68,3 +68,21 @@ def test_archive_prefix(spark):
     row = spark.createDataFrame([("2001", "240102")], "sn string, day string").select(
         archive_prefix("sn", "day").alias("p")).first()
     assert row["p"] == "h192001/AllLogs-H192001-NDS-WKS-SN2001-240102"
+
+
+def test_checkpoint_states_on_odd_names(spark):
+    from logdock.plans.lake_reports import inventory, stream_states
+
+    # checkpoint objects made up for the test
+    rows = [("s1/offsets/9", 1), ("s1/offsets/10", 1), ("s1/commits/9", 1), ("s1/offsets/x1", 1),
+            ("s1/state/0/1.delta", 5), ("s2/metadata", 0), ("s3/offsets/0", 1), ("s3/commits/0", 1),
+            ("loose", 0), ("s4/offsets/00012", 1)]
+    df = spark.createDataFrame(rows, "blob_name string, length bigint")
+    got = {r["stream"]: (r["last_offset"], r["last_commit"], r["in_flight"], r["state_files"])
+           for r in stream_states(df).collect()}
+    assert got == {"s1": (10, 9, True, 1), "s2": (None, None, False, 0), "s3": (0, 0, False, 0),
+                   "loose": (None, None, False, 0), "s4": (12, None, True, 0)}
+    listing = df.selectExpr("'checkpoints' AS container", "blob_name", "length",
+                            "TIMESTAMP '2024-01-01 00:00:00' AS last_modified")
+    tops = {r["top"]: (r["objects"], r["empty"]) for r in inventory(listing).collect()}
+    assert tops["s1"] == (5, 0) and tops[""] == (1, 1)
