@@ -287,3 +287,18 @@ def test_empty_offer_gives_no_rows(spark, container, tmp_root):
     picked = spark.createDataFrame([(name("2001", "a"),)], "blob_name string")
     rows = H.harvest_selected(listing, container, os.path.join(tmp_root, "t"), "6999", "240102", picked)
     assert rows.count() == 0
+
+
+def test_incremental_does_not_depend_on_session_time_zone(spark, container, tmp_root):
+    listing = container_listing(spark, container)
+    runs = {}
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            state = os.path.join(tmp_root, f"mark-{zone.replace('/', '-')}.json")
+            rows = H.harvest_incremental(listing, container, os.path.join(tmp_root, zone.replace("/", "-")),
+                                         "2000-01-01T00:00:00", state)
+            runs[zone] = (sorted((r["blob_name"], r["status"]) for r in rows.collect()), H.read_mark(state))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert runs["UTC"] == runs["America/New_York"]
