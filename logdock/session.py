@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 # Folders this process created with ``run_dir``; only these may be emptied by a purge.
 _OWNED: set[str] = set()
 
@@ -80,23 +80,20 @@ def package_zip() -> bytes:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``logdock`` importable in Python workers of a cluster.
+    """Make ``logdock`` importable in Python workers.
 
-    Local sessions share this interpreter's path. On a cluster the package is
-    zipped in memory, written to the shared folder and added with
-    ``addPyFile``, once per SparkContext.
+    Workers of a local session don't share this interpreter's path either, so
+    the package is always zipped and handed to ``addPyFile``, which sends it
+    from the driver to every executor, once per application.
     """
     sc = spark.sparkContext
-    if is_local(spark) or id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    from logdock.sources.objects import open_root
-
-    target = f"{run_dir(spark, 'package')}/logdock.zip"
-    filesystem, path = open_root(target)
-    with filesystem.open_output_stream(path) as out:
+    target = os.path.join(tempfile.mkdtemp(prefix="logdock-"), "logdock.zip")
+    with open(target, "wb") as out:
         out.write(package_zip())
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def io_partitions(spark: SparkSession) -> int:
