@@ -111,11 +111,11 @@ class _LocalStore:
     def open_input_file(self, path: str):
         return self._fs.open_input_file(self._p(path))
 
-    def open_input_stream(self, path: str):
-        return self._fs.open_input_stream(self._p(path))
+    def open_input_stream(self, path: str, compression: str | None = None):
+        return self._fs.open_input_stream(self._p(path), compression=compression)
 
-    def open_output_stream(self, path: str):
-        return self._fs.open_output_stream(self._p(path))
+    def open_output_stream(self, path: str, compression: str | None = None):
+        return self._fs.open_output_stream(self._p(path), compression=compression)
 
     def create_dir(self, path: str, recursive: bool = True):
         return self._fs.create_dir(self._p(path), recursive=recursive)

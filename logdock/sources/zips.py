@@ -103,7 +103,7 @@ def _store(filesystem, target_base: str, name: str, source, skip_identical: bool
     tmp = join_key(parent, f".logdock-tmp-{uuid.uuid4().hex}") if parent else f".logdock-tmp-{uuid.uuid4().hex}"
     digest, size = hashlib.md5(), 0
     try:
-        with filesystem.open_output_stream(tmp) as out:
+        with filesystem.open_output_stream(tmp, compression=None) as out:
             while chunk := source.read(_CHUNK):
                 digest.update(chunk)
                 size += len(chunk)
@@ -126,7 +126,7 @@ def _store(filesystem, target_base: str, name: str, source, skip_identical: bool
 
 def _md5_of(filesystem, path: str) -> str:
     digest = hashlib.md5()
-    with filesystem.open_input_stream(path) as f:
+    with filesystem.open_input_stream(path, compression=None) as f:
         while chunk := f.read(_CHUNK):
             digest.update(chunk)
     return digest.hexdigest()
