@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from logdock.llm.components import connected_components
 from logdock.llm.textscan import mix
 from logdock.llm.vectors import lists, matrix, projections, usable, without_repeats
+from logdock.llm.within import compare_within
 from logdock.session import materialize, read_table, ship_package
 
 #: Tables, and lattice points that a vector takes in each. With cells of CELL chords, a pair just at
 #: the threshold shares a point in one table with probability 0.994, and in none of them once in four million.
 TABLES, POINTS, CELL = 3, 4, 2.5
-#: Vectors of one lattice point that a task holds at once; fuller points are compared tile by tile.
-TILE = 1024
 
 
 def _shortest() -> np.ndarray:
@@ -73,48 +72,21 @@ def lattice_cells(vectors: np.ndarray, min_cosine: float, seed: int = 5) -> np.n
     return np.concatenate(out, axis=1).view(np.int64)
 
 
-def _pairs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows within each group, in portions of bounded size."""
-    for size in np.unique(sizes[sizes > 1]):
-        i, j = np.triu_indices(size, 1)
-        at = starts[sizes == size]
-        step = max(1, 50_000 // len(i))
-        for k in range(0, len(at), step):
-            base = at[k : k + step, None]
-            left, right = (base + i).ravel(), (base + j).ravel()
-            for m in range(0, len(left), 50_000):
-                yield left[m : m + 50_000], right[m : m + 50_000]
-
-
-def _compare(min_cosine: float):
-    """Task code: rows sorted by group in, linked pairs out. A group may span batches; it has two tiles at most."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
-        for batch in itertools.chain(batches, [None]):
-            held = pa.Table.from_batches([*rest, *([batch] if batch is not None else [])]) if rest or batch is not None else None
-            if held is None or not held.num_rows:
-                continue
-            group = np.stack([held[c].to_numpy() for c in ("cell", "low", "high")])
-            starts = np.flatnonzero(np.append(True, (group[:, 1:] != group[:, :-1]).any(axis=0)))
-            done = held.num_rows if batch is None else int(starts[-1])
-            rest = held.slice(done).combine_chunks().to_batches()
-            if not done:
-                continue
-            ready = held.slice(0, done).combine_chunks()
-            starts = starts[starts < done]
-            sizes = np.diff(np.append(starts, done))
-            ids, tile = ready["first"].to_numpy(), ready["tile"].to_numpy()
-            whole = group[1, :done] == group[2, :done]
-            unit = matrix(ready["embedding"].combine_chunks())
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            for i, j in _pairs(starts, sizes):
-                near = (np.einsum("ij,ij->i", unit[i], unit[j]) >= min_cosine) & (whole[i] | (tile[i] != tile[j]))
-                if near.any():
-                    a, b = ids[i[near]], ids[j[near]]
-                    yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    return scan
+def _linked(min_cosine: float):
+    """Pair comparison by cosine, for :func:`compare_within`."""
+
+    def prepare(table: pa.Table):
+        ids, unit = table["id"].to_numpy(), matrix(table["embedding"].combine_chunks())
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+
+        def compare(i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+            near = np.einsum("ij,ij->i", unit[i], unit[j]) >= min_cosine
+            a, b = ids[i[near]], ids[j[near]]
+            return pa.record_batch([np.minimum(a, b), np.maximum(a, b)], names=["a", "b"])
+
+        return compare
+
+    return prepare
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> DataFrame:
@@ -140,14 +112,9 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> Data
 
     hashed = distinct.select("first", "embedding").mapInArrow(cells, "first long, cells array<long>")
     labelled = distinct.select("first", "label", F.size("embedding").alias("width")).join(hashed, "first")
-    points = materialize(labelled.select("first", F.explode("cells").alias("cell"), "label", "width").select("first", F.xxhash64("label", "width", "cell").alias("cell")).distinct(), "cells")
-    shared = points.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
-    tiled = points.join(shared, "cell").withColumn("tile", F.expr("cast(pmod(xxhash64(first), tiles) as int)"))
-    groups = tiled.select("*", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")).select(
-        "first", "cell", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-    )
-    placed = groups.join(distinct.select("first", "embedding"), "first").repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
-    links = materialize(placed.select("first", "cell", "tile", "low", "high", "embedding").mapInArrow(_compare(min_cosine), "a long, b long").distinct(), "links")
+    points = materialize(labelled.select("first", F.explode("cells").alias("cell"), "label", "width").select(F.col("first").alias("id"), F.xxhash64("label", "width", "cell").alias("cell")).distinct(), "cells")
+    vectors_by_id = distinct.select(F.col("first").alias("id"), "embedding")
+    links = materialize(compare_within(points, vectors_by_id, _linked(min_cosine), "a long, b long").distinct(), "links")
 
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     copies = distinct.select("first", "copies")

@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 
 from logdock.llm.components import connected_components
 from logdock.llm.textscan import Words, mix, pieces
+from logdock.llm.vectors import lists
+from logdock.llm.within import compare_within
 from logdock.session import materialize, read_table, ship_package
 
 SHINGLE_WORDS = 5
 #: Bands and coordinates in each: a pair with similarity 0.85 shares no band once in two million times.
 BANDS, BAND_ROWS = 20, 4
+#: Candidates also get a longer signature, kept as a byte per coordinate. Pairs that agree in the share LIKELY are
+#: probably linked; a pair with similarity 0.85 falls below the share POSSIBLE about once in a million times.
+SKETCH, LIKELY, POSSIBLE = 512, 0.85, 0.77
+#: Rounds in which each document is compared with one likely partner, before all pairs that are left.
+ROUNDS = 3
 _RING = 1 << 18
 _PAIR_PIECE = 4 << 20
 
@@ -92,7 +99,7 @@ def signature_table(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS)
                         pa.array(sizes),
                         pa.array(keys[0].view(np.int64)),
                         pa.array(keys[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * bands), pa.array(band.ravel().view(np.int64))),
+                        lists(band.view(np.int64), pa.int64()),
                     ],
                     names=["doc_id", "n_shingles", "key_1", "key_2", "bands"],
                 )
@@ -102,9 +109,7 @@ def signature_table(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS)
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets overlap by ``percent`` of their union at least."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "texts")
-    left, right = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+    left, right = (docs.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,6 +130,49 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
 
 
+def sketch_table(texts: DataFrame) -> DataFrame:
+    """Per text: ``id``, ``size`` of its shingle set, and the lowest byte of each coordinate of a long signature."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text", 1 << 20):
+                shingles, bounds = shingle_hashes(Words(piece.column("text")))
+                ranks = circulant_signatures(shingles, bounds, SKETCH, seed=13).astype(np.uint8)
+                yield pa.record_batch(
+                    [piece.column("doc_id"), pa.array(np.diff(bounds)), pa.array([r.tobytes() for r in ranks], pa.binary())], names=["id", "size", "sketch"]
+                )
+
+    return texts.select("doc_id", "text").mapInArrow(scan, "id long, size long, sketch binary")
+
+
+def _alike(share: float, percent: int, choice: int | None = None):
+    """Pair comparison for :func:`compare_within`: documents of different parts whose sketches agree in a ``share`` of places.
+
+    With a ``choice``, each document comes with one smaller partner only, picked at random by that number.
+    """
+
+    def prepare(table: pa.Table):
+        ids, parts, sizes = (table[c].to_numpy() for c in ("id", "part", "size"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        enough = share * sketch.shape[1]
+
+        def compare(i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+            open_ = (parts[i] != parts[j]) & (100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i], sizes[j]))
+            i, j = i[open_], j[open_]
+            close = (sketch[i] == sketch[j]).sum(axis=1) >= enough
+            a, b = np.minimum(ids[i[close]], ids[j[close]]), np.maximum(ids[i[close]], ids[j[close]])
+            draw = mix(mix(a.astype(np.uint64) + np.uint64(choice or 0)) ^ b.astype(np.uint64)).view(np.int64)
+            if choice is not None:
+                order = np.lexsort((draw, b))
+                b, first = np.unique(b[order], return_index=True)
+                a, draw = a[order][first], draw[order][first]
+            return pa.record_batch([a, b, draw], names=["a", "b", "draw"])
+
+        return compare
+
+    return prepare
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by ``percent`` of their union at least.
 
@@ -136,37 +184,35 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     component is null and which are kept. Other columns are ignored.
 
     Documents with equal sets are joined first, and only one of each group
-    goes on. Of the documents that share a band, each is then compared with
-    the smallest; pairs that this leaves in different groups are all compared
-    in a second pass, so a large group costs few comparisons and no link
-    between groups is lost.
+    goes on. In a few rounds, each is then compared in full with one document
+    of another group that shares a band and looks linked by its sketch. Of the
+    pairs that still lie in different groups, all that may be linked are
+    compared. So a large group costs few comparisons, and no link between
+    groups is lost.
     """
     ship_package(docs.sparkSession)
     signatures = materialize(signature_table(docs), "signatures")
     filled = signatures.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("n_shingles", "key_1", "key_2").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    equal = filled.join(classes.drop("bands"), ["n_shingles", "key_1", "key_2"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-
-    members = classes.select(F.explode("bands").alias("band"), F.col("first").alias("doc"), F.col("n_shingles").alias("size"))
-    shared = members.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low <> high")
-    members = materialize(members.join(shared.select("band", "low"), "band"), "bands")
-    nearest = members.where("doc <> low").groupBy("doc").agg(F.min("low").alias("low")).select(F.col("low").alias("a"), F.col("doc").alias("b"))
-    links = materialize(confirmed(nearest, docs, percent), "links")
-
-    groups = connected_components(links)
-    grouped = members.join(groups, members.doc == groups.node, "left").select("band", "doc", "size", F.coalesce("component", "doc").alias("part"))
-    split = grouped.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("band")
-    open_ = materialize(grouped.join(split, "band"), "bands")
-    left, right = (open_.select("band", *(F.col(c).alias(f"{c}_{k}") for c in ("doc", "size", "part"))) for k in "ab")
-    rest = (
-        left.join(right, "band")
-        .where(f"doc_a < doc_b and part_a <> part_b and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
-        .distinct()
-    )
-    more = confirmed(materialize(rest.join(nearest, ["a", "b"], "left_anti"), "pairs"), docs, percent)
-
-    groups = connected_components(equal.unionAll(links).unionAll(more))
+    keys = ["n_shingles", "key_1", "key_2"]
+    classes = materialize(filled.groupBy(*keys).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first")).select(*keys, "first.*"), "classes")
+    equal = filled.join(classes.select(*keys, F.col("doc_id").alias("first")), keys).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+
+    bands = classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("cell")).distinct()
+    shared = bands.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
+    members = materialize(bands.join(shared, "cell"), "bands")
+    rivals = members.select("id").distinct()
+    texts = materialize(docs.select("doc_id", "text").join(rivals, docs.doc_id == rivals.id, "left_semi"), "texts")
+    sketches = materialize(sketch_table(texts).dropDuplicates(["id"]), "sketches")
+
+    found = "a long, b long, draw long"
+    links, parts = equal, sketches.withColumn("part", F.col("id"))
+    for choice in range(ROUNDS):
+        likely = compare_within(members, parts, _alike(LIKELY, percent, choice), found).groupBy("b").agg(F.min_by("a", "draw").alias("a"))
+        links = links.unionAll(materialize(confirmed(materialize(likely.select("a", "b"), "pairs"), texts, percent), "links"))
+        groups = connected_components(links)
+        parts = sketches.join(groups, sketches.id == groups.node, "left").select("id", "size", "sketch", F.coalesce("component", "id").alias("part"))
+    rest = compare_within(members, parts, _alike(POSSIBLE, percent), found).select("a", "b").distinct()
+    groups = connected_components(links.unionAll(confirmed(materialize(rest, "pairs"), texts, percent)))
     return (
         signatures.join(groups, signatures.doc_id == groups.node, "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
