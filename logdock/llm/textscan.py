@@ -78,7 +78,7 @@ class Words:
         starts = inside.copy()
         starts[1:] &= ~inside[:-1]
         if cut is not None and len(text):
-            kind = cut[text]
+            kind = np.where(inside, cut[text], 0)
             starts[1:] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
         first = offsets[:-1][offsets[:-1] < offsets[1:]]
         starts[first] |= inside[first]
