@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from logdock.llm.textscan import Words, hash_strings, pieces
 from logdock.session import materialize, read_table, ship_package
@@ -214,7 +215,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     kept = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     fields = kept.drop("text").schema
-    for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"), ("rare", "array<long>")):
+    for name, kind in (("n_tokens", LongType()), ("n_known", LongType()), ("base_score", DoubleType()), ("score", DoubleType()), ("rare", ArrayType(LongType()))):
         fields = fields.add(name, kind)
     partly = materialize(kept.mapInArrow(score, fields).withColumn("row", F.monotonically_increasing_id()), "scores")
     asked = partly.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
