@@ -23,11 +23,11 @@ from logdock.llm.within import compare_within
 from logdock.session import materialize, read_table, ship_package
 
 SHINGLE_WORDS = 5
-#: Bands and coordinates in each: a pair with similarity 0.85 shares no band once in two million times.
+#: Bands and coordinates in each: pairs with similarity 0.85 share no band once in two million times, with 0.8 once in 40,000.
 BANDS, BAND_ROWS = 20, 4
-#: Candidates also get a longer signature, kept as a byte per coordinate. Pairs that agree in the share LIKELY are
-#: probably linked; a pair with similarity 0.85 falls below the share POSSIBLE about once in a million times.
-SKETCH, LIKELY, POSSIBLE = 512, 0.85, 0.77
+#: Candidates also get a longer signature, kept as a byte per coordinate. A pair is compared in full unless its share of
+#: equal coordinates lies so many standard deviations below the wanted similarity.
+SKETCH, SLACK = 512, 5
 #: Rounds in which each document is compared with one likely partner, before all pairs that are left.
 ROUNDS = 3
 _RING = 1 << 18
@@ -204,14 +204,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     texts = materialize(docs.select("doc_id", "text").join(rivals, docs.doc_id == rivals.id, "left_semi"), "texts")
     sketches = materialize(sketch_table(texts).dropDuplicates(["id"]), "sketches")
 
-    found = "a long, b long, draw long"
+    found, likely = "a long, b long, draw long", percent / 100
+    possible = likely - SLACK * (likely * (1 - likely) / SKETCH) ** 0.5
     links, parts = equal, sketches.withColumn("part", F.col("id"))
     for choice in range(ROUNDS):
-        likely = compare_within(members, parts, _alike(LIKELY, percent, choice), found).groupBy("b").agg(F.min_by("a", "draw").alias("a"))
-        links = links.unionAll(materialize(confirmed(materialize(likely.select("a", "b"), "pairs"), texts, percent), "links"))
+        partners = compare_within(members, parts, _alike(likely, percent, choice), found).groupBy("b").agg(F.min_by("a", "draw").alias("a"))
+        links = links.unionAll(materialize(confirmed(materialize(partners.select("a", "b"), "pairs"), texts, percent), "links"))
         groups = connected_components(links)
         parts = sketches.join(groups, sketches.id == groups.node, "left").select("id", "size", "sketch", F.coalesce("component", "id").alias("part"))
-    rest = compare_within(members, parts, _alike(POSSIBLE, percent), found).select("a", "b").distinct()
+    rest = compare_within(members, parts, _alike(possible, percent), found).select("a", "b").distinct()
     groups = connected_components(links.unionAll(confirmed(materialize(rest, "pairs"), texts, percent)))
     return (
         signatures.join(groups, signatures.doc_id == groups.node, "left")
