@@ -2,7 +2,7 @@
 
 Every 50-byte string is looked up in the bucket of its anchor, the substring of
 20 bytes with the lowest hash in it, so equal strings always meet. Only strings
-whose anchor occurs in several documents are sorted. The order is found
+whose anchor occurs in several documents, in different surroundings, are sorted. The order is found
 deep-shallow: a multikey sort compares the first bytes, eight at a time, and
 suffixes that are still equal go into blind tries, which store only how far
 their strings agree and the byte at which they part.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logdock.llm.textscan import hash_strings, mix, pieces, utf8
+from logdock.llm.textscan import mix, pieces, utf8
 from logdock.session import materialize, read_table, run_dir, ship_package
 from logdock.sources.objects import open_root
 
@@ -27,15 +27,20 @@ WINDOW, ANCHOR = 50, 20
 SHALLOW = 16
 _BASE = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).max
+# Marks of an anchor: several documents have it, and it stands in different surroundings.
+_SEVERAL, _DIFFERS, _MARKS = np.uint64(1), np.uint64(2), np.uint64(3)
 # Anchors, and stretches of text, that one task handles at once.
 _BUCKET_ANCHORS, _BUCKET_STRETCHES = 2_000_000, 60_000
 
 
-def _stretches(text: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with the same anchor: its hash, first window, number of windows, and text number."""
+def _stretches(text: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with the same anchor: its hash, a hash of all their bytes, first window, number of windows, and text number.
+
+    The two lowest bits of an anchor's hash are free for marks.
+    """
     n, span = len(text), window - ANCHOR + 1
     if n < window:
-        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
+        return *(np.zeros(0, np.uint64),) * 2, *(np.zeros(0, np.int64),) * 3
     up = np.cumprod(np.full(n, _BASE, np.uint64))
     down = np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))
     sums = np.zeros(n + 1, np.uint64)
@@ -56,7 +61,9 @@ def _stretches(text: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.n
     end = np.minimum(np.append(start[1:], len(lowest)), last[np.maximum(home, 0)] + 1) if len(first) else start
     real = (home >= 0) & (start < end)
     start, home = start[real], home[real]
-    return lowest[start], start, end[real] - start, long_enough[home]
+    end = end[real]
+    key = mix((sums[end + window - 1] - sums[start]) * down[start])
+    return lowest[start] & ~_MARKS, key, start, end - start, long_enough[home]
 
 
 def _blind_tries(strings: np.ndarray, group: np.ndarray, depth: int) -> np.ndarray:
@@ -158,18 +165,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
             for piece in pieces(batch, "text"):
-                name = uuid.uuid4().hex
+                name = uuid.uuid4().int >> 65
                 with filesystem.open_output_stream(f"{base}/{name}", compression=None) as out, pa.ipc.new_stream(out, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                     writer.write_batch(piece)
                 yield pa.record_batch([[name], [piece.column("text").nbytes]], names=["block", "size"])
 
-    def load(name: str) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
+    def load(name: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]:
         filesystem, base = open_root(root)
         with filesystem.open_input_file(f"{base}/{name}") as file, pa.ipc.open_stream(file) as reader:
             batch = reader.read_next_batch()
         return batch, *utf8(batch.column("text")), batch.column("doc_id").cast(pa.int64()).fill_null(_LAST).to_numpy()
 
-    blocks = materialize(docs.mapInArrow(store, "block string, size long"), "blocks")
+    blocks = materialize(docs.mapInArrow(store, "block long, size long"), "blocks")
     total = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     buckets = max(1, total // 16 // _BUCKET_ANCHORS + 1)
     tasks = max(spark.sparkContext.defaultParallelism, total >> 25)
@@ -177,69 +184,76 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (x for batch in batches for x in batch.column("block").to_pylist()):
             _, text, offsets, ids = load(name)
-            anchor, _, _, doc = _stretches(text, offsets, window)
-            anchor, doc = anchor >> np.uint64(1), ids[doc]
+            anchor, key, _, _, doc = _stretches(text, offsets, window)
             order = np.argsort(anchor, kind="stable")
-            anchor, doc = anchor[order], doc[order]
-            first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])) if len(anchor) else np.zeros(0, np.int64)
-            if not len(first):
+            anchor, key, doc = anchor[order], key[order], ids[doc[order]]
+            if not len(anchor):
                 continue
-            several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
-            found = anchor[first] << np.uint64(1) | several.astype(np.uint64)
-            bucket = (anchor[first] % np.uint64(buckets)).astype(np.int64)
+            first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+            several, differs = (np.minimum.reduceat(x, first) != np.maximum.reduceat(x, first) for x in (doc, key))
+            found = np.zeros(len(first), [("anchor", np.uint64), ("key", np.uint32)])
+            found["anchor"], found["key"] = anchor[first] | several * _SEVERAL | differs * _DIFFERS, key[first] >> np.uint64(32)
+            bucket = (mix(anchor[first]) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             which, starts = np.unique(bucket[order], return_index=True)
             parts = np.split(found[order], starts[1:])
-            yield pa.record_batch([which, [name] * len(which), pa.array([p.tobytes() for p in parts], pa.binary())], names=["bucket", "block", "anchors"])
+            yield pa.record_batch([which, np.full(len(which), name), pa.array([p.tobytes() for p in parts], pa.binary())], names=["bucket", "block", "anchors"])
 
     def shared(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(x, np.uint64) for x in table["anchors"].to_pylist()]
+        lists = [np.frombuffer(x, [("anchor", np.uint64), ("key", np.uint32)]) for x in table["anchors"].to_pylist()]
         every = np.concatenate(lists)
-        order = np.sort(every)
-        bare = order >> np.uint64(1)
-        again = np.append(False, bare[1:] == bare[:-1])
-        common = np.unique(bare[again | (order & np.uint64(1) > 0)])
-        own = [x[np.isin(x >> np.uint64(1), common)] >> np.uint64(1) for x in lists]
-        return pa.table({"block": table["block"], "anchors": pa.array([x.tobytes() for x in own], pa.binary())})
-
-    marked = blocks.repartition(tasks, "block").mapInArrow(anchors, "bucket long, block string, anchors binary")
-    common = marked.groupBy("bucket").applyInArrow(shared, "block string, anchors binary").where("octet_length(anchors) > 0")
+        every = every[np.argsort(every["anchor"], kind="stable")]
+        bare, marks = every["anchor"] & ~_MARKS, every["anchor"] & _MARKS
+        first = np.flatnonzero(np.append(True, bare[1:] != bare[:-1]))
+        marks = np.bitwise_or.reduceat(marks, first)
+        common = (np.diff(np.append(first, len(bare))) > 1) | (marks & _SEVERAL > 0)
+        differs = (marks & _DIFFERS > 0) | (np.minimum.reduceat(every["key"], first) != np.maximum.reduceat(every["key"], first))
+        common, differs = bare[first][common], differs[common]
+        own = []
+        for x in lists:
+            x = x["anchor"] & ~_MARKS
+            at = np.minimum(np.searchsorted(common, x), max(len(common) - 1, 0))
+            hit = common[at] == x if len(common) else np.zeros(len(x), bool)
+            own.append((x[hit] | differs[at[hit]] * _DIFFERS).tobytes())
+        return pa.table({"block": table["block"], "anchors": pa.array(own, pa.binary())})
+
+    marked = blocks.repartition(tasks, "block").mapInArrow(anchors, "bucket long, block long, anchors binary")
+    common = marked.groupBy("bucket").applyInArrow(shared, "block long, anchors binary").where("octet_length(anchors) > 0")
     wanted = materialize(common.groupBy("block").agg(F.collect_list("anchors").alias("anchors")), "anchors")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (x for batch in batches for x in batch.to_pylist()):
             _, text, offsets, ids = load(row["block"])
-            anchor, start, count, doc = _stretches(text, offsets, window)
-            anchor, want = anchor >> np.uint64(1), np.frombuffer(b"".join(row["anchors"]), np.uint64)
-            keep = np.isin(anchor, want)
-            anchor, start, count, doc = anchor[keep], start[keep], count[keep], ids[doc[keep]]
-            length = count + window - 1
-            ends = np.cumsum(length)
-            index = np.arange(ends[-1]) + np.repeat(start - ends + length, length)
-            strings = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(np.append(0, ends)), pa.py_buffer(text[index])])
-            coded = strings.dictionary_encode()
-            code = coded.indices.to_numpy()
-            order = np.lexsort((doc, code))
-            code, start, doc, anchor = code[order], start[order], doc[order], anchor[order]
-            first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+            anchor, key, start, count, doc = _stretches(text, offsets, window)
+            want = np.sort(np.frombuffer(b"".join(row["anchors"]), np.uint64))
+            at = np.minimum(np.searchsorted(want, anchor), len(want) - 1)
+            keep = want[at] & ~_MARKS == anchor
+            order = np.flatnonzero(keep)
+            order = order[np.lexsort((ids[doc[order]], key[order], anchor[order]))]
+            differs, anchor, key, start, count, doc = want[at[order]] & _DIFFERS > 0, anchor[order], key[order], start[order], count[order], ids[doc[order]]
+            first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (anchor[1:] != anchor[:-1])))
             place = pa.StructArray.from_arrays([doc, start], ["doc", "start"])
+            raw = text.tobytes()
             for k in range(0, len(first), 20_000):
                 part = first[k : k + 20_000]
-                bounds = np.append(part, first[k + 20_000] if k + 20_000 < len(first) else len(code))
+                bounds = np.append(part, first[k + 20_000] if k + 20_000 < len(first) else len(key))
                 places = pa.ListArray.from_arrays(pa.array((bounds - bounds[0]).astype(np.int32)), place.slice(bounds[0], bounds[-1] - bounds[0]))
-                texts = coded.dictionary.slice(k, len(part))
-                yield pa.record_batch(
-                    [[row["block"]] * len(part), anchor[part].view(np.int64), hash_strings(texts).view(np.int64), texts.cast(pa.binary()), doc[part], places],
-                    names=["block", "anchor", "key", "text", "low", "places"],
-                )
-
-    stretches = materialize(
-        wanted.repartition(tasks, "block").mapInArrow(cut, "block string, anchor long, key long, text binary, low long, places array<struct<doc: long, start: long>>"), "stretches"
-    )
-    groups = max(1, stretches.count() // _BUCKET_STRETCHES + 1)
-    distinct = stretches.groupBy("anchor", "key").agg(F.first("text").alias("text"), F.min("low").alias("low"))
+                ends = start[part] + count[part] + window - 1
+                texts = [raw[a:b] if d else None for a, b, d in zip(start[part].tolist(), ends.tolist(), differs[part].tolist(), strict=True)]
+                columns = [np.full(len(part), row["block"]), anchor[part].view(np.int64), key[part].view(np.int64), count[part], pa.array(texts, pa.binary()), doc[part], places]
+                yield pa.record_batch(columns, names=["block", "anchor", "key", "count", "text", "low", "places"])
+
+    schema = "block long, anchor long, key long, count long, text binary, low long, places array<struct<doc: long, start: long>>"
+    stretches = materialize(wanted.repartition(tasks, "block").mapInArrow(cut, schema), "stretches")
+    # An anchor that always has the same surroundings needs no sorting: its first document has all of them.
+    plain = stretches.where("text is null").groupBy("anchor", "key", "count").agg(F.min("low").alias("owner"))
+    plain = plain.select("anchor", "key", F.array(F.struct(F.lit(0).cast("long").alias("place"), "count", "owner")).alias("runs"))
+    mixed = stretches.where("text is not null")
+    groups = max(1, mixed.count() // _BUCKET_STRETCHES + 1)
+    distinct = mixed.groupBy("anchor", "key").agg(F.first("text").alias("text"), F.min("low").alias("low"))
     sort = distinct.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(groups))).groupBy("bucket")
-    owners = sort.applyInArrow(_owners(window), "anchor long, key long, runs array<struct<place: long, count: long, owner: long>>")
+    sorted_ = sort.applyInArrow(_owners(window), "anchor long, key long, runs array<struct<place: long, count: long, owner: long>>")
+    owners = plain.unionAll(sorted_)
     gone = (
         stretches.select("block", "anchor", "key", "places").join(owners, ["anchor", "key"])
         .select("block", "places", F.explode("runs").alias("run"))
