@@ -186,7 +186,10 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS) -> To
 
     totals = texts.mapInArrow(count, "word binary, n long, hits long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
     strong = totals.where((F.col("hits") >= SUPPORT) & (F.col("hits") >= PURITY * F.col("n"))).orderBy(F.desc("hits"), "word").limit(CANDIDATES).collect()
-    candidates = sorted((bytes(row.word) for row in strong), key=len, reverse=True)  # of equal ones, the longest is taken
+    # Insults begin with a letter, and words of the other classes never become any. Of candidates that explain as much, the longest is taken.
+    others = pa.array([w.encode() for name in CLASSES[1:] for w in LEXICON[name].split()], pa.large_binary())
+    fixed = {w for form in _forms(others) for w in form.to_pylist()}
+    candidates = sorted({w for row in strong if (w := bytes(row.word))[:1].isalpha() or w[0] > 127} - fixed, key=lambda w: (-len(w), w))
     hashes = _hash(candidates)
     order = np.argsort(hashes)
 
