@@ -40,7 +40,8 @@ def archive_pattern(sn: str | None = None, day: str | None = None, fleet: bool =
     import re
 
     if sn is not None:
-        serial = re.escape(sn)
+        # A serial of other characters names no device; (?!) matches nothing.
+        serial = sn if re.fullmatch("[0-9]+", sn) else "(?!)"
     elif fleet:
         serial = f"(?:{FLEET_SERIAL_PATTERN})"
     else:

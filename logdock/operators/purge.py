@@ -145,6 +145,10 @@ def register_stream(query, checkpoint: str) -> None:
 def streams_using(spark: SparkSession, root: str) -> list[str]:
     """Ids of active streams whose checkpoint lies under ``root``."""
     active = {str(q.id) for q in spark.streams.active}
+    for query in spark.streams.active:  # also streams that were started elsewhere
+        execution = query._jsq.streamingQuery() if hasattr(query, "_jsq") else None
+        if execution is not None and str(query.id) not in ACTIVE_CHECKPOINTS:
+            ACTIVE_CHECKPOINTS[str(query.id)] = execution.resolvedCheckpointRoot()
     want = (local_path(root) or root).rstrip("/") + "/"
     found = []
     for qid, checkpoint in list(ACTIVE_CHECKPOINTS.items()):

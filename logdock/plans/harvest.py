@@ -122,7 +122,8 @@ FAILED_STATUSES = (W.STATUS_BAD_ARCHIVE, W.STATUS_NO_CANDIDATE, W.STATUS_NO_DATE
 
 def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = False,
             order_cols: tuple[str, ...] = ("blob_name",), receipts_path: str | None = None,
-            on_error: str = "report", replace_receipts: bool = False) -> DataFrame:
+            on_error: str = "report", replace_receipts: bool = False,
+            stored: DataFrame | None = None) -> DataFrame:
     """Harvest the archives in ``found`` into ``target`` and return one receipt per archive.
 
     ``status`` is ``written``, ``superseded`` (another archive with the same
@@ -130,12 +131,20 @@ def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = Fal
     ``no_date`` or ``bad_archive``. ``skipped`` tells that the target already
     held identical bytes (with ``skip_identical``). With ``on_error="fail"``
     the run raises ``HarvestFailed`` after storing what it could, naming the
-    failed archives, instead of only reporting them.
+    failed archives, instead of only reporting them. ``stored`` names the logs
+    that the target already has (``log_name`` and ``order_cols`` of their
+    archives); an archive that comes before those never replaces them.
     """
     if on_error not in ("report", "fail"):
         raise ValueError("on_error must be 'report' or 'fail'")
     out = container_outcomes(found, root)
     marked = W.mark_superseded(out, order_cols=order_cols)
+    if stored is not None:
+        newest = stored.groupBy("log_name").agg(F.max(F.struct(*order_cols)).alias("_newest"))
+        older = (F.col("status") == W.STATUS_WRITTEN) & (F.col("_newest") > F.struct(*order_cols))
+        marked = marked.join(newest, "log_name", "left").withColumn(
+            "status", F.when(older, F.lit(W.STATUS_SUPERSEDED)).otherwise(F.col("status"))
+        ).drop("_newest")
     stored = _hash_and_store(
         marked, root, target, skip_identical,
         hash_statuses=(W.STATUS_WRITTEN, W.STATUS_SUPERSEDED, W.STATUS_NO_DATE),
@@ -252,7 +261,9 @@ def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
     out = persist(final.select("request_id", *HARVEST_COLUMNS, "destination"), receipts_path,
                   purpose="requests", replace=replace_outputs)
     if index_path is not None:
-        best.select("destination", "log_name", "key").write.mode(
+        # Only logs that were really stored may hold back later requests.
+        done = inflated.where("stored or skipped").select("blob_name").distinct()
+        best.join(done, F.col("key.blob_name") == done.blob_name, "left_semi").select("destination", "log_name", "key").write.mode(
             "overwrite" if replace_outputs else "errorifexists"
         ).parquet(index_path)
     return out
@@ -363,7 +374,7 @@ def index_updates(listing: DataFrame, root: str, days: list[str]) -> DataFrame:
     hashed = inflate_members(written.select("blob_name", "member_index"), root).select(
         "blob_name", F.col("member_md5").alias("log_md5")
     )
-    rows = written.join(hashed, "blob_name").join(F.broadcast(runs), "archive_day")
+    rows = written.join(hashed.where("log_md5 is not null"), "blob_name").join(F.broadcast(runs), "archive_day")
     return rows.select("log_name", "blob_name", "archive_day", "file_size", "log_md5", "run_seq")
 
 
@@ -403,7 +414,9 @@ def upsert_log_index(listing: DataFrame, root: str, days: list[str], index_root:
 def planned_writes(listing: DataFrame, root: str, day: str) -> DataFrame:
     """Logs a day's harvest (no cap) would write, with their sizes, without writing."""
     out = W.mark_superseded(container_outcomes(archives(listing, day=day, keep=()), root))
-    return out.where(F.col("status") == W.STATUS_WRITTEN).select("log_name", "file_size")
+    written = out.where(F.col("status") == W.STATUS_WRITTEN)
+    whole = inflate_members(written.select("blob_name", "member_index"), root).where("error is null").select("blob_name")
+    return written.join(whole, "blob_name", "left_semi").select("log_name", "file_size")
 
 
 def store_diff(planned: DataFrame, stored_logs: DataFrame) -> DataFrame:

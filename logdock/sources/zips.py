@@ -11,10 +11,14 @@ Spark column or cross a shuffle.
 from __future__ import annotations
 
 import hashlib
+import io
 import posixpath
+import struct
+import time
 import uuid
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,15 +40,38 @@ DEFAULT_TARGET = "target"
 IO_THREADS = 8
 
 
+def _retried(work, attempts: int = 3):
+    """``work()``, repeated after storage errors with growing pauses; the last error is raised."""
+    for attempt in range(attempts):
+        try:
+            return work()
+        except OSError:
+            if attempt == attempts - 1:
+                raise
+            time.sleep(0.2 * 4**attempt)
+
+
 def _read_directory(filesystem, base: str, name: str) -> list[tuple]:
-    """Rows of one archive's central directory, or one unreadable-flag row."""
-    try:
+    """Rows of one archive's central directory; one row without member if it has none or is no ZIP.
+
+    Only content decides that an object is no ZIP. An object that can't be
+    read is tried again and then fails the task, so no run counts it as done.
+    """
+
+    def read() -> list[tuple]:
         with filesystem.open_input_file(join_key(base, name)) as f:
-            with zipfile.ZipFile(f) as zf:
-                infos = zf.infolist()
-        return [(name, i, z.filename, z.file_size, z.CRC, True) for i, z in enumerate(infos)]
-    except Exception:  # not a readable ZIP: one flag row
-        return [(name, None, None, None, None, False)]
+            f.seek(0)
+            # Storage that can't be read fails here, outside the ZIP reader. That one seeks before
+            # the start of very small files, which only some file objects take, so these are read whole.
+            start = f.read(_CHUNK if f.size() < _CHUNK else 1)
+            try:
+                with zipfile.ZipFile(io.BytesIO(start) if f.size() < _CHUNK else f) as zf:
+                    infos = zf.infolist()
+            except (zipfile.BadZipFile, EOFError, NotImplementedError, ValueError, struct.error):
+                return [(name, None, None, None, None, False)]
+        return [(name, i, z.filename, z.file_size, z.CRC, True) for i, z in enumerate(infos)] or [(name, None, None, None, None, True)]
+
+    return _retried(read)
 
 
 def _directories(root: str, threads: int):
@@ -69,8 +96,9 @@ def zip_directories(archives: DataFrame, root: str, partitions: int | None = Non
                     threads: int = IO_THREADS) -> DataFrame:
     """One row per member of each archive named in ``archives.blob_name`` (repeats count once).
 
-    An object that is not a readable ZIP yields one row with ``readable``
-    false and NULL member columns. Names are hash-spread over ``partitions``
+    An object that is not a ZIP yields one row with ``readable`` false and NULL
+    member columns, a ZIP without members one with ``readable`` true. Storage
+    errors are retried and then fail the job. Names are hash-spread over ``partitions``
     tasks, and each task reads ``threads`` archives at a time, so object-store
     latency overlaps instead of adding up.
     """
@@ -188,6 +216,8 @@ def _inflate_archive(filesystem, base: str, roots: dict, skip_identical: bool,
                             digest.update(chunk)
                             size += len(chunk)
                         md5 = digest.hexdigest()
+            except OSError:  # storage, not content
+                raise
             except Exception as exc:  # a member that cannot be inflated is reported
                 err = f"{type(exc).__name__}: {exc}"
                 size = md5 = None
@@ -215,7 +245,7 @@ def _inflate(root: str, targets: dict[str, str], skip_identical: bool, threads:
                 for name, idx, dest, key in zip(d["blob_name"], d["member_index"], write_to, where):
                     groups.setdefault(name, []).append((idx, dest, key))
                 futures = [
-                    pool.submit(_inflate_archive, filesystem, base, roots, skip_identical, name, items)
+                    pool.submit(_retried, partial(_inflate_archive, filesystem, base, roots, skip_identical, name, items))
                     for name, items in groups.items()
                 ]
                 rows = [r for f in futures for r in f.result()]

@@ -1,15 +1,15 @@
 """A streaming source of objects arriving in a container, listed by executors.
 
-Offsets are upload-time watermarks: a micro-batch holds the objects whose
-``last_modified`` lies in ``(start, end]``, where ``end`` trails the clock by
-a grace period so an object in flight is never skipped. Planning a batch
+Offsets are times: a micro-batch holds every object whose ``last_modified``
+is not after its ``end``, which trails the clock by a grace period. Stores may
+stamp an object long before it becomes visible, so objects of earlier batches
+are listed again and the reader tells new ones by name. Planning a batch
 lists only the container's top level on the driver and spreads the folders
 over input partitions; each task lists its folders recursively with
 ``pyarrow.fs`` and keeps the objects of the time range. Unlike a file stream
 source this sees empty objects and hidden names, never re-checks the batch's
-files on the driver, and gives every batch a disjoint, increasing time range,
-so arrival order is exact across batches. A replayed batch lists the same
-range again, so it yields the same objects as long as they still exist.
+files on the driver. It suits containers small enough to list; others send
+notifications, which any streaming table of names and times can hold.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ class _ArrivalReader(DataSourceStreamReader):
                 if item.type != pafs.FileType.File:
                     continue
                 us = _micros(item.mtime)
-                if partition.start_us < us <= partition.end_us:
+                if us <= partition.end_us:
                     name = item.path[len(base) + 1:] if base else item.path
                     stamp = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
                     yield (name, item.size, stamp)

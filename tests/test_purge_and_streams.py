@@ -102,6 +102,31 @@ def test_harvest_stream_resumes_and_replays_after_reset(spark, run_root):
     assert replayed == 4
 
 
+def test_late_archive_is_harvested_and_newer_log_stays(spark, run_root):
+    source, target, state = (os.path.join(run_root, p) for p in ("src", "target", "state"))
+    archive(source, "2001", "b", b"newer", 1_700_000_000)
+    HS.start_harvest_stream(spark, source, target, state, grace_seconds=0).awaitTermination()
+    # stamped long before it became visible
+    late = [archive(source, sn, "a", b"older", 1_600_000_000) for sn in ("2001", "2002")]
+    for _ in range(2):
+        HS.start_harvest_stream(spark, source, target, state, grace_seconds=0).awaitTermination()
+    receipts = {r["blob_name"]: r["status"] for r in HS.stream_receipts(spark, state).collect()}
+    assert [receipts[name] for name in late] == ["superseded", "written"]
+    assert HS.stream_receipts(spark, state).count() == 3
+    with open(os.path.join(target, "2024-01-02_combined_h192001.txt"), "rb") as f:
+        assert f.read() == b"newer"
+
+
+def test_checkpoint_reset_notices_streams_started_elsewhere(spark, run_root):
+    checkpoint = os.path.join(run_root, "own-stream")
+    query = spark.readStream.format("rate").load().writeStream.format("noop").option("checkpointLocation", checkpoint).start()
+    try:
+        with pytest.raises(P.PurgeRefused):
+            P.reset_checkpoints(spark, checkpoint)
+    finally:
+        query.stop()
+
+
 def test_checkpoint_reset_refused_while_stream_runs(spark, run_root):
     source, target, state = (os.path.join(run_root, p) for p in ("src", "target", "state"))
     archive(source, "2001", "a", b"one", 1_700_000_000)
@@ -231,7 +256,7 @@ def test_request_stream_index_compaction_keeps_the_rule(spark, run_root, monkeyp
     assert os.path.isdir(os.path.join(state, "index", "batch_id=4"))
 
 
-def test_object_source_plans_disjoint_time_ranges(run_root):
+def test_object_source_lists_all_objects_up_to_its_end(run_root):
     from logdock.streaming.object_source import ObjectArrivals
 
     root = os.path.join(run_root, "objects")
@@ -251,5 +276,7 @@ def test_object_source_plans_disjoint_time_ranges(run_root):
         return sorted((n, size) for p in parts for n, size, _ in reader.read(p))
 
     assert objects(-1, 250_000_000) == [("h192001/.hidden", 1), ("h192001/a.zip", 1)]
-    assert objects(250_000_000, 400_000_000) == [("h192002/empty.zip", 0), ("top.txt", 1)]
+    # earlier objects come again: one stamped early may have become visible late
+    assert objects(250_000_000, 400_000_000) == [
+        ("h192001/.hidden", 1), ("h192001/a.zip", 1), ("h192002/empty.zip", 0), ("top.txt", 1)]
     assert objects(400_000_000, 400_000_000) == []
