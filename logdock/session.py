@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHIPPED: set[str] = set()
 # Folders this process created with ``run_dir``; only these may be emptied by a purge.
 _OWNED: set[str] = set()
@@ -112,11 +113,17 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
 
     This cuts the lineage like a reliable checkpoint (a lost executor never
     recomputes the inputs) but runs the plan only once, and the stored
-    columns (such as generated ids) stay fixed for every later reader.
+    columns (such as generated ids) stay fixed for every later reader. Spark
+    frees the shuffle files of the plan as soon as the table is complete.
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, purpose)}/table"
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.parquet(path)
 
 
