@@ -16,29 +16,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     are absent. Each round points every neighbour of a node at the node's
     smallest neighbour (first among larger, then among smaller neighbours),
     which takes a number of rounds that grows with the logarithm of the
-    longest chain. Rounds are stored in the shared folder, so a lost executor
+    longest chain. It ends when the links form stars around smallest nodes. Rounds are stored in the shared folder, so a lost executor
     costs at most one round.
     """
     edges = materialize(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    state = _state(edges)
-    while state[0]:
+    while _unfinished(edges):
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         outward = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = outward.groupBy("a").agg(F.min("b").alias("low"))
         inward = outward.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = materialize(inward.select("e.a", "e.b").where("a <> b").distinct(), "links")
-        before, state = state, _state(edges)
-        if state == before:
-            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Count and checksum of the links; equal when a round changed nothing."""
-    row = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"), F.expr("sum(cast(xxhash64(b, a) as decimal(20, 0)))")).first()
-    return tuple(row)
+def _unfinished(edges: DataFrame) -> bool:
+    """Whether some node still has two smaller neighbours, or a smaller and a larger one."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e"))
+    nodes = ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down"))
+    return bool(nodes.agg(F.max(F.expr("up > 1 or up + down > 1"))).first()[0])

@@ -206,14 +206,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     found, likely = "a long, b long, draw long", percent / 100
     possible = likely - SLACK * (likely * (1 - likely) / SKETCH) ** 0.5
-    links, parts = equal, sketches.withColumn("part", F.col("id"))
+    links, parts = None, sketches.withColumn("part", F.col("id"))
     for choice in range(ROUNDS):
         partners = compare_within(members, parts, _alike(likely, percent, choice), found).groupBy("b").agg(F.min_by("a", "draw").alias("a"))
-        links = links.unionAll(materialize(confirmed(materialize(partners.select("a", "b"), "pairs"), texts, percent), "links"))
-        groups = connected_components(links)
+        fresh = confirmed(materialize(partners.select("a", "b"), "pairs"), texts, percent)
+        groups = connected_components(links.unionAll(fresh) if links else fresh)
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         parts = sketches.join(groups, sketches.id == groups.node, "left").select("id", "size", "sketch", F.coalesce("component", "id").alias("part"))
     rest = compare_within(members, parts, _alike(possible, percent), found).select("a", "b").distinct()
-    groups = connected_components(links.unionAll(confirmed(materialize(rest, "pairs"), texts, percent)))
+    groups = connected_components(equal.unionAll(links).unionAll(confirmed(materialize(rest, "pairs"), texts, percent)))
     return (
         signatures.join(groups, signatures.doc_id == groups.node, "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
