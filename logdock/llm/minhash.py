@@ -28,6 +28,8 @@ BANDS, BAND_ROWS = 20, 4
 #: Candidates also get a longer signature, kept as a byte per coordinate. A pair is compared in full unless its share of
 #: equal coordinates lies so many standard deviations below the wanted similarity.
 SKETCH, SLACK = 512, 5
+#: Sets up to this size travel with the sketch, as 32 bits of each shingle, so that pairs close to the wanted similarity are told apart at once.
+SMALL_SET = 1024
 #: Rounds in which each document is compared with one likely partner, before all pairs that are left.
 ROUNDS = 3
 _RING = 1 << 18
@@ -131,42 +133,73 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def sketch_table(texts: DataFrame) -> DataFrame:
-    """Per text: ``id``, ``size`` of its shingle set, and the lowest byte of each coordinate of a long signature."""
+    """Per text: ``id``, ``size`` of its shingle set, the lowest byte of each coordinate of a long signature, and a small set's shingles."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text", 1 << 20):
                 shingles, bounds = shingle_hashes(Words(piece.column("text")))
                 ranks = circulant_signatures(shingles, bounds, SKETCH, seed=13).astype(np.uint8)
-                yield pa.record_batch(
-                    [piece.column("doc_id"), pa.array(np.diff(bounds)), pa.array([r.tobytes() for r in ranks], pa.binary())], names=["id", "size", "sketch"]
-                )
+                short, sizes = shingles.astype(np.uint32), np.diff(bounds)
+                sets = [short[i:j].tobytes() if j - i <= SMALL_SET else None for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+                columns = [piece.column("doc_id"), pa.array(sizes), pa.array([r.tobytes() for r in ranks], pa.binary()), pa.array(sets, pa.binary())]
+                yield pa.record_batch(columns, names=["id", "size", "sketch", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(scan, "id long, size long, sketch binary, shingles binary")
+
+
+def _overlaps(sets: list[bytes | None]):
+    """A function that counts, for pairs of places sorted by the left one, the right set's members that the left set has; -1 where a set is missing."""
+    sizes = np.array([len(x or b"") // 4 for x in sets], np.int64)
+    ends = np.cumsum(sizes)
+    distinct, codes = np.unique(np.frombuffer(b"".join(x or b"" for x in sets), np.uint32), return_inverse=True)
+
+    def count(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        found, given = np.full(len(i), -1), np.flatnonzero((sizes[i] > 0) & (sizes[j] > 0))
+        inside = np.zeros(len(distinct), bool)
+        for pairs in np.split(given, np.flatnonzero(np.diff(i[given])) + 1) if len(given) else []:
+            left, right = i[pairs[0]], j[pairs]
+            own = codes[ends[left] - sizes[left] : ends[left]]
+            inside[own] = True
+            at = np.repeat(ends[right] - sizes[right], sizes[right]) + _ramp(sizes[right])
+            found[pairs] = np.add.reduceat(inside[codes[at]], np.cumsum(sizes[right]) - sizes[right], dtype=np.int64)
+            inside[own] = False
+        return found
 
-    return texts.select("doc_id", "text").mapInArrow(scan, "id long, size long, sketch binary")
+    return count
 
 
-def _alike(share: float, percent: int, choice: int | None = None):
+def _alike(share: float, percent: int, single: bool = False):
     """Pair comparison for :func:`compare_within`: documents of different parts whose sketches agree in a ``share`` of places.
 
-    With a ``choice``, each document comes with one smaller partner only, picked at random by that number.
+    A pair that shares several bands is found in the first of them only. With
+    ``single``, the right document of the pairs in a cell gets one partner;
+    without it, small sets are also compared by their shingles.
     """
 
     def prepare(table: pa.Table):
         ids, parts, sizes = (table[c].to_numpy() for c in ("id", "part", "size"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        enough = share * sketch.shape[1]
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        cells, enough = table["cell"].to_numpy(), share * sketch.shape[1]
+        overlaps = None if single else _overlaps(table["shingles"].to_pylist())
 
         def compare(i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
             open_ = (parts[i] != parts[j]) & (100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i], sizes[j]))
             i, j = i[open_], j[open_]
+            common = bands[i] == bands[j]
+            here = ~common.any(axis=1) | (bands[i, common.argmax(axis=1)] == cells[i])
+            i, j = i[here], j[here]
             close = (sketch[i] == sketch[j]).sum(axis=1) >= enough
-            a, b = np.minimum(ids[i[close]], ids[j[close]]), np.maximum(ids[i[close]], ids[j[close]])
-            draw = mix(mix(a.astype(np.uint64) + np.uint64(choice or 0)) ^ b.astype(np.uint64)).view(np.int64)
-            if choice is not None:
-                order = np.lexsort((draw, b))
-                b, first = np.unique(b[order], return_index=True)
-                a, draw = a[order][first], draw[order][first]
-            return pa.record_batch([a, b, draw], names=["a", "b", "draw"])
+            i, j = i[close], j[close]
+            if single:
+                j, first = np.unique(j, return_index=True)
+                i = i[first]
+            else:
+                both = overlaps(i, j)
+                linked = (both < 0) | (100 * both >= percent * (sizes[i] + sizes[j] - both))
+                i, j = i[linked], j[linked]
+            return pa.record_batch([ids[i], ids[j]], names=["a", "b"])
 
         return compare
 
@@ -202,18 +235,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = materialize(bands.join(shared, "cell"), "bands")
     rivals = members.select("id").distinct()
     texts = materialize(docs.select("doc_id", "text").join(rivals, docs.doc_id == rivals.id, "left_semi"), "texts")
-    sketches = materialize(sketch_table(texts).dropDuplicates(["id"]), "sketches")
+    own = classes.select(F.col("doc_id").alias("id"), "bands").dropDuplicates(["id"])
+    sketches = materialize(sketch_table(texts).dropDuplicates(["id"]).join(own, "id"), "sketches")
 
-    found, likely = "a long, b long, draw long", percent / 100
+    found, likely = "a long, b long", percent / 100
     possible = likely - SLACK * (likely * (1 - likely) / SKETCH) ** 0.5
     links, parts = None, sketches.withColumn("part", F.col("id"))
     for choice in range(ROUNDS):
-        partners = compare_within(members, parts, _alike(likely, percent, choice), found).groupBy("b").agg(F.min_by("a", "draw").alias("a"))
+        partners = compare_within(members, parts.drop("shingles"), _alike(likely, percent, single=True), found, hubs=choice)
+        partners = partners.groupBy("b").agg(F.min_by("a", F.xxhash64(F.lit(choice), "a")).alias("a"))
         fresh = confirmed(materialize(partners.select("a", "b"), "pairs"), texts, percent)
         groups = connected_components(links.unionAll(fresh) if links else fresh)
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        parts = sketches.join(groups, sketches.id == groups.node, "left").select("id", "size", "sketch", F.coalesce("component", "id").alias("part"))
-    rest = compare_within(members, parts, _alike(possible, percent), found).select("a", "b").distinct()
+        parts = sketches.join(groups, sketches.id == groups.node, "left").select(*sketches.columns, F.coalesce("component", "id").alias("part"))
+    rest = compare_within(members, parts, _alike(possible, percent), found).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     groups = connected_components(equal.unionAll(links).unionAll(confirmed(materialize(rest, "pairs"), texts, percent)))
     return (
         signatures.join(groups, signatures.doc_id == groups.node, "left")
