@@ -250,10 +250,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     plain = plain.select("anchor", "key", F.array(F.struct(F.lit(0).cast("long").alias("place"), "count", "owner")).alias("runs"))
     mixed = stretches.where("text is not null")
     groups = max(1, mixed.count() // _BUCKET_STRETCHES + 1)
-    distinct = mixed.groupBy("anchor", "key").agg(F.first("text").alias("text"), F.min("low").alias("low"))
-    sort = distinct.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(groups))).groupBy("bucket")
-    sorted_ = sort.applyInArrow(_owners(window), "anchor long, key long, runs array<struct<place: long, count: long, owner: long>>")
-    owners = plain.unionAll(sorted_)
+    # Dealt by bucket at once, strings are shuffled a single time.
+    dealt = mixed.select("anchor", "key", "text", "low", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("bucket")).repartition("bucket")
+    distinct = dealt.groupBy("bucket", "anchor", "key").agg(F.first("text").alias("text"), F.min("low").alias("low"))
+    sorted_ = distinct.groupBy("bucket").applyInArrow(_owners(window), "anchor long, key long, runs array<struct<place: long, count: long, owner: long>>")
+    owners = materialize(plain.unionAll(sorted_), "owners")
     gone = (
         stretches.select("block", "anchor", "key", "places").join(owners, ["anchor", "key"])
         .select("block", "places", F.explode("runs").alias("run"))
