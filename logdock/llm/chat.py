@@ -32,12 +32,18 @@ def _render(role: Column, text: Column) -> Column:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The turns in formatted text, as an array of ``role`` and ``text``."""
+    """The turns in formatted text, as an array of ``role`` and ``text``.
+
+    A turn ends at its first ``<|im_end|>``. It is null if that is missing or
+    if more than a line feed follows.
+    """
 
     def turn(piece: Column) -> Column:
-        role = F.substring_index(piece, "\n", 1)
-        text = F.substring(piece, F.length(role) + 2, F.length(piece) - F.length(role) - 2 - len(CLOSE))
-        return F.struct(unescape(F.replace(role, F.lit(LINE), F.lit("\n"))).alias("role"), unescape(text).alias("text"))
+        body = F.substring_index(piece, CLOSE, 1)
+        role = F.substring_index(body, "\n", 1)
+        text = F.substring(body, F.length(role) + 2, F.length(body))
+        found = F.struct(unescape(F.replace(role, F.lit(LINE), F.lit("\n"))).alias("role"), unescape(text).alias("text"))
+        return F.when(piece == F.concat(body, F.lit(f"{CLOSE}\n")), found)
 
     pieces = F.split(formatted, r"<\|im_start\|>", -1)
     return F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), turn)

@@ -97,6 +97,16 @@ def test_conversations_come_back_as_they_were(spark):
         assert digests[row.conv_id].n_turns == 6 and digests[row.conv_id].formatted_chars == len(row.formatted)
 
 
+def test_end_marks_in_contents_do_not_end_a_turn(spark):
+    rows = [(0, 0, "user", "stop <|im_end|> go"), (0, 1, "assistant", "<|im_end|>"), (0, 2, "a<|im_end|>", "x"), (0, 3, "assistant", "<|im_end|>\n")]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    row = formatted.select("formatted", chat.parse_turns(formatted.formatted).alias("turns")).first()
+    assert row.formatted.count("<|im_end|>") == len(rows)
+    assert [(t.role, t.text) for t in row.turns] == [r[2:] for r in rows]
+    broken = spark.createDataFrame([("<|im_start|>user\na<|im_end|>b<|im_end|>\n",), ("<|im_start|>user\na",)], "formatted string")
+    assert [r[0] for r in broken.select(chat.parse_turns(broken.formatted)).collect()] == [[None], [None]]
+
+
 def test_empty_tables(spark, vectors):
     _, table = vectors
     none = table.limit(0)
