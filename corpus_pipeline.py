@@ -56,8 +56,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces of all documents in sequences of 4096, with the word tokenizer of TOKENIZER_DIR."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token pieces of all documents, ids included, in sequences of 4096, with the word tokenizer of TOKENIZER_DIR."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ids=True)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from logdock.llm import classlm, minhash, mixing, packing, repeats, toxicity
 from logdock.llm.components import connected_components
 from logdock.llm.textscan import Words
@@ -114,6 +115,12 @@ def test_packing_keeps_every_token(docs, rows):
     assert max(sequences.values()) <= 64
 
 
+def test_packed_corpus_holds_its_tokens(spark, docs, rows):
+    found = corpus_pipeline.pack(spark, docs, "").collect()
+    assert {r.doc_id for r in found} == {r[0] for r in rows}
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4")) == r.ids_crc32 for r in found)
+
+
 def test_best_fit_takes_the_tightest_bin():
     lengths = np.random.default_rng(1).integers(1, 101, 500)
     into, offset = packing.best_fit_decreasing(lengths, 100)
