@@ -173,6 +173,21 @@ def test_language_model_counts_and_improves_on_single_words(spark):
             assert found[doc].score > found[doc].base_score
 
 
+def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(classlm, "FIRST_WORDS", 40)
+    rng = random.Random(6)
+    # Rare words of both kinds end alike, so only their neighbours tell them apart.
+    nouns, verbs = ([f"{stem}{k}" for k in range(20)] for stem in ("noun", "verb"))
+    rare = {kind: [f"{kind}{k}same" for k in range(300)] for kind in "xy"}
+    pick = lambda usual, kind: rng.choice(rare[kind]) if rng.random() < 0.3 else rng.choice(usual)
+    rows = [(k, " ".join(w for _ in range(30) for w in (pick(nouns, "x"), pick(verbs, "y"))), True) for k in range(300)]
+    right = [" ".join(w for _ in range(10) for w in (rng.choice(nouns), rng.choice(rare["y"]))) for _ in range(20)]
+    wrong = [" ".join(w for pair in zip(t.split()[::2], rng.choices(rare["x"], k=10)) for w in pair) for t in right]
+    rows += [(1000 + k, t, False) for k, t in enumerate(right + wrong)]
+    found = {r.doc_id: r.score - r.base_score for r in classlm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), classlm.F.col("learn")).collect()}
+    assert np.mean([found[1000 + k] for k in range(20)]) > np.mean([found[1020 + k] for k in range(20)]) + 5
+
+
 def test_mixing_meets_its_limits():
     tokens = np.array([1000.0, 100.0, 10.0, 0.0])
     passes = mixing.source_passes(tokens, max_repeats=3)
