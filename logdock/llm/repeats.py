@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logdock.llm.textscan import mix, pieces, utf8
+from logdock.llm.textscan import hash_strings, mix, pieces, utf8
 from logdock.session import materialize, read_table, run_dir, ship_package
 from logdock.sources.objects import open_root
 
@@ -31,6 +31,7 @@ _LAST = np.iinfo(np.int64).max
 _SEVERAL, _DIFFERS, _MARKS = np.uint64(1), np.uint64(2), np.uint64(3)
 # Anchors, and stretches of text, that one task handles at once.
 _BUCKET_ANCHORS, _BUCKET_STRETCHES = 2_000_000, 60_000
+_OWNERS = "anchor long, key long, runs array<struct<place: long, count: long, owner: long>>"
 
 
 def _stretches(text: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -114,32 +115,105 @@ def equal_windows(text: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
     return result
 
 
+def _windows(column: pa.ChunkedArray | pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all stretches, where each of their windows starts, and how many windows each stretch has."""
+    data = pa.chunked_array([column] if isinstance(column, pa.Array) else column.chunks, column.type).combine_chunks().cast(pa.large_binary())
+    _, offsets, raw = data.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[data.offset : data.offset + len(data) + 1]
+    count = np.diff(bounds) - window + 1
+    ends = np.cumsum(count)
+    at = np.arange(ends[-1]) + np.repeat(bounds[:-1] - bounds[0] - ends + count, count)
+    return np.frombuffer(raw, np.uint8)[bounds[0] : bounds[-1]], at, count
+
+
+def _lowest(same: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The smallest document of each group of equal windows."""
+    owner = np.full(int(same.max()) + 1, _LAST)
+    np.minimum.at(owner, same, low)
+    return owner
+
+
+def _runs(owner: np.ndarray, count: np.ndarray) -> pa.ListArray:
+    """Per stretch, its windows' owners as runs of equal ones."""
+    stretch = np.repeat(np.arange(len(count)), count)
+    place = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
+    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (stretch[1:] != stretch[:-1])))
+    parts = np.searchsorted(stretch[first], np.arange(len(count) + 1)).astype(np.int32)
+    run = pa.StructArray.from_arrays([place[first], np.diff(np.append(first, len(place))), owner[first]], ["place", "count", "owner"])
+    return pa.ListArray.from_arrays(pa.array(parts), run)
+
+
 def _owners(window: int):
     """Task code: distinct stretches of a bucket in, the smallest document that has each of their windows out."""
 
     def sort(table: pa.Table) -> pa.Table:
-        data = pa.chunked_array([table["text"]]).combine_chunks().cast(pa.large_binary())
-        _, offsets, raw = data.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[data.offset : data.offset + len(data) + 1]
-        text = np.frombuffer(raw, np.uint8)[bounds[0] : bounds[-1]]
-        count = np.diff(bounds) - window + 1
-        ends = np.cumsum(count)
-        stretch = np.repeat(np.arange(len(count)), count)
-        place = np.arange(len(stretch)) - np.repeat(ends - count, count)
-        same = equal_windows(text, (bounds[:-1] - bounds[0])[stretch] + place, window)
-        low = table["low"].to_numpy()
-        owner = np.full(int(same.max()) + 1, _LAST)
-        np.minimum.at(owner, same, low[stretch])
-        owner = owner[same]
-        new = np.append(True, (owner[1:] != owner[:-1]) | (stretch[1:] != stretch[:-1]))
-        first = np.flatnonzero(new)
-        parts = np.searchsorted(stretch[first], np.arange(len(count) + 1)).astype(np.int32)
-        run = pa.StructArray.from_arrays([place[first], np.diff(np.append(first, len(place))), owner[first]], ["place", "count", "owner"])
-        return pa.table({"anchor": table["anchor"], "key": table["key"], "runs": pa.ListArray.from_arrays(pa.array(parts), run)})
+        text, at, count = _windows(table["text"], window)
+        same = equal_windows(text, at, window)
+        owner = _lowest(same, np.repeat(table["low"].to_numpy(), count))[same]
+        return pa.table({"anchor": table["anchor"], "key": table["key"], "runs": _runs(owner, count)})
 
     return sort
 
 
+def _hot_owners(distinct: DataFrame, window: int) -> DataFrame:
+    """The same as :func:`_owners` for anchors with too many stretches for one task.
+
+    Lots of stretches are sorted first, which leaves one of each lot's equal
+    windows. Those are dealt by a hash of their bytes, so equal ones of all
+    lots meet, and sorted again; the owners then go back to their lots.
+    """
+    limit = _BUCKET_STRETCHES
+
+    def sort_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in (batch.slice(k, limit) for batch in batches for k in range(0, batch.num_rows, limit)):
+            text, at, count = _windows(lot.column("text"), window)
+            same = equal_windows(text, at, window)
+            low = _lowest(same, np.repeat(lot.column("low").to_numpy(), count))
+            one = np.zeros(len(low), np.int64)
+            one[same] = at
+            strings = np.lib.stride_tricks.sliding_window_view(text, window)[one]
+            arrays = [lot.column("anchor").to_numpy(), lot.column("key").to_numpy(), count, same, low, strings]
+            yield pa.record_batch(
+                [[uuid.uuid4().int >> 65], [len(low)], *(pa.array([x.tobytes()], pa.binary()) for x in arrays)],
+                names=["lot", "size", "anchors", "keys", "counts", "same", "low", "strings"],
+            )
+
+    lots = materialize(distinct.mapInArrow(sort_lots, "lot long, size long, anchors binary, keys binary, counts binary, same binary, low binary, strings binary"), "lots")
+    parts = lots.agg(F.sum("size")).first()[0] // (limit * (window - ANCHOR + 1)) + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (x for batch in batches for x in batch.to_pylist()):
+            low = np.frombuffer(row["low"], np.int64)
+            ends = np.arange(len(low) + 1) * window
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(low), [None, pa.py_buffer(ends), pa.py_buffer(row["strings"])])
+            part = (hash_strings(texts) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            which, starts = np.unique(part[order], return_index=True)
+            strings = np.frombuffer(row["strings"], np.uint8).reshape(-1, window)
+            for k, own in zip(which.tolist(), np.split(order, starts[1:]), strict=True):
+                yield pa.record_batch([[k], [row["lot"]], *(pa.array([x.tobytes()], pa.binary()) for x in (own, low[own], strings[own]))], names=["part", "lot", "number", "low", "strings"])
+
+    def sort_parts(table: pa.Table) -> pa.Table:
+        text = np.frombuffer(b"".join(table["strings"].to_pylist()), np.uint8)
+        low = np.frombuffer(b"".join(table["low"].to_pylist()), np.int64)
+        same = equal_windows(text, np.arange(len(low)) * window, window)
+        ends = np.cumsum([len(x) // 8 for x in table["number"].to_pylist()])
+        owner = [x.tobytes() for x in np.split(_lowest(same, low)[same], ends[:-1])]
+        return pa.table({"lot": table["lot"], "number": table["number"], "owner": pa.array(owner, pa.binary())})
+
+    def give_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (x for batch in batches for x in batch.to_pylist()):
+            anchor, key, count, same = (np.frombuffer(row[c], np.int64) for c in ("anchors", "keys", "counts", "same"))
+            owner = np.zeros(row["size"], np.int64)
+            for found in row["found"]:
+                owner[np.frombuffer(found["number"], np.int64)] = np.frombuffer(found["owner"], np.int64)
+            yield pa.record_batch([anchor, key, _runs(owner[same], count)], names=["anchor", "key", "runs"])
+
+    dealt = lots.select("lot", "low", "strings").mapInArrow(deal, "part long, lot long, number binary, low binary, strings binary")
+    found = dealt.groupBy("part").applyInArrow(sort_parts, "lot long, number binary, owner binary").groupBy("lot").agg(F.collect_list(F.struct("number", "owner")).alias("found"))
+    return lots.drop("low", "strings").join(found, "lot").mapInArrow(give_back, _OWNERS)
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut every byte covered by a ``window``-byte string that also starts in a document with a smaller ``doc_id``.
 
@@ -249,12 +323,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     plain = stretches.where("text is null").groupBy("anchor", "key", "count").agg(F.min("low").alias("owner"))
     plain = plain.select("anchor", "key", F.array(F.struct(F.lit(0).cast("long").alias("place"), "count", "owner")).alias("runs"))
     mixed = stretches.where("text is not null")
+    hot = materialize(mixed.groupBy("anchor").count().where(F.col("count") > _BUCKET_STRETCHES).select("anchor"), "hot")
     groups = max(1, mixed.count() // _BUCKET_STRETCHES + 1)
+    crowded = None
+    if not hot.isEmpty():
+        few = mixed.join(F.broadcast(hot), "anchor", "left_semi").groupBy("anchor", "key").agg(F.first("text").alias("text"), F.min("low").alias("low"))
+        crowded = _hot_owners(few, window)
+        mixed = mixed.join(F.broadcast(hot), "anchor", "left_anti")
     # Dealt by bucket at once, strings are shuffled a single time.
     dealt = mixed.select("anchor", "key", "text", "low", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("bucket")).repartition("bucket")
     distinct = dealt.groupBy("bucket", "anchor", "key").agg(F.first("text").alias("text"), F.min("low").alias("low"))
-    sorted_ = distinct.groupBy("bucket").applyInArrow(_owners(window), "anchor long, key long, runs array<struct<place: long, count: long, owner: long>>")
-    owners = materialize(plain.unionAll(sorted_), "owners")
+    sorted_ = distinct.groupBy("bucket").applyInArrow(_owners(window), _OWNERS)
+    owners = plain.unionAll(sorted_)
+    owners = materialize(owners.unionAll(crowded) if crowded else owners, "owners")
     gone = (
         stretches.select("block", "anchor", "key", "places").join(owners, ["anchor", "key"])
         .select("block", "places", F.explode("runs").alias("run"))

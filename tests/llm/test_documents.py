@@ -74,7 +74,7 @@ def test_near_duplicates_match_all_pairs(docs, rows, percent):
     assert found == {d: (len(sets[d]), group[d], group[d] == d) for d in sets}
 
 
-def test_repeats_match_a_scan_of_all_windows(docs, rows):
+def scan_all_windows(rows):
     owner, want = {}, {}
     for doc, text, *_ in rows:
         data = (text or "").encode()
@@ -84,11 +84,33 @@ def test_repeats_match_a_scan_of_all_windows(docs, rows):
                 cut[k : k + 50] = b"\1" * 50
         kept = bytes(b for b, c in zip(data, cut) if not c)
         want[doc] = (len(data), sum(cut), len(re.findall(b"\1+", cut)), kept)
+    return want
+
+
+def test_repeats_match_a_scan_of_all_windows(docs, rows):
+    want = scan_all_windows(rows)
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
     assert found == want
     assert sum(w[1] for w in want.values()) > 0
 
 
+def test_a_passage_in_most_documents_is_sorted_in_bounded_parts(spark, monkeypatch):
+    whole = repeats.equal_windows
+
+    def bounded(text, at, window):
+        assert len(at) <= 4000, "too many windows for one task"
+        return whole(text, at, window)
+
+    monkeypatch.setattr(repeats, "equal_windows", bounded)
+    monkeypatch.setattr(repeats, "_BUCKET_STRETCHES", 60)
+    rng = random.Random(8)
+    noise = lambda: "".join(rng.choices("abcdefgh ", k=60))
+    passage = noise() + noise()
+    rows = [(k, noise() + passage + noise()) for k in range(600)]
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == scan_all_windows(rows)
+
+
 def test_equal_windows_in_deep_groups():
     text = np.frombuffer(b"abcabcabc" * 20 + b"x" * 90 + b"abcabcabc" * 20, np.uint8)
     at = np.arange(len(text) - 50)
