@@ -204,6 +204,12 @@ def request_archives(requests: DataFrame, listing: DataFrame, as_of: str = DEFAU
     return ranked.where(F.col("cap").isNull() | (F.col("_rank") <= F.col("cap"))).drop("_rank", "req_sn")
 
 
+def requested_prefixes(requests: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The name prefixes (``prefix``) under which the archives of valid device requests lie."""
+    valid = validate(requests, as_of).where("valid and sn is not null")
+    return valid.select(N.archive_prefix("sn", "day_resolved").alias("prefix")).distinct()
+
+
 # ---------------------------------------------------------------- duplicate requests
 
 REQUEST_CONTENT = ("sn", "day", "max_results", "mode", "destination", "requested_by")

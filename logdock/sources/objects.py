@@ -102,10 +102,12 @@ class _LocalStore:
             sel = pafs.FileSelector(self._p(what.base_dir), allow_not_found=what.allow_not_found,
                                     recursive=what.recursive)
             infos = self._fs.get_file_info(sel)
-            if what.recursive:
-                return [_renamed(i) for i in infos if i.type == pafs.FileType.File
-                        or not i.path.endswith(_CONTINUED)]
-            return [_renamed(i) for i in infos]
+            if not what.recursive:  # chunked names lie deeper but belong to this level
+                chunked = [i for i in infos if i.path.endswith(_CONTINUED)]
+                infos = [i for i in infos if not i.path.endswith(_CONTINUED)] + [
+                    j for i in chunked for j in self._fs.get_file_info(pafs.FileSelector(i.path, recursive=True))
+                ]
+            return [_renamed(i) for i in infos if i.type == pafs.FileType.File or not i.path.endswith(_CONTINUED)]
         return _renamed(self._fs.get_file_info(self._p(what)))
 
     def open_input_file(self, path: str):
