@@ -63,7 +63,19 @@ def lake_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_table_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each table's latest snapshot can be read, or why not."""
-    return D.table_status(_actions(spark, folder, stored=False))
+    return D.table_status(_actions(spark, folder, stored=False)).drop("start_version")
+
+
+def lake_checkpoint_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Live files of tables whose old commits were cleaned up, from their newest complete checkpoint on."""
+    saved = read_table(spark, folder, "lake_checkpoints")
+    actions = F.from_json("action_json", D.ACTION_SCHEMA).alias("a")
+    checkpoints = D.typed_actions(saved.select("table_path", "version", F.col("row_no").alias("line_no"), actions, "part", "parts"))
+    replay = materialize(D.replayable_actions(D.parse_actions(read_table(spark, folder, "kept_commits")), checkpoints), "lake-actions")
+    started = D.readable_tables(replay).select("table_path", "start_version")
+    return D.live_files(replay, readable_only=False).join(started, "table_path").select(
+        "table_path", "path", "start_version", "size", "modification_time", "partition_values", "num_records"
+    )
 
 
 # Commit lines parsed and replayed in DuckDB (JSON paths), for the table reports.
@@ -85,7 +97,7 @@ st AS (
 status AS (
   SELECT table_path, latest_version, min_reader_version,
     CASE WHEN first_v <> 0 OR nv <> latest_version + 1 THEN 'version_gap'
-         WHEN min_reader_version > 1 THEN 'unsupported_protocol' ELSE 'ok' END AS status
+         WHEN min_reader_version = 1 THEN 'ok' ELSE 'unsupported_protocol' END AS status
   FROM st
 ),
 readable AS (SELECT table_path, latest_version FROM status WHERE status = 'ok' AND min_reader_version = 1),
@@ -116,6 +128,41 @@ SELECT table_path, path, size,
 FROM live
 """
 
+# Snapshots that begin with the newest checkpoint of which no part is missing.
+CHECKPOINT_SNAPSHOT_CTE = r"""
+start AS (
+  SELECT table_path, max(version) AS start_version FROM (
+    SELECT table_path, version FROM lake_checkpoints GROUP BY table_path, version HAVING count(DISTINCT part) = max(parts))
+  GROUP BY table_path
+),
+log AS (
+  SELECT c.table_path, c.version, row_no AS line_no, action_json::JSON AS j, s.start_version, false AS committed
+  FROM lake_checkpoints c JOIN start s ON c.table_path = s.table_path AND c.version = s.start_version
+  UNION ALL
+  SELECT k.table_path, k.version, line_no, action_json::JSON, s.start_version, true
+  FROM kept_commits k LEFT JOIN start s USING (table_path) WHERE s.start_version IS NULL OR k.version > s.start_version
+),
+readable AS (
+  SELECT table_path, any_value(start_version) AS start_version FROM log GROUP BY table_path
+  HAVING count(DISTINCT version) FILTER (WHERE committed) = max(version) - coalesce(any_value(start_version), -1)
+     AND arg_max(CAST(j->'protocol'->>'minReaderVersion' AS BIGINT), (version, line_no)) FILTER (WHERE (j->'protocol') IS NOT NULL) = 1
+),
+files AS (
+  SELECT table_path, url_decode(coalesce(j->'add'->>'path', j->'remove'->>'path')) AS path, version, line_no, j->'add' AS added
+  FROM log WHERE (j->'add') IS NOT NULL OR (j->'remove') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY table_path, path ORDER BY version DESC, (j->'add') IS NOT NULL DESC, line_no DESC) = 1
+),
+live AS (SELECT * FROM files JOIN readable USING (table_path) WHERE added IS NOT NULL)
+"""
+
+LAKE_CHECKPOINT_SNAPSHOT_SQL = "WITH " + CHECKPOINT_SNAPSHOT_CTE + """
+SELECT table_path, path, start_version, CAST(added->>'size' AS BIGINT) AS size,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(CAST(added->>'modificationTime' AS BIGINT)) AS modification_time,
+       CAST(added->'partitionValues' AS MAP(VARCHAR, VARCHAR)) AS partition_values,
+       CAST(json_extract_string(added->>'stats', '$.numRecords') AS BIGINT) AS num_records
+FROM live
+"""
+
 LAKE_TABLE_HISTORY_SQL = "WITH " + LAKE_LOG_CTE + """,
 ci AS (
   SELECT table_path, version,

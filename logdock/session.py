@@ -108,6 +108,15 @@ def io_partitions(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+#: What one task of an I/O-bound stage reads at most, if the data can be dealt that finely.
+TASK_OBJECTS, TASK_BYTES = 10_000, 1 << 30
+
+
+def tasks_for(spark: SparkSession, objects: int, size: int) -> int:
+    """Tasks for reading ``objects`` of ``size`` bytes together: as many as volume demands, one per core at least."""
+    return max(io_partitions(spark), -(-objects // TASK_OBJECTS), -(-size // TASK_BYTES))
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Compute ``df`` once into a table in the shared folder and return the stored table.
 

@@ -12,17 +12,24 @@ job keyed by ``(table_path, path)`` or ``table_path``.
 Replay rule: versions ascend, removes apply before adds within a version,
 a remove deletes its path, an add inserts or replaces it. So a file is live
 when its last action, ordered by ``(version, add-after-remove, line_no)``,
-is an add. Tables with a version gap, or whose last protocol needs a reader
-newer than version 1, are refused: they return no files rather than wrong
-ones.
+is an add. Where old commits were cleaned up, replay begins with the newest
+complete checkpoint, which holds the state of its version. Tables with a
+version gap, or whose last protocol isn't that of reader version 1, are
+refused: they return no files rather than wrong ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logdock.session import materialize
+from logdock.sources.datafiles import read_data_files
+
 _PARTITIONS = T.MapType(T.StringType(), T.StringType())
 ACTION_SCHEMA = T.StructType([
     T.StructField("commitInfo", T.StructType([
@@ -79,7 +86,11 @@ def decode_path(path) -> F.Column:
 def parse_actions(commits: DataFrame) -> DataFrame:
     """One row per commit line: parsed action ``a``, its ``kind`` and an add's ``num_records``."""
     a = F.from_json("action_json", ACTION_SCHEMA)
-    parsed = commits.select("table_path", "version", "line_no", a.alias("a"))
+    return typed_actions(commits.select("table_path", "version", "line_no", a.alias("a")))
+
+
+def typed_actions(parsed: DataFrame) -> DataFrame:
+    """Actions ``a`` of a log with their ``kind`` and an add's ``num_records``."""
     kind = (
         F.when(F.col("a.add").isNotNull(), F.lit("add"))
         .when(F.col("a.remove").isNotNull(), F.lit("remove"))
@@ -92,32 +103,52 @@ def parse_actions(commits: DataFrame) -> DataFrame:
     )
 
 
+def replayable_actions(commits: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The actions that make each table's latest snapshot, with the ``start_version`` of its checkpoint.
+
+    Both inputs hold typed actions; those of checkpoints also their ``part`` and
+    the number of ``parts``. A checkpoint counts only if all its parts are
+    there. The newest such one comes first, then the commits after it; a table
+    without one starts at its first commit.
+    """
+    whole = (
+        checkpoints.where("part between 1 and parts").groupBy("table_path", "version", "parts")
+        .agg(F.count_distinct("part").alias("found")).where("found = parts")
+    )
+    start = whole.groupBy("table_path").agg(F.max(F.struct("version", "parts")).alias("s")).select(
+        "table_path", F.col("s.version").alias("start_version"), F.col("s.parts").alias("parts")
+    )
+    state = checkpoints.join(start, ["table_path", "parts"]).where("version = start_version").drop("part", "parts")
+    later = commits.join(start.drop("parts"), "table_path", "left").where("start_version is null or version > start_version")
+    return later.unionByName(state)
+
+
 def table_status(actions: DataFrame) -> DataFrame:
-    """Per table: latest version, reader version of the last protocol, and status."""
+    """Per table: latest version, reader version of the last protocol, status, and the checkpoint it starts from."""
     proto_key = F.when(F.col("kind") == "protocol", F.struct("version", "line_no"))
+    start = F.col("start_version") if "start_version" in actions.columns else F.lit(None).cast("bigint")
     agg = actions.groupBy("table_path").agg(
         F.max("version").alias("latest_version"),
         F.min("version").alias("_first"),
         F.count_distinct("version").alias("_versions"),
         F.max_by(F.col("a.protocol.minReaderVersion"), proto_key).alias("min_reader_version"),
+        F.max(start).alias("start_version"),
     )
-    gap = (F.col("_first") != 0) | (F.col("_versions") != F.col("latest_version") + 1)
+    first = F.coalesce("start_version", F.lit(0))
+    gap = (F.col("_first") != first) | (F.col("_versions") != F.col("latest_version") - first + 1)
     status = (
         F.when(gap, F.lit(STATUS_VERSION_GAP))
-        .when(F.col("min_reader_version") > SUPPORTED_READER_VERSION, F.lit(STATUS_UNSUPPORTED))
-        .otherwise(F.lit(STATUS_OK))
+        .when(F.col("min_reader_version") == SUPPORTED_READER_VERSION, F.lit(STATUS_OK))
+        .otherwise(F.lit(STATUS_UNSUPPORTED))
     )
     return agg.select(
-        "table_path", "latest_version", "min_reader_version", status.alias("status")
+        "table_path", "latest_version", "min_reader_version", status.alias("status"), "start_version"
     )
 
 
 def readable_tables(actions: DataFrame) -> DataFrame:
     """Tables whose snapshot can be resolved: no version gap, supported protocol."""
-    st = table_status(actions)
-    return st.where(
-        (F.col("status") == STATUS_OK) & (F.col("min_reader_version") == SUPPORTED_READER_VERSION)
-    ).select("table_path", "latest_version")
+    return table_status(actions).where(F.col("status") == STATUS_OK).select("table_path", "latest_version", "start_version")
 
 
 def file_actions(actions: DataFrame) -> DataFrame:
@@ -289,26 +320,46 @@ def orphan_files(actions: DataFrame, objects: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reading tables from storage
 
-def read_log(spark: SparkSession, table_root: str) -> DataFrame:
-    """Commit lines of one table folder: ``table_path, version, line_no, action_json``.
-
-    Versions come from the commit file names; lines are numbered within each
-    file by a window over that file only (commit files are small).
+def _log_files(read, pattern: str, name: str) -> DataFrame | None:
+    """Rows of the log files that a path pattern and a file name expression match, with ``table_path`` and ``version``; None without any."""
+    try:
+        rows = read(pattern)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    file = decode_path(F.col("_metadata.file_path"))
+    return rows.select(
+        "*", F.regexp_extract(file, r"([^/]+)/_delta_log/[^/]+\z", 1).alias("table_path"),
+        F.regexp_extract("_metadata.file_name", name, 1).alias("version"), F.col("_metadata.file_name").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+    ).where("version != ''").withColumn("version", F.col("version").cast("bigint"))
+
+
+def read_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed actions that make the latest snapshot of each table folder matching ``tables``.
+
+    ``tables`` is a path in which ``*`` matches any text, such as
+    ``s3://lake/*``. ``table_path`` is the folder's own name. Versions and parts
+    come from the names of commit and checkpoint files.
     """
-    from pyspark.sql import Window
-
-    root = table_root.rstrip("/")
-    raw = spark.read.text(f"{root}/_delta_log/*.json").select(
-        F.col("value").alias("action_json"), F.col("_metadata.file_name").alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    version = F.regexp_extract("_file", r"^([0-9]+)\.json$", 1)
-    lines = raw.where(version != "").withColumn("version", version.cast("bigint"))
-    w = Window.partitionBy("version").orderBy("_pos")
-    return lines.select(
-        F.lit(root.rsplit("/", 1)[-1]).alias("table_path"), "version",
-        (F.row_number().over(w) - 1).cast("bigint").alias("line_no"), "action_json",
-    )
+    log = f"{tables.rstrip('/')}/_delta_log"
+    lines = _log_files(spark.read.text, f"{log}/*.json", r"^([0-9]+)\.json\z")
+    states = _log_files(spark.read.schema(ACTION_SCHEMA).parquet, f"{log}/*.checkpoint*.parquet", r"^([0-9]+)\.checkpoint(?:\.[0-9]+\.[0-9]+)?\.parquet\z")
+    if lines is None and states is None:
+        raise FileNotFoundError(f"no table logs under {log}")
+    if lines is None:
+        lines = spark.createDataFrame([], "table_path string, version bigint, line_no bigint, action_json string")
+    else:  # a commit file is small
+        order = Window.partitionBy("table_path", "version").orderBy("place")
+        lines = lines.select("table_path", "version", (F.row_number().over(order) - 1).cast("bigint").alias("line_no"), F.col("value").alias("action_json"))
+    commits = parse_actions(lines)
+    if states is None:
+        return commits.withColumn("start_version", F.lit(None).cast("bigint"))
+    part, parts = (F.coalesce(F.regexp_extract("file", r"\.([0-9]+)\.([0-9]+)\.parquet\z", k).try_cast("bigint"), F.lit(1)) for k in (1, 2))
+    actions = F.struct(*ACTION_SCHEMA.names).alias("a")
+    rows = typed_actions(states.select("table_path", "version", F.lit(0).cast("bigint").alias("line_no"), actions, part.alias("part"), parts.alias("parts")))
+    return replayable_actions(commits, rows)
 
 
 def snapshot_schema(actions: DataFrame) -> tuple[T.StructType, list[str]]:
@@ -333,51 +384,39 @@ def connector_available(spark: SparkSession) -> bool:
         return False
 
 
-def read_snapshot(spark: SparkSession, table_root: str, use_connector: bool = True) -> DataFrame:
+def read_snapshot(spark: SparkSession, table_root: str, use_connector: bool = True,
+                  columns: list[str] | None = None, partitions: Column | None = None) -> DataFrame:
     """Latest snapshot of the table at ``table_root`` as a DataFrame.
 
     With an installed ``delta`` data source (and ``use_connector``) the
     connector reads it. Otherwise the log is resolved here: a table with a
-    version gap or an unsupported reader protocol is refused (raises); only
-    live files are scanned - never removed or uncommitted ones - with the
-    latest schema; partition columns come from the ``col=value`` folders. No
-    live file gives an empty DataFrame.
+    version gap or an unsupported reader protocol is refused (raises). Only
+    live files are read, by the executors, with the latest schema; partition
+    columns have the values that the log gives for the file, whatever its
+    folder is called. ``columns`` limits what is read from the files, and
+    ``partitions``, a condition on the map ``partition_values``, which files.
     """
     if use_connector and connector_available(spark):
-        return spark.read.format("delta").load(table_root)
-    actions = parse_actions(read_log(spark, table_root)).cache()
-    try:
-        status = table_status(actions).first()
-        if status is None:
-            raise FileNotFoundError(f"no commits under {table_root}/_delta_log")
-        if status["status"] != STATUS_OK:
-            raise ValueError(f"table {table_root} cannot be read: {status['status']}")
-        if status["min_reader_version"] != SUPPORTED_READER_VERSION:
-            raise ValueError(f"table {table_root} has no supported protocol action")
-        schema, partition_cols = snapshot_schema(actions)
-        paths = [r["path"] for r in live_files(actions).select("path").collect()]
-    finally:
-        actions.unpersist()
-    root = table_root.rstrip("/")
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return (
-        spark.read.schema(schema)
-        .option("basePath", root)
-        .parquet(*[f"{root}/{_glob_escape(p)}" for p in paths])
-        .select(*schema.fieldNames())
-    )
+        table = spark.read.format("delta").load(table_root)
+        return table.select(*columns) if columns else table
+    actions = materialize(read_log(spark, _glob_escape(table_root)), "log")
+    status = table_status(actions).first()
+    if status is None:
+        raise FileNotFoundError(f"no commits under {table_root}/_delta_log")
+    if status["status"] != STATUS_OK:
+        raise ValueError(f"table {table_root} cannot be read: {status['status']}")
+    schema, partition_columns = snapshot_schema(actions)
+    if columns:
+        schema = T.StructType([schema[c] for c in columns])
+    files = live_files(actions, readable_only=False)
+    if partitions is not None:
+        files = files.where(partitions)
+    return read_data_files(files.drop("table_path"), table_root, schema, partition_columns)
 
 
 def _glob_escape(path: str) -> str:
     """Escape Hadoop glob characters so a literal file path is read as is."""
-    out = []
-    for ch in path:
-        if ch in "[]{}*?\\":
-            out.append("\\" + ch)
-        else:
-            out.append(ch)
-    return "".join(out)
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def try_read_snapshot(spark: SparkSession, table_root: str) -> tuple[DataFrame | None, str | None]:
@@ -386,3 +425,16 @@ def try_read_snapshot(spark: SparkSession, table_root: str) -> tuple[DataFrame |
         return read_snapshot(spark, table_root), None
     except Exception as exc:  # reported to the caller, who gets no DataFrame
         return None, f"{type(exc).__name__}: {exc}"
+
+
+def read_tables(spark: SparkSession, lake_root: str, schema: T.StructType, partition_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of the latest snapshots of all tables in the folder ``lake_root``, and each table's status.
+
+    The rows have ``table_path`` and the columns of ``schema``, null where a
+    table lacks one. Tables that can't be read give no rows; the status table
+    (``table_path``, ``latest_version``, ``min_reader_version``, ``status``,
+    ``start_version``) says why.
+    """
+    actions = materialize(read_log(spark, f"{_glob_escape(lake_root.rstrip('/'))}/*"), "log")
+    files = live_files(actions).withColumn("path", F.concat("table_path", F.lit("/"), "path"))
+    return read_data_files(files, lake_root, schema, partition_columns, keep=["table_path"]), table_status(actions)

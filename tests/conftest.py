@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-PROJECT_TABLES = ("archive_blobs", "archive_entries", "harvest_requests", "lake_objects", "delta_commits")
+PROJECT_TABLES = ("archive_blobs", "archive_entries", "harvest_requests", "lake_objects", "delta_commits",
+                  "archive_events", "lake_checkpoints", "kept_commits", "lake_rows")
 
 
 @pytest.fixture(scope="session")

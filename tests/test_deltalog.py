@@ -146,3 +146,63 @@ def test_snapshot_restores_partition_columns(spark, tmp_root):
     pq.write_table(pa.table({"k": pa.array([1, 2], pa.int64())}), os.path.join(root, "site=north hall", "a.parquet"))
     rows = sorted((r["k"], r["site"]) for r in D.read_snapshot(spark, root).select("k", "site").collect())
     assert rows == [(1, "north hall"), (2, "north hall")]
+
+
+def write_checkpoint(root: str, name: str, actions: list[dict]) -> None:
+    """A checkpoint part as table writers store it: one row per action, typed columns."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    rows = [{k: a.get(k) for k in D.ACTION_SCHEMA.names} for a in actions]
+    os.makedirs(os.path.join(root, "_delta_log"), exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema=to_arrow_schema(D.ACTION_SCHEMA)), os.path.join(root, "_delta_log", name))
+
+
+def write_rows(root: str, path: str, **columns) -> None:
+    os.makedirs(os.path.dirname(os.path.join(root, path)), exist_ok=True)
+    pq.write_table(pa.table(columns), os.path.join(root, path))
+
+
+@pytest.fixture
+def cleaned_table(tmp_root):
+    """Commits 0 to 5 are gone but for 3; the checkpoint of 7 lacks a part, that of 5 has two."""
+    root = os.path.join(tmp_root, "cleaned [1]")
+    one, two = {"site": "north hall"}, {"site": ""}
+    write_checkpoint(root, f"{5:020d}.checkpoint.{1:010d}.{2:010d}.parquet", [PROTO1, meta(["site"]), remove("plain/old.parquet")])
+    write_checkpoint(root, f"{5:020d}.checkpoint.{2:010d}.{2:010d}.parquet", [add("plain/a%201.parquet", parts=one), add("site=wrong/b.parquet", parts=two)])
+    write_checkpoint(root, f"{7:020d}.checkpoint.{1:010d}.{2:010d}.parquet", [PROTO1, meta(["site"])])
+    write_log(root, {3: [add("plain/old.parquet", parts=one)], 6: [remove("site=wrong/b.parquet"), add("c.parquet", parts={"site": "2024"})],
+                     7: [add("site=wrong/b.parquet", parts=two)]})
+    write_rows(root, "plain/a 1.parquet", k=pa.array([1, 2], pa.int32()))
+    write_rows(root, "site=wrong/b.parquet", k=pa.array([3], pa.int64()), extra=pa.array(["x"]))
+    write_rows(root, "c.parquet", k=pa.array([4], pa.int64()))
+    write_rows(root, "plain/old.parquet", k=pa.array([5], pa.int64()))
+    return root
+
+
+def test_snapshot_starts_from_the_newest_whole_checkpoint(spark, cleaned_table):
+    found = sorted((r.k, r.site) for r in D.read_snapshot(spark, cleaned_table, columns=["k", "site"]).collect())
+    assert found == [(1, "north hall"), (2, "north hall"), (3, None), (4, "2024")]
+    one_site = D.read_snapshot(spark, cleaned_table, columns=["k"], partitions=D.F.col("partition_values")["site"] == "2024")
+    assert [tuple(r) for r in one_site.collect()] == [(4,)]
+
+
+def test_a_commit_missing_after_the_checkpoint_makes_a_table_unreadable(spark, cleaned_table):
+    os.remove(os.path.join(cleaned_table, "_delta_log", f"{6:020d}.json"))
+    with pytest.raises(ValueError, match="version_gap"):
+        D.read_snapshot(spark, cleaned_table)
+
+
+def test_a_checkpoint_alone_is_a_snapshot(spark, tmp_root):
+    root = os.path.join(tmp_root, "alone")
+    write_checkpoint(root, f"{9:020d}.checkpoint.parquet", [PROTO1, meta(), add("a.parquet")])
+    write_rows(root, "a.parquet", k=pa.array([1], pa.int64()))
+    assert [r.k for r in D.read_snapshot(spark, root).collect()] == [1]
+
+
+def test_all_tables_of_a_lake_are_read_at_once(spark, tmp_root):
+    write_table(os.path.join(tmp_root, "good"))
+    write_log(os.path.join(tmp_root, "new"), {0: [PROTO3, meta(), add("a.parquet")]})
+    write_log(os.path.join(tmp_root, "unstated"), {0: [meta(), add("a.parquet")]})
+    rows, status = D.read_tables(spark, tmp_root, D.T.StructType.fromDDL("k long, absent string"), [])
+    assert sorted(map(tuple, rows.collect())) == [("good", 1, None), ("good", 2, None), ("good", 4, None)]
+    assert {r.table_path: r.status for r in status.collect()} == {"good": "ok", "new": "unsupported_protocol", "unstated": "unsupported_protocol"}

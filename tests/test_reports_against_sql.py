@@ -36,6 +36,7 @@ CASES = {
     "repeated_requests": (RQ.duplicate_requests, RQ.DUPLICATE_REQUESTS_SQL),
     "operators": (RQ.request_outcomes_by_operator, RQ.REQUEST_OUTCOMES_BY_OPERATOR_SQL),
     "snapshot_files": (LR.lake_snapshot_files, LR.LAKE_SNAPSHOT_FILES_SQL),
+    "checkpoint_snapshot": (LR.lake_checkpoint_snapshot, LR.LAKE_CHECKPOINT_SNAPSHOT_SQL),
     "history": (LR.lake_table_history, LR.LAKE_TABLE_HISTORY_SQL),
     "orphans": (LR.lake_orphan_files, LR.LAKE_ORPHAN_FILES_SQL),
     "table_size": (LR.lake_table_size, LR.LAKE_TABLE_SIZE_SQL),
