@@ -20,6 +20,7 @@ STATUS_OK = "ok"
 STATUS_NO_CANDIDATE = "no_candidate"
 STATUS_NO_DATE = "no_date"
 STATUS_BAD_ARCHIVE = "bad_archive"
+STATUS_READ_ERROR = "read_error"
 STATUS_WRITTEN = "written"
 STATUS_SUPERSEDED = "superseded"
 
@@ -28,7 +29,8 @@ def choose_winners(members: DataFrame) -> DataFrame:
     """Per archive: ``readable`` and the winning member's index, name, size (and md5).
 
     An archive with no candidate gets NULL winner columns; an unreadable one
-    (``readable`` false) gets ``readable`` false.
+    (``readable`` false) gets ``readable`` false. ``unread`` tells that storage
+    failed (``error``), so nothing is known of the archive.
     """
     has_md5 = "member_md5" in members.columns
     readable = F.col("readable") if "readable" in members.columns else F.lit(True)
@@ -39,11 +41,13 @@ def choose_winners(members: DataFrame) -> DataFrame:
     rank_key = F.when(candidate, F.struct(F.col("file_size"), -F.col("member_index")))
     agg = members.groupBy("blob_name").agg(
         F.max(readable).alias("readable"),
+        F.max(F.col("error").isNotNull() if "error" in members.columns else F.lit(False)).alias("unread"),
         F.max_by(F.struct(*fields), rank_key).alias("w"),
     )
     out = [
         "blob_name",
         "readable",
+        "unread",
         F.col("w.member_index").alias("member_index"),
         F.col("w.member_name").alias("member_name"),
         F.col("w.file_size").alias("file_size"),
@@ -56,7 +60,7 @@ def choose_winners(members: DataFrame) -> DataFrame:
 def archive_outcomes(archives: DataFrame, members: DataFrame) -> DataFrame:
     """Every archive with ``status``, winner columns, ``log_date`` and ``log_name``.
 
-    ``status`` is ``bad_archive`` (no readable directory), ``no_candidate``,
+    ``status`` is ``read_error`` (storage failed), ``bad_archive`` (no readable directory), ``no_candidate``,
     ``no_date`` (the winner's path has no date; there is no fallback) or ``ok``.
     ``log_name`` is set for ``ok`` archives only.
     """
@@ -64,7 +68,8 @@ def archive_outcomes(archives: DataFrame, members: DataFrame) -> DataFrame:
     joined = archives.join(winners, "blob_name", "left")
     log_date = N.member_date("member_name")
     status = (
-        F.when(F.col("readable").isNull() | ~F.col("readable"), F.lit(STATUS_BAD_ARCHIVE))
+        F.when(F.col("unread"), F.lit(STATUS_READ_ERROR))
+        .when(F.col("readable").isNull() | ~F.col("readable"), F.lit(STATUS_BAD_ARCHIVE))
         .when(F.col("member_name").isNull(), F.lit(STATUS_NO_CANDIDATE))
         .when(log_date.isNull(), F.lit(STATUS_NO_DATE))
         .otherwise(F.lit(STATUS_OK))
@@ -73,7 +78,7 @@ def archive_outcomes(archives: DataFrame, members: DataFrame) -> DataFrame:
         joined.withColumn("status", status)
         .withColumn("log_date", F.when(F.col("status") == STATUS_OK, log_date))
         .withColumn("log_name", N.log_name("log_date", "blob_name"))
-        .drop("readable")
+        .drop("readable", "unread")
     )
 
 
@@ -107,19 +112,15 @@ def mark_superseded(
     ``name_cols`` widens the name, for example to one name per day.
     The survivor per name is found with an aggregation (combined map-side, so
     a very common name does not overload one task) and joined back on
-    ``log_name``; adaptive execution splits a skewed join partition.
+    ``log_name``; adaptive execution splits a skewed join partition. Rows that
+    failed have no name and skip the join.
     """
     ok = outcomes.where(F.col("status") == ok_status)
     key = F.struct(*[F.col(c) for c in order_cols])
     best = ok.groupBy(*name_cols).agg(F.max(key).alias("_best"))
-    marked = outcomes.join(best, list(name_cols), "left")
-    this = F.struct(*[F.col(c) for c in order_cols])
-    status = (
-        F.when(F.col("status") != ok_status, F.col("status"))
-        .when(this == F.col("_best"), F.lit(written))
-        .otherwise(F.lit(superseded))
-    )
-    return marked.withColumn("status", status).drop("_best")
+    status = F.when(key == F.col("_best"), F.lit(written)).otherwise(F.lit(superseded))
+    marked = ok.join(best, list(name_cols)).withColumn("status", status).drop("_best")
+    return marked.unionByName(outcomes.where(F.col("status") != ok_status))
 
 
 def last_write_per_name(rows: DataFrame, order_cols: tuple[str, ...], keep: tuple[str, ...]) -> DataFrame:

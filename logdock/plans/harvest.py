@@ -28,17 +28,20 @@ from pyspark.sql import functions as F
 
 from logdock.operators import winners as W
 from logdock.plans.requests import DEFAULT_AS_OF, request_archives, search
-from logdock.session import materialize, run_dir
-from logdock.sources.listing import archives
+from logdock.session import materialize, run_dir, tasks_for
+from logdock.sources.listing import archives, with_archive_fields
 from logdock.sources.objects import open_root
 from logdock.sources.zips import DEFAULT_TARGET, inflate_members, zip_directories
 
 HARVEST_COLUMNS = ("blob_name", "status", "member_name", "log_name", "file_size", "log_md5")
 
 
-def container_outcomes(found: DataFrame, root: str) -> DataFrame:
+def container_outcomes(found: DataFrame, root: str, report_unread: bool = False) -> DataFrame:
     """Outcome of each archive in ``found`` (``blob_name, sn, archive_day, ...``), read from ``root``.
 
+    With ``report_unread``, an archive that storage doesn't deliver gets the
+    status ``read_error`` instead of failing the run.
+
     ``found`` feeds both the directory reads and the join back, and the
     outcomes feed the collision check, the inflation and the receipts; both
     are stored once (one metadata row per archive), so the listing and the
@@ -46,7 +49,9 @@ def container_outcomes(found: DataFrame, root: str) -> DataFrame:
     sees the same archives even if the container changes meanwhile.
     """
     found = materialize(found, "archives")
-    return materialize(W.archive_outcomes(found, zip_directories(found, root)), "outcomes")
+    tasks = tasks_for(found.sparkSession, found.count(), 0)
+    members = zip_directories(found, root, tasks, report_unread=report_unread)
+    return materialize(W.archive_outcomes(found, members), "outcomes")
 
 
 def persist(df: DataFrame, path: str | None = None, purpose: str = "harvest",
@@ -64,28 +69,33 @@ def persist(df: DataFrame, path: str | None = None, purpose: str = "harvest",
 
 
 def _hash_and_store(marked: DataFrame, root: str, target, skip_identical: bool,
-                    hash_statuses: tuple[str, ...], write_status: str) -> DataFrame:
+                    hash_statuses: tuple[str, ...], write_status: str, report_unread: bool = False) -> DataFrame:
     """Inflate members of rows in ``hash_statuses``; store those in ``write_status``.
 
-    A member that fails to inflate turns its row into ``bad_archive`` with no
-    log name, and nothing is stored under that name.
+    A member that fails to inflate turns its row into ``bad_archive``, or
+    ``read_error`` if storage failed, with no log name, and nothing is stored
+    under that name.
     """
     todo = marked.where(F.col("status").isin(*hash_statuses))
     cols = [
         "blob_name", "member_index",
         F.when(F.col("status") == write_status, F.col("log_name")).alias("write_to"),
     ]
-    inflated = inflate_members(todo.select(*cols), root, target, skip_identical).select(
+    size = todo.agg(F.count("*").alias("n"), F.sum("file_size").alias("bytes")).first()
+    tasks = tasks_for(todo.sparkSession, size["n"], size["bytes"] or 0)
+    inflated = inflate_members(todo.select(*cols), root, target, skip_identical, tasks, report_unread=report_unread).select(
         "blob_name", "member_index",
-        F.col("member_md5").alias("log_md5"), F.col("error").alias("_error"), "skipped",
+        F.col("member_md5").alias("log_md5"), F.col("error").alias("_error"), "skipped", "unread",
     )
     joined = marked.join(inflated, ["blob_name", "member_index"], "left")
     failed = F.col("_error").isNotNull()
     return (
-        joined.withColumn("status", F.when(failed, F.lit(W.STATUS_BAD_ARCHIVE)).otherwise(F.col("status")))
+        joined.withColumn(
+            "status", F.when(F.col("unread"), F.lit(W.STATUS_READ_ERROR)).when(failed, F.lit(W.STATUS_BAD_ARCHIVE)).otherwise(F.col("status"))
+        )
         .withColumn("log_name", F.when(failed, F.lit(None)).otherwise(F.col("log_name")))
         .withColumn("skipped", F.coalesce(F.col("skipped"), F.lit(False)))
-        .drop("_error")
+        .drop("_error", "unread")
     )
 
 
@@ -117,13 +127,13 @@ class HarvestFailed(RuntimeError):
     """A harvest run with ``on_error="fail"`` met an archive it could not harvest."""
 
 
-FAILED_STATUSES = (W.STATUS_BAD_ARCHIVE, W.STATUS_NO_CANDIDATE, W.STATUS_NO_DATE)
+FAILED_STATUSES = (W.STATUS_READ_ERROR, W.STATUS_BAD_ARCHIVE, W.STATUS_NO_CANDIDATE, W.STATUS_NO_DATE)
 
 
 def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = False,
             order_cols: tuple[str, ...] = ("blob_name",), receipts_path: str | None = None,
             on_error: str = "report", replace_receipts: bool = False,
-            stored: DataFrame | None = None) -> DataFrame:
+            stored: DataFrame | None = None, report_unread: bool = False) -> DataFrame:
     """Harvest the archives in ``found`` into ``target`` and return one receipt per archive.
 
     ``status`` is ``written``, ``superseded`` (another archive with the same
@@ -133,11 +143,13 @@ def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = Fal
     the run raises ``HarvestFailed`` after storing what it could, naming the
     failed archives, instead of only reporting them. ``stored`` names the logs
     that the target already has (``log_name`` and ``order_cols`` of their
-    archives); an archive that comes before those never replaces them.
+    archives); an archive that comes before those never replaces them. An
+    archive that storage doesn't deliver fails the run, or with
+    ``report_unread`` gets the status ``read_error`` for :func:`harvest_unread`.
     """
     if on_error not in ("report", "fail"):
         raise ValueError("on_error must be 'report' or 'fail'")
-    out = container_outcomes(found, root)
+    out = container_outcomes(found, root, report_unread)
     marked = W.mark_superseded(out, order_cols=order_cols)
     if stored is not None:
         newest = stored.groupBy("log_name").agg(F.max(F.struct(*order_cols)).alias("_newest"))
@@ -149,6 +161,7 @@ def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = Fal
         marked, root, target, skip_identical,
         hash_statuses=(W.STATUS_WRITTEN, W.STATUS_SUPERSEDED, W.STATUS_NO_DATE),
         write_status=W.STATUS_WRITTEN,
+        report_unread=report_unread,
     )
     rows = _finish(stored, (W.STATUS_WRITTEN, W.STATUS_SUPERSEDED))
     extra = [c for c in ("last_modified", "archive_day") if c in found.columns]
@@ -165,9 +178,48 @@ def harvest(found: DataFrame, root: str, target: str, skip_identical: bool = Fal
 def harvest_day(listing: DataFrame, root: str, target: str, day: str, cap: int | None = None,
                 skip_identical: bool = False, receipts_path: str | None = None,
                 on_error: str = "report") -> DataFrame:
-    """Extract and store the main log of the first ``cap`` fleet archives of ``day``."""
+    """Extract and store the main log of the first ``cap`` fleet archives of ``day``.
+
+    Archives that storage doesn't deliver are reported as ``read_error``; pass
+    the receipts to :func:`harvest_unread` once they can be read.
+    """
     found = search(listing, None, day, cap, ranked=False)
-    return harvest(found, root, target, skip_identical, receipts_path=receipts_path, on_error=on_error)
+    return harvest(found, root, target, skip_identical, receipts_path=receipts_path, on_error=on_error, report_unread=True)
+
+
+def harvest_unread(receipts: DataFrame, root: str, target: str, receipts_path: str | None = None) -> DataFrame:
+    """Harvest the archives that earlier runs couldn't read, and open no others.
+
+    ``receipts`` are those of all earlier runs into ``target``; an archive that
+    one of them has read is done. A log of an archive with a smaller
+    ``(archive_day, blob_name)`` than that of the stored log isn't stored.
+    """
+    unread = F.col("status") == W.STATUS_READ_ERROR
+    done = receipts.where(~unread).select("blob_name")
+    todo = receipts.where(unread).select("blob_name").distinct().join(done, "blob_name", "left_anti")
+    stored = with_archive_fields(receipts.where(F.col("status") == W.STATUS_WRITTEN).select("log_name", "blob_name"))
+    return harvest(with_archive_fields(todo), root, target, order_cols=("archive_day", "blob_name"), stored=stored,
+                   receipts_path=receipts_path, report_unread=True)
+
+
+def retry_report(first: DataFrame, second: DataFrame) -> DataFrame:
+    """What became of each archive of a run and its retry, from the receipts of both.
+
+    ``first_status`` and ``final_status`` have ``ok`` for every archive with a
+    main log; ``stored`` tells whether the target holds its log in the end.
+    """
+    ok = F.col("status").isin(W.STATUS_WRITTEN, W.STATUS_SUPERSEDED)
+    status = F.when(ok, F.lit(W.STATUS_OK)).otherwise(F.col("status"))
+    columns = ["blob_name", status.alias("status"), "log_name", "file_size", "log_md5"]
+    late = second.select(*columns, F.lit(W.STATUS_READ_ERROR).alias("first_status"))
+    read = first.join(second, "blob_name", "left_anti").select(*columns, status.alias("first_status"))
+    final = W.mark_superseded(with_archive_fields(read.unionByName(late)), order_cols=("archive_day", "blob_name"))
+    good = F.col("status").isin(W.STATUS_WRITTEN, W.STATUS_SUPERSEDED)
+    return final.select(
+        "blob_name", "first_status", F.when(good, F.lit(W.STATUS_OK)).otherwise(F.col("status")).alias("final_status"),
+        *[F.when(good, F.col(c)).alias(c) for c in ("log_name", "file_size", "log_md5")],
+        (F.col("status") == W.STATUS_WRITTEN).alias("stored"),
+    )
 
 
 def harvest_day_resume(listing: DataFrame, root: str, target: str, day: str,
@@ -281,9 +333,9 @@ def quarantine(requests: DataFrame, as_of: str = DEFAULT_AS_OF, path: str | None
 
 # ---------------------------------------------------------------- backfill
 
-def harvest_backfill(listing: DataFrame, root: str, target: str, first_day: str,
-                     last_day: str, receipts_path: str | None = None) -> DataFrame:
-    """Harvest the days ``first_day..last_day`` (text order) as if run one after another.
+def harvest_backfill(listing: DataFrame, root: str, target: str, first_day: str = "000000",
+                     last_day: str = "999999", receipts_path: str | None = None) -> DataFrame:
+    """Harvest the days ``first_day..last_day`` (text order, all by default) as if run one after another.
 
     The target's final state is what sequential runs leave: for each log
     name, the log of the ok archive with the greatest ``(archive_day,
@@ -295,7 +347,7 @@ def harvest_backfill(listing: DataFrame, root: str, target: str, first_day: str,
     day = F.col("archive_day")
     found = archives(listing, keep=()).where((day >= first_day) & (day <= last_day))
     receipts = harvest(found, root, target, order_cols=("archive_day", "blob_name"),
-                       receipts_path=receipts_path)
+                       receipts_path=receipts_path, report_unread=True)
     return receipts.where(F.col("status") == W.STATUS_WRITTEN).select(
         "log_name", "blob_name", "archive_day", "file_size", "log_md5"
     )

@@ -17,7 +17,7 @@ from logdock.functions import naming as N
 from logdock.functions import requests as R
 from logdock.operators.ranking import ordered_rank
 from logdock.plans.archive_sql import FLEET_ARCHIVES_CTE
-from logdock.session import read_table
+from logdock.session import materialize, read_table
 from logdock.sources.listing import archive_filter, with_archive_fields
 
 DEFAULT_AS_OF = "2024-03-15"
@@ -182,26 +182,23 @@ FROM counts
 def request_archives(requests: DataFrame, listing: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per (valid request, archive its capped search finds).
 
-    Device requests join archives on ``(sn, day)`` and fleet requests on
-    ``day``; the cap is applied with a per-request ranking that spreads a
-    request with very many archives over many tasks.
+    Archives are ranked once per device and day and once per day, and requests
+    join only ranks up to their cap, so none is expanded beyond it.
     """
     valid = validate(requests, as_of).where("valid").select(
         "request_id", F.col("sn").alias("req_sn"), "day_resolved", "cap", *[
             c for c in ("requested_at", "destination") if c in requests.columns
         ]
     )
-    arch = matching_archives_all(listing)
+    arch = materialize(matching_archives_all(listing), "archives")
+    capped = F.col("cap").isNull() | (F.col("_rank") <= F.col("cap"))
+    per_device = ordered_rank(arch, ["blob_name"], group_cols=["archive_day", "sn"], rank_col="_rank")
     device = valid.where(F.col("req_sn").isNotNull()).join(
-        arch, (F.col("req_sn") == arch.sn) & (F.col("day_resolved") == arch.archive_day)
+        per_device, (F.col("req_sn") == per_device.sn) & (F.col("day_resolved") == per_device.archive_day) & capped
     )
-    fleet_arch = arch.where(N.is_fleet_serial("sn"))
-    fleet = valid.where(F.col("req_sn").isNull()).join(
-        fleet_arch, F.col("day_resolved") == fleet_arch.archive_day
-    )
-    pairs = device.unionByName(fleet)
-    ranked = ordered_rank(pairs, ["blob_name"], group_cols=["request_id"], rank_col="_rank")
-    return ranked.where(F.col("cap").isNull() | (F.col("_rank") <= F.col("cap"))).drop("_rank", "req_sn")
+    per_day = ordered_rank(arch.where(N.is_fleet_serial("sn")), ["blob_name"], group_cols=["archive_day"], rank_col="_rank")
+    fleet = valid.where(F.col("req_sn").isNull()).join(per_day, (F.col("day_resolved") == per_day.archive_day) & capped)
+    return device.unionByName(fleet).drop("_rank", "req_sn")
 
 
 def requested_prefixes(requests: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -242,16 +242,17 @@ def list_objects(spark: SparkSession, root: str, prefixes: DataFrame | None = No
 
 
 def container_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Objects under ``root`` as a listing (``blob_name, length, last_modified``)."""
-    return list_objects(spark, root).where(F.col("error").isNull()).select(
-        "blob_name", "length", "last_modified"
+    """Objects under ``root`` as a listing (``blob_name, length, last_modified``); a folder that can't be listed fails the job."""
+    failed = F.raise_error(F.concat(F.lit("cannot list "), "prefix", F.lit(": "), "error"))
+    return list_objects(spark, root).select(
+        F.when(F.col("error").isNull(), F.col("blob_name")).otherwise(failed).alias("blob_name"), "length", "last_modified"
     )
 
 
 def read_objects(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
-    """Whole objects as bytes (``blob_name, content``) for a DataFrame of names.
+    """Whole objects as bytes (``blob_name, content, error``) for a DataFrame of names.
 
-    Bodies are read by the task that needs them; use only for objects that
+    An object that can't be read has no content but the ``error``. Bodies are read by the task that needs them; use only for objects that
     fit comfortably in a task's memory.
     """
     from logdock.session import ship_package
@@ -261,17 +262,14 @@ def read_objects(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_root(root)
         for batch in batches:
-            out_names, bodies = [], []
             for name in batch.column(0).to_pylist():
+                body = error = None
                 try:
                     with filesystem.open_input_stream(join_key(base, name)) as f:
-                        bodies.append(f.read())
-                except Exception:
-                    bodies.append(None)
-                out_names.append(name)
-            yield pa.RecordBatch.from_pydict(
-                {"blob_name": out_names, "content": bodies},
-                schema=pa.schema([("blob_name", pa.string()), ("content", pa.binary())]),
-            )
+                        body = f.read()
+                except Exception as exc:
+                    error = f"{type(exc).__name__}: {exc}"
+                columns = [pa.array([name], pa.string()), pa.array([body], pa.binary()), pa.array([error], pa.string())]
+                yield pa.record_batch(columns, names=["blob_name", "content", "error"])
 
-    return names.select("blob_name").mapInArrow(run, "blob_name string, content binary")
+    return names.select("blob_name").mapInArrow(run, "blob_name string, content binary, error string")

@@ -28,11 +28,11 @@ from logdock.sources.objects import join_key, open_root, safe_name
 
 MEMBER_SCHEMA = (
     "blob_name string, member_index bigint, member_name string, file_size bigint, "
-    "crc32 bigint, readable boolean"
+    "crc32 bigint, readable boolean, error string"
 )
 INFLATE_SCHEMA = (
     "blob_name string, member_index bigint, file_size bigint, member_md5 string, "
-    "stored boolean, skipped boolean, error string"
+    "stored boolean, skipped boolean, error string, unread boolean"
 )
 _CHUNK = 1 << 20
 DEFAULT_TARGET = "target"
@@ -40,6 +40,31 @@ DEFAULT_TARGET = "target"
 IO_THREADS = 8
 
 
+class ReadFailed(OSError):
+    """The storage of an archive, not its content or the target, failed."""
+
+
+class _Source:
+    """A file whose read errors can be told from those of the target."""
+
+    def __init__(self, file):
+        self.file = file
+
+    def read(self, size: int) -> bytes:
+        try:
+            return self.file.read(size)
+        except OSError as exc:
+            raise ReadFailed(str(exc)) from exc
+
+
+def _open_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo):
+    """The member's bytes as a stream; opening it already reads from storage."""
+    try:
+        return archive.open(info)
+    except OSError as exc:
+        raise ReadFailed(str(exc)) from exc
+
+
 def _retried(work, attempts: int = 3):
     """``work()``, repeated after storage errors with growing pauses; the last error is raised."""
     for attempt in range(attempts):
@@ -51,11 +76,11 @@ def _retried(work, attempts: int = 3):
             time.sleep(0.2 * 4**attempt)
 
 
-def _read_directory(filesystem, base: str, name: str) -> list[tuple]:
+def _read_directory(filesystem, base: str, report: bool, name: str) -> list[tuple]:
     """Rows of one archive's central directory; one row without member if it has none or is no ZIP.
 
     Only content decides that an object is no ZIP. An object that can't be
-    read is tried again and then fails the task, so no run counts it as done.
+    read is tried again and then fails the task, or is reported as unread.
     """
 
     def read() -> list[tuple]:
@@ -68,13 +93,18 @@ def _read_directory(filesystem, base: str, name: str) -> list[tuple]:
                 with zipfile.ZipFile(io.BytesIO(start) if f.size() < _CHUNK else f) as zf:
                     infos = zf.infolist()
             except (zipfile.BadZipFile, EOFError, NotImplementedError, ValueError, struct.error):
-                return [(name, None, None, None, None, False)]
-        return [(name, i, z.filename, z.file_size, z.CRC, True) for i, z in enumerate(infos)] or [(name, None, None, None, None, True)]
+                return [(name, None, None, None, None, False, None)]
+        return [(name, i, z.filename, z.file_size, z.CRC, True, None) for i, z in enumerate(infos)] or [(name, None, None, None, None, True, None)]
 
-    return _retried(read)
+    try:
+        return _retried(read)
+    except OSError as exc:
+        if not report:
+            raise
+        return [(name, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
 
 
-def _directories(root: str, threads: int):
+def _directories(root: str, threads: int, report: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from concurrent.futures import ThreadPoolExecutor
 
@@ -83,7 +113,7 @@ def _directories(root: str, threads: int):
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for batch in batches:
                 names = batch.column(0).to_pylist()
-                rows = [r for rs in pool.map(lambda n: _read_directory(filesystem, base, n), names) for r in rs]
+                rows = [r for rs in pool.map(partial(_read_directory, filesystem, base, report), names) for r in rs]
                 cols = list(zip(*rows)) if rows else [[] for _ in schema.names]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), type=t) for c, t in zip(cols, schema.types)], schema=schema
@@ -93,12 +123,13 @@ def _directories(root: str, threads: int):
 
 
 def zip_directories(archives: DataFrame, root: str, partitions: int | None = None,
-                    threads: int = IO_THREADS) -> DataFrame:
+                    threads: int = IO_THREADS, report_unread: bool = False) -> DataFrame:
     """One row per member of each archive named in ``archives.blob_name`` (repeats count once).
 
     An object that is not a ZIP yields one row with ``readable`` false and NULL
     member columns, a ZIP without members one with ``readable`` true. Storage
-    errors are retried and then fail the job. Names are hash-spread over ``partitions``
+    errors are retried and then fail the job; with ``report_unread`` they give
+    one row with ``readable`` NULL and the ``error`` instead. Names are hash-spread over ``partitions``
     tasks, and each task reads ``threads`` archives at a time, so object-store
     latency overlaps instead of adding up.
     """
@@ -108,7 +139,7 @@ def zip_directories(archives: DataFrame, root: str, partitions: int | None = Non
     ship_package(spark)
     n = partitions or io_partitions(spark)
     names = archives.select("blob_name").distinct().repartition(n, "blob_name")
-    return names.mapInArrow(_directories(root, threads), MEMBER_SCHEMA)
+    return names.mapInArrow(_directories(root, threads, report_unread), MEMBER_SCHEMA)
 
 
 def _arrow_schema(ddl: str) -> pa.Schema:
@@ -120,10 +151,8 @@ def _arrow_schema(ddl: str) -> pa.Schema:
     return pa.schema(fields)
 
 
-def _store(filesystem, target_base: str, name: str, source, skip_identical: bool):
-    """Stream ``source`` into object ``name``; returns (size, md5, stored, skipped)."""
-    from pyarrow import fs as pafs
-
+def _store(filesystem, target_base: str, name: str, source) -> tuple[int, str]:
+    """Stream ``source`` into object ``name``; returns (size, md5)."""
     final = join_key(target_base, name)
     parent = posixpath.dirname(final)
     if parent:
@@ -136,14 +165,8 @@ def _store(filesystem, target_base: str, name: str, source, skip_identical: bool
                 digest.update(chunk)
                 size += len(chunk)
                 out.write(chunk)
-        md5 = digest.hexdigest()
-        if skip_identical:
-            info = filesystem.get_file_info(final)
-            if info.type == pafs.FileType.File and info.size == size and _md5_of(filesystem, final) == md5:
-                filesystem.delete_file(tmp)
-                return size, md5, False, True
         filesystem.move(tmp, final)
-        return size, md5, True, False
+        return size, digest.hexdigest()
     except BaseException:
         try:
             filesystem.delete_file(tmp)
@@ -152,12 +175,26 @@ def _store(filesystem, target_base: str, name: str, source, skip_identical: bool
         raise
 
 
-def _md5_of(filesystem, path: str) -> str:
-    digest = hashlib.md5()
-    with filesystem.open_input_stream(path, compression=None) as f:
-        while chunk := f.read(_CHUNK):
-            digest.update(chunk)
-    return digest.hexdigest()
+def _hash(source) -> tuple[int, str]:
+    """Size and MD5 of what ``source`` holds."""
+    digest, size = hashlib.md5(), 0
+    while chunk := source.read(_CHUNK):
+        digest.update(chunk)
+        size += len(chunk)
+    return size, digest.hexdigest()
+
+
+def _already_stored(archive: zipfile.ZipFile, info: zipfile.ZipInfo, filesystem, path: str) -> tuple[int, str] | None:
+    """Size and MD5 of a member if the object at ``path`` has the same bytes; objects of another size aren't read."""
+    from pyarrow import fs as pafs
+
+    found = filesystem.get_file_info(path)
+    if found.type != pafs.FileType.File or found.size != info.file_size:
+        return None
+    with _open_member(archive, info) as member:
+        wanted = _hash(_Source(member))
+    with filesystem.open_input_stream(path, compression=None) as stored:
+        return wanted if _hash(stored) == wanted else None
 
 
 class _OpenArchive:
@@ -174,6 +211,8 @@ class _OpenArchive:
             try:
                 self.file = self.filesystem.open_input_file(join_key(self.base, name))
                 self.zip = zipfile.ZipFile(self.file)
+            except OSError as exc:
+                self.error = ReadFailed(str(exc))
             except Exception as exc:
                 self.error = exc
         if self.error is not None:
@@ -196,39 +235,44 @@ def _inflate_archive(filesystem, base: str, roots: dict, skip_identical: bool,
     try:
         for idx, dest, key in items:
             size = md5 = err = None
-            stored = skipped = False
+            stored = False
             try:
                 archive = opened.get(name)
                 infos = archive.infolist()
                 if idx is None or not 0 <= idx < len(infos):
                     raise IndexError(f"no member at position {idx}")
-                with archive.open(infos[idx]) as member:
-                    if dest is not None:
-                        if not safe_name(dest):
-                            raise ValueError(f"unsafe output name {dest!r}")
-                        if key not in roots:
-                            raise KeyError(f"no target root for destination {key!r}")
-                        target_fs, target_base = roots[key]
-                        size, md5, stored, skipped = _store(target_fs, target_base, dest, member, skip_identical)
-                    else:
-                        digest, size = hashlib.md5(), 0
-                        while chunk := member.read(_CHUNK):
-                            digest.update(chunk)
-                            size += len(chunk)
-                        md5 = digest.hexdigest()
+                if dest is not None:
+                    if not safe_name(dest):
+                        raise ValueError(f"unsafe output name {dest!r}")
+                    if key not in roots:
+                        raise KeyError(f"no target root for destination {key!r}")
+                    target_fs, target_base = roots[key]
+                    same = skip_identical and _already_stored(archive, infos[idx], target_fs, join_key(target_base, dest))
+                    if same:
+                        out.append((name, idx, *same, False, True, None, False))
+                        continue
+                with _open_member(archive, infos[idx]) as member:
+                    size, md5 = _hash(_Source(member)) if dest is None else _store(target_fs, target_base, dest, _Source(member))
+                stored = dest is not None
             except OSError:  # storage, not content
                 raise
             except Exception as exc:  # a member that cannot be inflated is reported
                 err = f"{type(exc).__name__}: {exc}"
-                size = md5 = None
-                stored = skipped = False
-            out.append((name, idx, size, md5, stored, skipped, err))
+            out.append((name, idx, size, md5, stored, False, err, False))
     finally:
         opened.close()
     return out
 
 
-def _inflate(root: str, targets: dict[str, str], skip_identical: bool, threads: int):
+def _inflate(root: str, targets: dict[str, str], skip_identical: bool, threads: int, report: bool):
+    def work(filesystem, base: str, roots: dict, name: str, items: list[tuple]) -> list[tuple]:
+        try:
+            return _retried(partial(_inflate_archive, filesystem, base, roots, skip_identical, name, items))
+        except ReadFailed as exc:
+            if not report:
+                raise
+            return [(name, idx, None, None, False, False, f"{type(exc).__name__}: {exc}", True) for idx, *_ in items]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from concurrent.futures import ThreadPoolExecutor
 
@@ -245,7 +289,7 @@ def _inflate(root: str, targets: dict[str, str], skip_identical: bool, threads:
                 for name, idx, dest, key in zip(d["blob_name"], d["member_index"], write_to, where):
                     groups.setdefault(name, []).append((idx, dest, key))
                 futures = [
-                    pool.submit(_retried, partial(_inflate_archive, filesystem, base, roots, skip_identical, name, items))
+                    pool.submit(work, filesystem, base, roots, name, items)
                     for name, items in groups.items()
                 ]
                 rows = [r for f in futures for r in f.result()]
@@ -259,7 +303,7 @@ def _inflate(root: str, targets: dict[str, str], skip_identical: bool, threads:
 
 def inflate_members(pairs: DataFrame, root: str, target: str | dict[str, str] | None = None,
                     skip_identical: bool = False, partitions: int | None = None,
-                    threads: int = IO_THREADS) -> DataFrame:
+                    threads: int = IO_THREADS, report_unread: bool = False) -> DataFrame:
     """Inflate ``(blob_name, member_index)`` pairs; hash and optionally store the bytes.
 
     With ``target`` and a non-NULL ``write_to`` column, the member is stored
@@ -267,7 +311,9 @@ def inflate_members(pairs: DataFrame, root: str, target: str | dict[str, str] |
     ``destination`` column's values to roots), through a temporary
     object that is moved into place only after the whole member inflated, so
     a failed member never leaves a partial log. ``skip_identical`` leaves an
-    object alone when it already holds the same bytes. Rows are grouped per
+    object alone, without writing anything, when it already holds the same
+    bytes. A storage error of an archive fails the job, or with
+    ``report_unread`` gives ``unread`` rows with the ``error``. Rows are grouped per
     archive inside each task so an archive is opened once, and up to
     ``threads`` archives are worked on at a time.
     """
@@ -286,4 +332,4 @@ def inflate_members(pairs: DataFrame, root: str, target: str | dict[str, str] |
         .repartition(n, "blob_name")
         .sortWithinPartitions("blob_name", "member_index")
     )
-    return arranged.mapInArrow(_inflate(root, targets, skip_identical, threads), INFLATE_SCHEMA)
+    return arranged.mapInArrow(_inflate(root, targets, skip_identical, threads, report_unread), INFLATE_SCHEMA)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,8 +44,10 @@ def _index_between(spark: SparkSession, index_dir: str, first: int, last: int) -
     """Keys stored by batches ``first..last``, reduced to the greatest per name."""
     try:
         parts = spark.read.parquet(index_dir)
-    except Exception:  # no batch has stored anything yet
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no batch has stored anything yet
     batch = F.col("batch_id").cast("bigint")
     parts = parts.where((batch >= first) & (batch <= last))
     return parts.groupBy("destination", "log_name").agg(F.max("key").alias("key"))

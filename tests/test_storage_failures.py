@@ -47,10 +47,52 @@ def test_statuses_tell_content_apart(spark, container):
     assert [rows[n] for n in names] == ["written", "no_candidate", "bad_archive"]
 
 
-def test_vanished_object_fails_the_run(spark, container):
+def test_vanished_object_is_reported_and_the_others_are_harvested(spark, container):
+    root, names = container
+    listing = _listing(spark, [*names, _name("2004")])
+    rows = {r.blob_name: r.status for r in H.harvest_day(listing, root, run_dir(spark, "target"), "240102").collect()}
+    assert [rows[n] for n in [*names, _name("2004")]] == ["written", "no_candidate", "bad_archive", "read_error"]
+    with pytest.raises(H.HarvestFailed, match="read_error"):
+        H.harvest_day(listing, root, run_dir(spark, "target"), "240102", on_error="fail")
+
+
+def test_vanished_object_fails_a_run_that_keeps_no_receipts(spark, container):
     root, names = container
     with pytest.raises(Exception, match="No such file|FileNotFound"):
-        H.harvest_day(_listing(spark, [*names, _name("2004")]), root, run_dir(spark, "target"), "240102")
+        H.name_main_logs(_listing(spark, [*names, _name("2004")]), root, "240102").collect()
+
+
+@pytest.mark.parametrize("late", ["a", "b"])
+def test_a_retry_reads_only_what_failed_and_never_replaces_a_later_archive(spark, late):
+    """Two archives make the same log; one of them can be read only on the second run."""
+    root, target = run_dir(spark, "retry"), run_dir(spark, "target")
+    early = "a" if late == "b" else "b"
+    log = "Combined_2024-01-02.txt"
+    for suffix in "ab":
+        _archive(root, _name("2001", suffix), {log: suffix.encode()})
+    os.rename(os.path.join(root, _name("2001", late)), os.path.join(root, "hidden"))
+    first = H.harvest_day(_listing(spark, [_name("2001", "a"), _name("2001", "b")]), root, target, "240102")
+    stored = os.path.join(target, "2024-01-02_combined_h192001.txt")
+    with open(stored) as f:
+        assert f.read() == early
+    os.rename(os.path.join(root, "hidden"), os.path.join(root, _name("2001", late)))
+    os.remove(os.path.join(root, _name("2001", early)))
+    second = H.harvest_unread(first, root, target)
+    assert [r.blob_name for r in second.collect()] == [_name("2001", late)]
+    with open(stored) as f:
+        assert f.read() == "b"
+    report = {r.blob_name[-5]: (r.first_status, r.final_status, r.stored) for r in H.retry_report(first, second).collect()}
+    assert report == {late: ("read_error", "ok", late == "b"), early: ("ok", "ok", early == "b")}
+    assert H.harvest_unread(first.unionByName(second), root, target).count() == 0
+
+
+def test_resuming_a_finished_day_writes_nothing(spark, container):
+    root, names = container
+    target = run_dir(spark, "target")
+    H.harvest_day(_listing(spark, names), root, target, "240102")
+    before = [(e.name, e.inode(), e.stat().st_mtime_ns) for e in os.scandir(target)]
+    assert [r.skipped for r in H.harvest_day_resume(_listing(spark, names), root, target, "240102").where("status = 'written'").collect()] == [True]
+    assert [(e.name, e.inode(), e.stat().st_mtime_ns) for e in os.scandir(target)] == before
 
 
 def test_unwritable_target_fails_the_run(spark, container):
