@@ -142,6 +142,32 @@ def zip_directories(archives: DataFrame, root: str, partitions: int | None = Non
     return names.mapInArrow(_directories(root, threads, report_unread), MEMBER_SCHEMA)
 
 
+def member_lists(filesystem, base: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Per archive in ``batch.blob_name``: whether it is a ZIP, and its directory as a list."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
+        found = list(pool.map(partial(_read_directory, filesystem, base, False), batch.column("blob_name").to_pylist()))
+    kind = pa.list_(pa.struct([("member_index", pa.int64()), ("member_name", pa.string()), ("file_size", pa.int64())]))
+    members = [[{"member_index": i, "member_name": n, "file_size": s} for _, i, n, s, *_ in rows if i is not None] for rows in found]
+    return pa.record_batch([pa.array([rows[0][5] for rows in found], pa.bool_()), pa.array(members, kind)], names=["readable", "members"])
+
+
+def main_log_check(filesystem, base: str, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Size and MD5 of each row's member (``blob_name``, ``member_index``), NULL where there is none or it is damaged."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def check(name: str, index: int | None) -> tuple:
+        if index is None:
+            return None, None
+        _, _, size, md5, *_ = _retried(partial(_inflate_archive, filesystem, base, {}, False, name, [(index, None, None)]))[0]
+        return size if md5 else None, md5
+
+    with ThreadPoolExecutor(max_workers=IO_THREADS) as pool:
+        found = list(pool.map(check, batch.column("blob_name").to_pylist(), batch.column("member_index").to_pylist()))
+    return pa.record_batch([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.string())], names=["file_size", "log_md5"])
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     types = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_()}
     fields = []
