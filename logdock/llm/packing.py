@@ -8,7 +8,6 @@ segment tree over the remaining room finds.
 
 from __future__ import annotations
 
-import functools
 import os
 import unicodedata
 import zlib
@@ -20,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logdock.llm.textscan import Words, pieces
+from logdock.llm.textscan import Words, pieces, returning_memory
 from logdock.session import materialize, read_table, ship_package
 
 SEQUENCE_TOKENS = 4096
@@ -83,12 +82,6 @@ class WordTokenizer:
         return out, np.concatenate(([0], after[ends + np.arange(len(ends))]))
 
 
-@functools.cache
-def _tokenizer(definition: str) -> WordTokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokenizer(definition)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN, ids: bool = False) -> DataFrame:
     """Documents as token pieces of at most ``length``: full windows, then the rest.
 
@@ -102,7 +95,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TO
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = WordTokenizer(definition.value)  # its caches grow, so it doesn't outlive the task
         for batch in batches:
             for part in pieces(batch, "text", 24 << 20):
                 tokens, bounds = tokenizer.encode(part.column("text").fill_null(""), end)
@@ -122,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TO
                 yield pa.record_batch(columns, names=names)
 
     extra = ", ids array<int>" if ids else ""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + extra)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(returning_memory(cut), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + extra)
 
 
 def best_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:

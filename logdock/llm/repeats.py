@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logdock.llm.textscan import hash_strings, mix, pieces, utf8
+from logdock.llm.textscan import hash_strings, mix, pieces, returning_memory, utf8
 from logdock.session import materialize, read_table, run_dir, ship_package
 from logdock.sources.objects import open_root
 
@@ -31,10 +31,23 @@ _LAST = np.iinfo(np.int64).max
 _SEVERAL, _DIFFERS, _MARKS = np.uint64(1), np.uint64(2), np.uint64(3)
 # Anchors, and stretches of text, that one task handles at once.
 _BUCKET_ANCHORS, _BUCKET_STRETCHES = 2_000_000, 60_000
+# Bytes of text, and windows, for which a task makes its large arrays at once.
+_SLICE_BYTES, _TRIE_WINDOWS = 1 << 20, 100_000
 _OWNERS = "anchor long, key long, runs array<struct<place: long, count: long, owner: long>>"
 
 
-def _stretches(text: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(text: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """:func:`_text_stretches` of all texts, a few texts at a time."""
+    found, first = [], 0
+    while first < len(offsets) - 1:
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _SLICE_BYTES, side="right")) - 1)
+        anchor, key, start, count, doc = _text_stretches(text[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first], window)
+        found.append((anchor, key, start + offsets[first], count, doc + first))
+        first = end
+    return tuple(map(np.concatenate, zip(*found))) if found else _text_stretches(text, offsets, window)
+
+
+def _text_stretches(text: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with the same anchor: its hash, a hash of all their bytes, first window, number of windows, and text number.
 
     The two lowest bits of an anchor's hash are free for marks.
@@ -109,9 +122,14 @@ def equal_windows(text: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
         result[live[alone]] = done + np.arange(int(alone.sum()))
         done += int(alone.sum())
         live = live[~alone]
-    if len(live):
-        strings = np.lib.stride_tricks.sliding_window_view(text, window)[at[live]]
-        result[live] = done + _blind_tries(strings, group[live], SHALLOW)
+    # Groups are in order; tries for some of them at a time need little memory.
+    edges = np.flatnonzero(np.append(True, group[live[1:]] != group[live[:-1]])) if len(live) else np.zeros(0, np.int64)
+    edges = np.append(edges[np.append(True, edges[1:] // _TRIE_WINDOWS != edges[:-1] // _TRIE_WINDOWS)], len(live)) if len(live) else edges
+    for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        own = live[begin:end]
+        strings = np.lib.stride_tricks.sliding_window_view(text, window)[at[own]]
+        result[own] = done + _blind_tries(strings, group[own], SHALLOW)
+        done = int(result[own].max()) + 1
     return result
 
 
@@ -291,7 +309,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             own.append((x[hit] | differs[at[hit]] * _DIFFERS).tobytes())
         return pa.table({"block": table["block"], "anchors": pa.array(own, pa.binary())})
 
-    marked = blocks.repartition(tasks, "block").mapInArrow(anchors, "bucket long, block long, anchors binary")
+    marked = blocks.repartition(tasks, "block").mapInArrow(returning_memory(anchors), "bucket long, block long, anchors binary")
     common = marked.groupBy("bucket").applyInArrow(shared, "block long, anchors binary").where("octet_length(anchors) > 0")
     wanted = materialize(common.groupBy("block").agg(F.collect_list("anchors").alias("anchors")), "anchors")
 
@@ -318,7 +336,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield pa.record_batch(columns, names=["block", "anchor", "key", "count", "text", "low", "places"])
 
     schema = "block long, anchor long, key long, count long, text binary, low long, places array<struct<doc: long, start: long>>"
-    stretches = materialize(wanted.repartition(tasks, "block").mapInArrow(cut, schema), "stretches")
+    stretches = materialize(wanted.repartition(tasks, "block").mapInArrow(returning_memory(cut), schema), "stretches")
     # An anchor that always has the same surroundings needs no sorting: its first document has all of them.
     plain = stretches.where("text is null").groupBy("anchor", "key", "count").agg(F.min("low").alias("owner"))
     plain = plain.select("anchor", "key", F.array(F.struct(F.lit(0).cast("long").alias("place"), "count", "owner")).alias("runs"))
@@ -351,12 +369,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             change = np.zeros(len(text) + 1, np.int32)
             for name, step in (("starts", 1), ("ends", -1)):
                 np.add.at(change, row.column(name).flatten().to_numpy(zero_copy_only=False).astype(np.int64), step)
-            cut = np.cumsum(change[:-1]) > 0
+            cut = np.cumsum(change[:-1], out=change[:-1]) > 0
             begins = cut.copy()
             begins[1:] &= ~cut[:-1]
             inner = offsets[:-1][offsets[:-1] < offsets[1:]]
             begins[inner] = cut[inner]
-            lost, spans = (np.diff(np.append(0, np.cumsum(x))[offsets]) for x in (cut, begins))
+            change[0] = 0
+            counted = []
+            for marked in (cut, begins):
+                np.cumsum(marked, out=change[1:])
+                counted.append(np.diff(change[offsets]).astype(np.int64))
+            lost, spans = counted
             ends = np.append(0, np.cumsum(np.diff(offsets) - lost))
             kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(text[~cut])])
             yield pa.RecordBatch.from_arrays(
@@ -364,7 +387,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             )
 
     fields = docs.select(*(F.col(f"`{c}`") for c in others), F.lit(b"").alias("kept"), *(F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans"))).schema
-    return blocks.join(removed, "block", "left").select("block", "starts", "ends").repartition(tasks, "block").mapInArrow(finish, fields)
+    return blocks.join(removed, "block", "left").select("block", "starts", "ends").repartition(tasks, "block").mapInArrow(returning_memory(finish), fields)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

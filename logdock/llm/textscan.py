@@ -8,7 +8,9 @@ is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,22 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _MIX_1, _MIX_2, _BASE = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15)
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task code ``run``, after which a worker gives unused memory back, since it lives on and serves other jobs."""
+
+    @functools.wraps(run)
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+            if trim:
+                trim(0)
+
+    return tidy
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that every output bit depends on every input bit."""
     x = x.astype(np.uint64, copy=True)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logdock.llm.textscan import Words, hash_strings, pieces
+from logdock.llm.textscan import Words, hash_strings, pieces, returning_memory
 from logdock.session import materialize, read_table, ship_package
 
 #: Labelled documents that are learned from at most; with fewer, all are used.
@@ -239,7 +239,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 harm = np.log1p(clause_counts(piece.column("text"), model.words, model.classes)) @ model.weights[1:]
                 yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(1 / (1 + np.exp(-harm - model.weights[0])))], names=[*piece.schema.names, "toxicity"])
 
-    return docs.drop("toxicity").mapInArrow(score, fields.add("toxicity", "double"))
+    return docs.drop("toxicity").mapInArrow(returning_memory(score), fields.add("toxicity", "double"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
