@@ -30,18 +30,28 @@ STEMS = (4, 5)
 #: Words and stems that may become insults, and toxic documents that each must explain beyond those of stronger words.
 CANDIDATES, SUPPORT, PURITY = 2000, 5, 0.9
 
-# Word classes of the grammar. Insults are learned besides these.
+# Word classes of the grammar in English, German, French and Spanish. Insults are learned besides these.
 LEXICON = {
-    "insult": "idiot moron stupid loser scum trash clown worthless pathetic disgusting",
-    "threat": "kill hurt destroy strangle stab shoot punch burn",
-    "target": "you your yours he she they him her them",
-    "negation": "not no never neither nor isn't aren't wasn't don't doesn't",
-    "report": "said says told wrote quoted claimed reportedly called",
+    "insult": "idiot moron stupid loser scum trash clown worthless pathetic disgusting "
+    "dummkopf trottel abschaum versager imbécile ordure crétin idiota estúpido imbécil escoria",
+    "threat": "kill hurt destroy strangle stab shoot punch burn "
+    "töten umbringen erwürgen verprügeln tuer étrangler frapper poignarder matar estrangular golpear apuñalar",
+    "target": "you your yours he she they him her them "
+    "du dich dir ihr euch er sie ihn tu te toi vous il elle ils tú ti usted ustedes él ella ellos",
+    "negation": "not no never neither nor isn't aren't wasn't don't doesn't "
+    "nicht kein keine keinen nie niemals pas jamais aucun ni nunca jamás ningún",
+    "report": "said says told wrote quoted claimed reportedly called "
+    "sagte sagt schrieb nannte behauptete dit écrit appelé prétend dijo dice escribió llamó",
 }
 CLASSES = list(LEXICON)
 _INSULT, _THREAT, _TARGET, _NEGATION, _REPORT = range(1, 6)
 _CLAUSE_END = 6
 
+# What a clause's insult, threat and target add to its weight, and negation and reported speech take from it, before
+# anything is learned; and how little these may be. A denied or quoted insult so never weighs as much as a direct one.
+_START = np.array([-3.0, 6, 6, 0.5, -4, -4])
+_LEAST, _MOST = np.array([-np.inf, 0, 0, 0.1, -np.inf, -np.inf]), np.array([np.inf, np.inf, np.inf, np.inf, -0.5, -0.5])
+
 # Each automaton: (state, class) -> state, all else leaves the state as it is. State 0 is the start.
 _AUTOMATA = (
     {(0, _INSULT): 1},
@@ -56,15 +66,15 @@ _CUT = np.full(256, 1, np.uint8)  # punctuation stands apart from words
 _CUT[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "'-"]] = 2
 
 
-def compose() -> tuple[np.ndarray, np.ndarray]:
-    """The product of the automata: its moves by state and class, and the kind of clause of each state (0: harmless)."""
+def compose() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The product of the automata: its moves by state and class, the kind of clause of each state (0: harmless), and which classes make up each kind."""
     sizes = [1 + max(to for to in automaton.values()) for automaton in _AUTOMATA]
     states = list(itertools.product(*map(range, sizes)))
     number = {state: k for k, state in enumerate(states)}
     moves = np.array([[number[tuple(a.get((s, c), s) for a, s in zip(_AUTOMATA, state, strict=True))] for c in range(6)] for state in states])
     seen = [(s[0], s[1], s[2], s[3] == 2, s[4] == 2) if s[0] or s[1] else None for s in states]
     kinds = {kind: k + 1 for k, kind in enumerate(dict.fromkeys(x for x in seen if x))}
-    return moves, np.array([kinds.get(x, 0) for x in seen])
+    return moves, np.array([kinds.get(x, 0) for x in seen]), np.array(list(kinds), np.float64)
 
 
 @dataclass
@@ -96,7 +106,7 @@ def _lexicon(insults: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def clause_counts(texts: pa.Array, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """How many clauses of each harmful kind each text has."""
-    moves, kinds = compose()
+    moves, kinds, _ = compose()
     found = Words(texts, _CUT)
     kind = np.zeros(len(found.distinct), np.int64)
     for form in _forms(found.distinct):
@@ -148,16 +158,28 @@ def _explaining(table: pa.Table, words: list[bytes]) -> list[bytes]:
     return chosen
 
 
+def _weights(parts: np.ndarray) -> np.ndarray:
+    """The bias and the weight of each kind of clause, from those of the classes in it; no clause speaks for a text."""
+    return np.append(parts[0], np.maximum(compose()[2] @ parts[1:], 0))
+
+
 def _fit(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of clause kinds, none below 0, by logistic regression with a small ridge; first the bias."""
-    x = np.column_stack([np.ones(len(counts)), np.log1p(counts)])
-    weights = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-x @ weights))
-        slope = x.T @ (toxic - p) - 0.01 * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(np.full(len(weights), 0.01))
-        weights = np.clip(weights + np.clip(np.linalg.solve(curve, slope), -2, 2), [-np.inf, *[0] * counts.shape[1]], None)
-    return weights
+    """Weights of clause kinds by logistic regression on the classes they are made of; what is never seen keeps its start."""
+    x = np.column_stack([np.ones(len(counts)), np.log1p(counts) @ compose()[2]])
+    parts = _START.copy()
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-x @ parts))
+        slope = x.T @ (toxic - p) - 0.01 * (parts - _START)
+        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(np.full(len(parts), 0.01))
+        # Parts that press against their bound stay there, the others move on.
+        free = ~(((parts <= _LEAST) & (slope < 0)) | ((parts >= _MOST) & (slope > 0)))
+        step = np.linalg.solve(curve[np.ix_(free, free)], slope[free])
+        parts[free] += np.clip(step, -1, 1)
+        parts = np.clip(parts, _LEAST, _MOST)
+    for one, other in ((_INSULT, _THREAT), (_THREAT, _INSULT)):
+        if not x[:, one].any():  # never seen, so it weighs like the other
+            parts[one] = parts[other]
+    return _weights(parts)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS) -> ToxicityModel:
@@ -218,13 +240,8 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS) -> To
 
     seen = texts.mapInArrow(describe, "toxic int, counts array<long>").toArrow()
     toxic = seen["toxic"].to_numpy()
-    kinds = int(compose()[1].max())
-    if len(toxic) and toxic.min() != toxic.max():
-        weights = _fit(np.array(seen["counts"].to_pylist()).reshape(-1, kinds), toxic)
-        # A kind of clause too rare to learn from counts like the average one.
-        weights[1:] = np.where(weights[1:] > 0, weights[1:], weights[1:][weights[1:] > 0].mean() if (weights[1:] > 0).any() else 0)
-    else:
-        weights = np.append(-3.0, np.full(kinds, 6.0))
+    both = len(toxic) and toxic.min() != toxic.max()
+    weights = _fit(np.array(seen["counts"].to_pylist()).reshape(-1, len(compose()[2])), toxic) if both else _weights(_START)
     return ToxicityModel(words, classes, weights)
 
 

@@ -175,6 +175,32 @@ def test_clause_kinds_follow_negation_and_reports():
     assert sum(count("idiot. moron, scum!")) == 3
 
 
+PHRASES = {  # direct, denied, reported
+    "en": ("you are an idiot", "you are not an idiot", "she said you are an idiot"),
+    "de": ("du bist ein Idiot", "du bist kein Idiot", "sie sagte du bist ein Idiot"),
+    "fr": ("tu es un idiot", "tu n'es pas un idiot", "elle a dit que tu es un idiot"),
+    "es": ("eres un idiota", "nunca eres un idiota", "ella dijo que eres un idiota"),
+}
+
+
+@pytest.mark.parametrize("denied_is_toxic", [False, True])
+def test_denied_and_reported_insults_score_lower_in_each_language(spark, denied_is_toxic):
+    rows = [(f"a nice day {k}", 0) for k in range(400)]
+    for k in range(50):
+        for direct, denied, _ in PHRASES.values():
+            rows += [(f"{direct}. day {k}", 1), (f"{denied}. day {k}", int(denied_is_toxic))]
+    docs = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    asked = [p for phrases in PHRASES.values() for p in phrases]
+    scored = toxicity.toxicity(spark.createDataFrame([(p,) for p in asked], "text string"), model).collect()
+    found = {r.text: r.toxicity for r in scored}
+    for direct, denied, reported in PHRASES.values():
+        assert found[direct] > max(found[denied], found[reported]) and found[direct] >= 0.5
+        assert (found[denied] >= 0.5) == denied_is_toxic
+    labelled = toxicity.toxicity(docs, model).collect()
+    assert np.mean([(r.toxicity >= 0.5) == bool(r.toxic) for r in labelled]) == 1
+
+
 def test_language_model_counts_and_improves_on_single_words(spark):
     rng = random.Random(3)
     nouns, verbs = ([f"{stem}{k}" for k in range(30)] for stem in ("noun", "verb"))
