@@ -78,8 +78,11 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
     row is used at least once. A null source is a source of its own, and rows
     without words come once. Repeated rows are mixed as separate rows.
     """
-    counted = docs.drop("mix_pass", "mix_place", "n_tokens").withColumn("n_tokens", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))
-    counted = counted.withColumn("n_tokens", F.coalesce("n_tokens", F.lit(0).cast("long"))).withColumn("mix_block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)))
+    docs = docs.drop("mix_pass", "mix_place", "n_tokens")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long"), F.lit(0).cast("long"))
+    # The rows travel whole, so that their columns never meet those made here.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    counted = docs.select(row, "source", words.alias("n_tokens"), F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).alias("mix_block"))
     blocks = materialize(counted.groupBy("source", "mix_block").agg(F.sum("n_tokens").alias("tokens")), "blocks")
     totals = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy("source").limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
@@ -103,7 +106,7 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, entropy: float
     joined = counted.join(plan, counted.source.eqNullSafe(F.col("planned")))
     times = F.when(F.col("n_tokens") == 0, 1).otherwise(F.col("full") + (place(F.col("full")) <= F.col("last")).cast("long"))
     used = joined.withColumn("times", times).where("times > 0").withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("times") - 1)))
-    return used.withColumn("mix_place", place(F.col("mix_pass"))).drop("planned", "full", "last", "times", "mix_block")
+    return used.select("row.*", "n_tokens", "mix_pass", place(F.col("mix_pass")).alias("mix_place"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -253,6 +253,29 @@ def test_mixed_rows_keep_columns_and_budgets(docs, rows):
     assert len({(r.doc_id, r.mix_pass) for r in found}) == len(found) and max(r.mix_pass for r in found) == 1
 
 
+def test_mixing_keeps_columns_named_like_its_own_steps(docs, rows):
+    clash = docs.selectExpr("doc_id", "text", "source", "1 as last", "2 as full", "3 as planned", "4 as times", "5 as mix_block", "6 as rest", "7 as `row.x`")
+    mixed = mixing.mix_sources(clash)
+    assert mixed.columns[:10] == clash.columns
+    assert {tuple(r)[3:10] for r in mixed.collect()} == {(1, 2, 3, 4, 5, 6, 7)}
+
+
+def test_the_mix_meets_its_weights(spark):
+    """The passes of each source against the exponent found by trying many."""
+    sizes = {"a": 60_000, "b": 12_000, "c": 1500}
+    rows = [(f"{s}{k}", "w " * 10, s) for s, n in sizes.items() for k in range(n // 10)]
+    table = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    found = {r.source: r.total for r in mixing.mix_sources(table, max_repeats=3).groupBy("source").agg(mixing.F.sum("n_tokens").alias("total")).collect()}
+
+    def passes(exponent):
+        rate = {s: n ** (exponent - 1) for s, n in sizes.items()}
+        return {s: r / min(rate.values()) for s, r in rate.items()}
+
+    best = next(p for k in range(1001) if max((p := passes(k / 1000)).values()) <= 3)
+    for source, size in sizes.items():
+        assert found[source] == pytest.approx(best[source] * size, rel=0.03)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
