@@ -115,8 +115,21 @@ def _starts(file, at: int, end: int) -> int | None:
     return None
 
 
+def _records(member: bytes) -> Iterator[bytes]:
+    """The records in one gzip member; most archives put each into its own, some several into one."""
+    at = 0
+    while member.startswith(b"WARC/1.", at):
+        body = member.find(b"\r\n\r\n", at) + 4
+        length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", member[at:body])
+        if body < 4 or not length:
+            return
+        end = body + int(length[1])
+        yield member[at:end]
+        at = end + 4  # two line ends close a record
+
+
 def _members(file, begin: int, end: int) -> Iterator[bytes]:
-    """The records that start in ``[begin, end)``; bytes that are no whole record are passed over."""
+    """The gzip members with records that start in ``[begin, end)``; bytes that are no whole record are passed over."""
     at = _starts(file, begin, end)
     data, data_at = b"", 0
     while at is not None and at < end:
@@ -158,7 +171,7 @@ def _parsed(record: bytes) -> dict:
     return {
         "page_id": page("warc-record-id"),
         "payload_bytes": int(stated[1]) if revisit and stated else len(payload),
-        "payload_digest": header["warc-payload-digest"].removeprefix("sha1:") if revisit else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+        "payload_digest": header.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
         "record_type": header["warc-type"],
         "refers_to": page("warc-refers-to"),
         "url": header.get("warc-target-uri"),
@@ -185,7 +198,8 @@ def read_archives(files: DataFrame, root: str, payloads: bool = True) -> DataFra
             for part in batch.to_pylist():
                 rows, size = [], 0
                 with filesystem.open_input_file(f"{base}/{part['path']}") as file:
-                    for record in _members(file, part["begin"], min(part["begin"] + SPLIT_BYTES, part["length"])):
+                    members = _members(file, part["begin"], min(part["begin"] + SPLIT_BYTES, part["length"]))
+                    for record in (record for member in members for record in _records(member)):
                         rows.append(_parsed(record))
                         size += len(record) if payloads else 0
                         if len(rows) >= 1000 or size >= 8 << 20:
@@ -194,7 +208,8 @@ def read_archives(files: DataFrame, root: str, payloads: bool = True) -> DataFra
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     splits = files.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(SPLIT_BYTES).cast("long"))).alias("begin"))
-    return splits.repartition(F.col("path"), F.col("begin")).mapInArrow(read, kinds)
+    # One task per part; Spark would merge them, as their rows are short.
+    return splits.repartition(max(1, splits.count())).mapInArrow(read, kinds)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,3 +116,24 @@ def test_empty_tables(spark, vectors):
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), root), root).count() == 0
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.conversation_digests(chat.format_conversations(turns)).count() == 0
+
+
+def test_parts_are_read_by_several_tasks_and_members_may_hold_several_records(spark, monkeypatch):
+    """Archives of other tools, written here by hand: three records in one gzip member, and many small members."""
+    import gzip
+    import os
+
+    def record(n: int) -> bytes:
+        body = b"HTTP/1.1 200 OK\r\n\r\n" + str(n).encode() * 50
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://x/{n}\r\ncontent-length: {len(body)}\r\n\r\n"
+        return head.encode() + body + b"\r\n\r\n"
+
+    monkeypatch.setattr(warc, "SPLIT_BYTES", 1000)
+    root = run_dir(spark, "test-warc")
+    os.makedirs(root)
+    data = gzip.compress(record(0) + record(1) + record(2)) + b"".join(gzip.compress(record(n)) for n in range(3, 60))
+    with open(os.path.join(root, "other.warc.gz"), "wb") as f:
+        f.write(data)
+    records = warc.read_archives(spark.createDataFrame([("other.warc.gz", len(data))], "path string, length long"), root)
+    assert sorted(bytes(r.payload) for r in records.collect()) == sorted(str(n).encode() * 50 for n in range(60))
+    assert records.select(warc.F.spark_partition_id()).distinct().count() > 3
