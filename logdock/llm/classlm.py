@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from logdock.llm.textscan import Words, hash_strings, mix, pieces
+from logdock.llm.textscan import Words, hash_strings, mix, pieces, returning_memory
 from logdock.session import materialize, read_table, run_dir, ship_package
 from logdock.sources.objects import open_root
 
@@ -239,7 +239,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text" and c not in added]
     numbered = docs.select(*others, "text", F.coalesce(learn, F.lit(False)).alias("n_known"))
-    blocks = materialize(numbered.mapInArrow(_number(root), "block long, words long"), "blocks")
+    blocks = materialize(numbered.mapInArrow(returning_memory(_number(root)), "block long, words long"), "blocks")
     entries = blocks.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
     tasks = spark.sparkContext.defaultParallelism
     buckets = max(tasks, entries // _BUCKET_WORDS + 1)
@@ -269,7 +269,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             }
         )
 
-    known = spread.mapInArrow(counts, "bucket long, block long, words binary, n binary").groupBy("bucket")
+    known = spread.mapInArrow(returning_memory(counts), "bucket long, block long, words binary, n binary").groupBy("bucket")
     known = materialize(known.applyInArrow(add_up, "bucket long, block long, n binary, total long, kinds long, frequent array<struct<word: long, n: long>>"), "counts")
     total, distinct = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     frequent = known.select(F.explode("frequent").alias("f")).select("f.*").where(F.col("word") != _END).orderBy(F.desc("n"), "word").limit(FIRST_WORDS)
@@ -282,7 +282,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             unit = _unit_of(units, hashes, endings)
             yield _cells(unit[before], unit[after], n, units.count)
 
-    pairs = _summed(spread.mapInArrow(unit_pairs, "cell long, n long"), units.count)
+    pairs = _summed(spread.mapInArrow(returning_memory(unit_pairs), "cell long, n long"), units.count)
     of = exchange_classes(pairs)
     member = np.eye(CLASSES)[of]
     table = member.T @ pairs @ member
@@ -303,11 +303,15 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             moves = (_unit_of(units, hashes, endings) > len(units.words))[order]
             found = []
             for side, (word, other) in enumerate(((before, after), (after, before))):
-                count = np.bincount(place[word] * CLASSES + kind[other], n, len(order) * CLASSES)
-                cell = np.flatnonzero(count)
-                cell = cell[moves[cell // CLASSES]]
+                cell = place[word] * CLASSES + kind[other]
+                order_of = np.argsort(cell, kind="stable")
+                cell = cell[order_of]
+                first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])) if len(cell) else np.zeros(0, np.int64)
+                cell, count = cell[first], np.add.reduceat(n[order_of], first) if len(first) else n[:0]
+                own = moves[cell // CLASSES]
+                cell, count = cell[own], count[own]
                 part = np.zeros(len(cell), [("word", np.uint32), ("side", np.uint8), ("n", np.uint32)])
-                part["word"], part["side"], part["n"] = cell // CLASSES, cell % CLASSES + side * CLASSES, count[cell]
+                part["word"], part["side"], part["n"] = cell // CLASSES, cell % CLASSES + side * CLASSES, count
                 found.append((part, np.searchsorted(part["word"], at)))
             for k, bucket in enumerate(which.tolist()):
                 own = np.concatenate([part[ends[k] : ends[k + 1]] for part, ends in found])
@@ -350,10 +354,10 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     classed = spread
     for _ in range(_MOVES):
-        near = classed.mapInArrow(neighbours, "bucket long, block long, words binary, class binary, near binary")
+        near = classed.mapInArrow(returning_memory(neighbours), "bucket long, block long, words binary, class binary, near binary")
         moved = materialize(near.groupBy("bucket").applyInArrow(mover(table), "bucket long, block long, class binary, kinds array<long>"), "classes")
         classed = moved.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "class")).alias("classes"))
-        table = _summed(classed.mapInArrow(class_pairs, "cell long, n long"), CLASSES)
+        table = _summed(classed.mapInArrow(returning_memory(class_pairs), "cell long, n long"), CLASSES)
 
     share = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
     follows = np.log10((table + share) / (table.sum(axis=1, keepdims=True) + 1))
@@ -388,7 +392,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     for name in added:
         fields = fields.add(name, DoubleType() if name.endswith("score") else LongType())
     counted = known.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "n")).alias("counts"))
-    return classed.join(counted, "block").repartition(tasks, "block").mapInArrow(score, fields)
+    return classed.join(counted, "block").repartition(tasks, "block").mapInArrow(returning_memory(score), fields)
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
