@@ -72,17 +72,49 @@ def lattice_cells(vectors: np.ndarray, min_cosine: float, seed: int = 5) -> np.n
     return np.concatenate(out, axis=1).view(np.int64)
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The few of the links between ``a`` and ``b`` (numbers below ``count``) that connect what all of them connect."""
+    label, by = np.arange(count), np.full(count, -1)
+    while True:
+        one, other = label[a], label[b]
+        apart = np.flatnonzero(one != other)
+        if not len(apart):
+            break
+        low = np.minimum(one, other)[apart]
+        source, target = (np.where((one < other)[apart], x[apart], y[apart]) for x, y in ((a, b), (b, a)))
+        order = np.lexsort((low, target))
+        first = order[np.append(True, target[order][1:] != target[order][:-1])]
+        label[target[first]], by[target[first]] = low[first], source[first]
+    reached = np.flatnonzero(by >= 0)
+    return by[reached], reached
+
+
 def _linked(min_cosine: float):
-    """Pair comparison by cosine, for :func:`compare_within`."""
+    """Pair comparison by cosine, for :func:`compare_within`.
+
+    Of each batch of pairs it returns how many links every vector has (``a``
+    and ``b`` are the vector, ``n`` the number), and only the links that hold
+    its groups together (``n`` is 0). So a large group of near copies makes no
+    row per pair. A pair counts in the first cell that both have.
+    """
 
     def prepare(table: pa.Table):
         ids, unit = table["id"].to_numpy(), matrix(table["embedding"].combine_chunks())
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        cell, copies = table["cell"].to_numpy(), table["copies"].to_numpy()
+        cells = table["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
 
         def compare(i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
             near = np.einsum("ij,ij->i", unit[i], unit[j]) >= min_cosine
-            a, b = ids[i[near]], ids[j[near]]
-            return pa.record_batch([np.minimum(a, b), np.maximum(a, b)], names=["a", "b"])
+            i, j = i[near], j[near]
+            shared = (cells[i][:, :, None] == cells[j][:, None, :]).any(axis=2)
+            first = np.where(shared, cells[i], np.iinfo(np.int64).max).min(axis=1) == cell[i]
+            i, j = i[first], j[first]
+            place, number = np.unique(np.concatenate([i, j]), return_inverse=True)
+            links = np.bincount(number, np.concatenate([copies[j], copies[i]]), len(place)).astype(np.int64)
+            a, b = spanning_links(number[: len(i)], number[len(i) :], len(place))
+            own = ids[place]
+            return pa.record_batch([np.append(own, own[a]), np.append(own, own[b]), np.append(links, np.zeros(len(a), np.int64))], names=["a", "b", "n"])
 
         return compare
 
@@ -110,16 +142,14 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> Data
             if batch.num_rows:
                 yield pa.record_batch([batch.column("first"), lists(lattice_cells(matrix(batch.column("embedding")), min_cosine), pa.int64())], names=["first", "cells"])
 
-    hashed = distinct.select("first", "embedding").mapInArrow(cells, "first long, cells array<long>")
-    labelled = distinct.select("first", "label", F.size("embedding").alias("width")).join(hashed, "first")
-    points = materialize(labelled.select("first", F.explode("cells").alias("cell"), "label", "width").select(F.col("first").alias("id"), F.xxhash64("label", "width", "cell").alias("cell")).distinct(), "cells")
-    vectors_by_id = distinct.select(F.col("first").alias("id"), "embedding")
-    links = materialize(compare_within(points, vectors_by_id, _linked(min_cosine), "a long, b long").distinct(), "links")
-
-    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = distinct.select("first", "copies")
-    others = both.join(copies, both.b == copies["first"]).groupBy("a").agg(F.sum("copies").alias("others"))
-    groups = connected_components(links)
+    hashed = distinct.select("first", "embedding").mapInArrow(cells, "first long, cells array<long>").withColumnRenamed("first", "id")
+    labelled = distinct.withColumn("width", F.size("embedding")).withColumnRenamed("first", "id").join(hashed, "id")
+    own = F.transform("cells", lambda cell: F.xxhash64("label", "width", cell))
+    placed = materialize(labelled.select("id", "embedding", "copies", own.alias("cells")), "cells")
+    points = placed.select("id", F.explode(F.array_distinct("cells")).alias("cell"))
+    found = materialize(compare_within(points, placed, _linked(min_cosine), "a long, b long, n long"), "links")
+    others = found.where("a = b").groupBy("a").agg(F.sum("n").alias("others"))
+    groups = connected_components(found.where("a <> b").select("a", "b"))
     summary = (
         distinct.join(others, distinct["first"] == others.a, "left")
         .join(groups, distinct["first"] == groups.node, "left")

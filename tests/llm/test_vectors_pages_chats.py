@@ -40,6 +40,34 @@ def test_linked_vectors_match_all_pairs(vectors):
     assert sum(links.values()) > 20
 
 
+def test_near_copies_make_no_row_per_pair(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=16)
+    table = spark.createDataFrame([(k, (centre + rng.normal(size=16) * 0.01).tolist(), 0) for k in range(1500)], "vec_id long, embedding array<double>, label int")
+    rows, store = [], lattice.materialize
+    monkeypatch.setattr(lattice, "materialize", lambda df, purpose: rows.append((purpose, (out := store(df, purpose)).count())) or out)
+    found = lattice.near_duplicate_vectors(table).select("n_links", "component_id").distinct().collect()
+    assert [tuple(r) for r in found] == [(1499, 0)]
+    assert dict(rows)["links"] < 100 * 1500
+
+
+def test_spanning_links_connect_what_all_links_connect():
+    rng = np.random.default_rng(3)
+    for size, links in ((30, 20), (30, 300), (200, 190)):
+        a, b = rng.integers(0, size, (2, links))
+        few = np.stack(lattice.spanning_links(a, b, size))
+
+        def groups(pairs):
+            label = list(range(size))
+            for x, y in pairs:
+                old, new = max(label[x], label[y]), min(label[x], label[y])
+                label = [new if v == old else v for v in label]
+            return label
+
+        whole = groups(zip(a.tolist(), b.tolist()))
+        assert groups(few.T.tolist()) == whole and few.shape[1] == size - len({*whole})
+
+
 def test_lattice_points_are_nearest():
     x = np.random.default_rng(0).normal(size=(50, 8)) * 2
     point = lattice.nearest_points(x, 1)[:, 0]
