@@ -8,6 +8,7 @@ segment tree over the remaining room finds.
 
 from __future__ import annotations
 
+import itertools
 import os
 import unicodedata
 import zlib
@@ -16,16 +17,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logdock.llm.textscan import Words, pieces, returning_memory
-from logdock.session import materialize, read_table, ship_package
+from logdock.session import read_table, ship_package
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
-#: Pieces that one task packs together; each such group leaves a few sequences partly empty at most.
-GROUP_PIECES = 50_000
+#: Tokens that a task packs together; each such group leaves a sequence or two partly empty.
+GROUP_TOKENS = 1 << 23
 
 # Letters and marks of ASCII, between which the word tokenizer always splits. Digits and the
 # apostrophe (contractions) are left out, and so is all beyond ASCII.
@@ -82,17 +84,8 @@ class WordTokenizer:
         return out, np.concatenate(([0], after[ends + np.arange(len(ends))]))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN, ids: bool = False) -> DataFrame:
-    """Documents as token pieces of at most ``length``: full windows, then the rest.
-
-    Columns: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``
-    and, if asked for, ``ids``. ``tokenizer_file`` is a definition for the
-    tokenizers library, read by the driver; it must drop white space and split
-    letters from punctuation.
-    """
-    ship_package(docs.sparkSession)
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+def _pieces_of(definition: Broadcast, length: int, end: int, ids: bool):
+    """Task code: documents in, their tokens in pieces of at most ``length`` out: full windows, then the rest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -115,8 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TO
                     names.append("ids")
                 yield pa.record_batch(columns, names=names)
 
-    extra = ", ids array<int>" if ids else ""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(returning_memory(cut), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + extra)
+    return cut
 
 
 def best_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,24 +152,43 @@ def best_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN, ids: bool = False) -> DataFrame:
     """Place every token of every document in a sequence of at most ``length`` tokens.
 
-    Returns the pieces of :func:`token_pieces` with ``sequence_id`` and
-    ``offset``, the piece's first place in the sequence. Pieces of a sequence
-    follow each other without gaps from 0. A null or empty text is the end
-    token alone; repeated rows are packed as often as they occur; a null
-    ``doc_id`` stays null; other columns are ignored.
+    Returns the pieces that documents are cut into: ``doc_id``, ``start`` (the
+    document's tokens before it), ``length``, ``ids_crc32``, ``doc_tokens``,
+    ``ids`` if asked for, ``sequence_id`` and ``offset``, the piece's first
+    place in the sequence. Pieces of a sequence follow each other without gaps
+    from 0. A null or empty text is the end token alone; repeated rows are
+    packed as often as they occur; a null ``doc_id`` stays null; other columns
+    are ignored.
+
+    ``tokenizer_file`` is a definition for the tokenizers library, read by the
+    driver. It must put words in lower case, drop white space and split letters
+    from punctuation. Tasks pack the documents they read, so no token is
+    shuffled or stored on the way.
     """
-    parts = materialize(token_pieces(docs, tokenizer_file, length, end, ids).withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    groups = max(1, -(-parts.where(F.col("length") < length).count() // GROUP_PIECES))
-
-    def pack(table: pa.Table) -> pa.Table:
-        into, offset = best_fit_decreasing(table["length"].to_numpy(), length)
-        sequence = (table["group"].to_numpy() << 32) + 2 * into
-        return pa.table({"piece": table["piece"], "sequence_id": sequence, "offset": offset})
-
-    rest = parts.where(F.col("length") < length).select("piece", "length", F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("group"))
-    placed = rest.groupBy("group").applyInArrow(pack, "piece long, sequence_id long, offset long")
-    whole = parts.where(F.col("length") == length).select("piece", (2 * F.col("piece") + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return parts.join(placed.unionAll(whole), "piece").drop("piece")
+    ship_package(docs.sparkSession)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        cut = _pieces_of(docs.sparkSession.sparkContext.broadcast(file.read()), length, end, ids)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, held, tokens = TaskContext.get().partitionId() << 40, [], 0
+        for part in itertools.chain(cut(batches), [None]):
+            if part is not None:
+                held.append(part)
+                tokens += int(part.column("length").to_numpy().sum())
+            if held and (part is None or tokens >= GROUP_TOKENS):
+                table = pa.Table.from_batches(held)
+                sizes = table["length"].to_numpy()
+                rest, whole = np.flatnonzero(sizes < length), np.flatnonzero(sizes == length)
+                sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+                sequence[rest], offset[rest] = best_fit_decreasing(sizes[rest], length)
+                opened = int(sequence[rest].max(initial=-1)) + 1
+                sequence[whole] = opened + np.arange(len(whole))
+                yield from table.append_column("sequence_id", pa.array(first + sequence)).append_column("offset", pa.array(offset)).to_batches(10_000)
+                first, held, tokens = first + opened + len(whole), [], 0
+
+    listed = ", ids array<int>" if ids else ""
+    schema = f"doc_id long, start long, length long, ids_crc32 long, doc_tokens long{listed}, sequence_id long, offset long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(returning_memory(pack), schema)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
