@@ -27,7 +27,7 @@ from logdock.session import read_table, ship_package
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 2
 #: Tokens that a task packs together; each such group leaves a sequence or two partly empty.
-GROUP_TOKENS = 1 << 23
+GROUP_TOKENS = 1 << 22
 
 # Letters and marks of ASCII, between which the word tokenizer always splits. Digits and the
 # apostrophe (contractions) are left out, and so is all beyond ASCII.
@@ -91,7 +91,7 @@ def _pieces_of(definition: Broadcast, length: int, end: int, ids: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = WordTokenizer(definition.value)  # its caches grow, so it doesn't outlive the task
         for batch in batches:
-            for part in pieces(batch, "text", 24 << 20):
+            for part in pieces(batch, "text"):
                 tokens, bounds = tokenizer.encode(part.column("text").fill_null(""), end)
                 sizes = np.diff(bounds)
                 made = -(-sizes // length)
