@@ -91,7 +91,7 @@ def _pieces_of(definition: Broadcast, length: int, end: int, ids: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = WordTokenizer(definition.value)  # its caches grow, so it doesn't outlive the task
         for batch in batches:
-            for part in pieces(batch, "text"):
+            for part in pieces(batch, "text", 16 << 20):
                 tokens, bounds = tokenizer.encode(part.column("text").fill_null(""), end)
                 sizes = np.diff(bounds)
                 made = -(-sizes // length)
