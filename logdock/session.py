@@ -130,7 +130,7 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLES, "false")
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.parquet(path)
