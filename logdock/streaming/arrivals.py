@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logdock.functions import naming as N
 from logdock.operators.purge import register_stream
 from logdock.plans.archive_sql import FLEET_ARCHIVES_CTE
+from logdock.session import read_table, run_dir
 from logdock.sources.listing import archive_filter
 
 WINDOW = "1 hour"
@@ -76,18 +77,17 @@ def hourly_report(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Table ``name`` of ``folder`` (stored as ``name.parquet``) read as a file stream."""
-    schema = spark.read.parquet(os.path.join(folder, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``{folder}/{name}.parquet``, a single file or a folder of files, read as a file stream."""
+    schema = read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema).option("basePath", folder)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A stream takes a single file only by a pattern; this one matches nothing but the table.
+    return reader.parquet(os.path.join(folder, f"{name}[.]parquet"))
 
 
 def archive_arrivals_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the listing table of ``folder`` to completion and report arrivals per hour."""
-    from logdock.session import run_dir
-
     stream = table_stream(spark, folder, "archive_blobs")
     state = run_dir(spark, "arrivals")
     query = start_arrivals(stream, state)

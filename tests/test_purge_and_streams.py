@@ -175,6 +175,21 @@ def test_hourly_arrivals_resume_without_double_counting(spark, run_root):
     assert (row["archives"], row["devices"], row["bytes"]) == (3, 1, 3)
 
 
+@pytest.mark.parametrize("layout", ["file", "files", "partitions"])
+def test_table_stream_reads_whole_tables_of_any_layout(spark, tmp_root, layout):
+    table, other = (os.path.join(tmp_root, f"{name}.parquet") for name in ("numbers", "other_numbers"))
+    numbers = spark.range(0, 90, 1, 3).withColumn("third", F.col("id") % 3)
+    numbers.write.parquet(other)
+    if layout == "file":
+        numbers.toPandas().to_parquet(table)
+    else:
+        numbers.write.partitionBy(*["third"] * (layout == "partitions")).parquet(table)
+    got = os.path.join(tmp_root, "got")
+    stream = AV.table_stream(spark, tmp_root, "numbers", max_files=1)
+    stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{got}-state").start(got).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(got).select("id", "third").collect())) == [(i, i % 3) for i in range(90)]
+
+
 def test_request_stream_handles_each_request_once(spark, run_root):
     from logdock.streaming import request_stream as RS
 
