@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logdock.functions import naming as N
 from logdock.operators import winners as W
@@ -29,7 +28,6 @@ from logdock.sources.zips import inflate_members, main_log_check, member_lists
 
 UPLOAD_KEY = ["event_time", "blob_name", "content_of"]
 _RESULT = "blob_name string, event_time timestamp, content_of string, status string, member_index bigint, log_name string, file_size bigint, log_md5 string"
-_KEPT = "event_time timestamp, blob_name string, content_of string"
 
 
 def _beside(uploads: DataFrame, root: str, work, added: str) -> DataFrame:
@@ -78,22 +76,20 @@ def upload_outcomes(uploads: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _keep_greatest(key: tuple, rows: Iterator, state: GroupState) -> Iterator:
-    """The row that replaces a log name's stored log, if any does; failed uploads pass."""
-    best, held = None, state.get if state.exists else None
-    for part in rows:
-        failed = part[part["log_name"].isna()]
-        if len(failed):
-            yield failed.drop(columns="key")
-        for row in part[part["log_name"].notna()].itertuples(index=False):
-            order = (row.event_time.to_pydatetime(), row.blob_name, row.content_of)
-            if held is None or order > held:
-                best, held = row, order
-    if best is not None:
-        import pandas as pd
+def changed_logs(outcomes: DataFrame) -> DataFrame:
+    """Of a stream of ``outcomes``, each log name's upload when a greater one replaces it, and each failed upload once.
 
-        state.update(held)
-        yield pd.DataFrame([best]).drop(columns="key")
+    The greatest upload per log name is an aggregate that Spark keeps across
+    micro-batches. It also tells in which batch that upload came first, so a
+    late or repeated upload changes nothing and isn't returned.
+    """
+    batch = -F.unix_micros(F.current_timestamp())  # one time per micro-batch; of equal uploads the first is the greatest
+    failed = F.when(F.col("log_name").isNull(), F.struct(*UPLOAD_KEY, "status"))
+    greatest = F.max(F.struct(*UPLOAD_KEY, "batch", "status", "member_index", "file_size", "log_md5"))
+    kept = outcomes.withColumn("batch", batch).groupBy("log_name", failed.alias("failed")).agg(greatest.alias("kept"))
+    return kept.where(F.col("kept.batch") == batch).select(
+        "kept.blob_name", "kept.event_time", "kept.content_of", "kept.status", "kept.member_index", "log_name", "kept.file_size", "kept.log_md5"
+    )
 
 
 def start_upload_harvest(spark: SparkSession, uploads: DataFrame, root: str, target: str, state_dir: str,
@@ -105,18 +101,17 @@ def start_upload_harvest(spark: SparkSession, uploads: DataFrame, root: str, tar
     was cut short is repeated with the same result.
     """
     receipts = os.path.join(state_dir, "receipts")
-    # A log name has no slash, an archive's has one; failed uploads are spread by their own names.
-    keyed = upload_outcomes(uploads, root).withColumn("key", F.coalesce("log_name", "blob_name"))
-    changes = keyed.groupBy("key").applyInPandasWithState(_keep_greatest, _RESULT, _KEPT, "update", GroupStateTimeout.NoTimeout)
+    changes = changed_logs(upload_outcomes(uploads, root))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         path = os.path.join(receipts, f"batch_id={batch_id}")
         batch.write.mode("overwrite").parquet(path)
         rows = spark.read.schema(_RESULT).parquet(path).where("log_name is not null")
         written = inflate_members(rows.select("blob_name", "member_index", F.col("log_name").alias("write_to")), root, target)
-        lost = written.where("not stored").limit(1).collect()
+        # An aggregate stores all logs in one pass; a limit would begin with a single task.
+        lost = written.agg(F.min(F.when(~F.col("stored"), F.struct("blob_name", "error"))).alias("log")).first().log
         if lost:  # it was whole a moment ago, so the batch is tried again
-            raise RuntimeError(f"{lost[0].blob_name} changed while it was harvested: {lost[0].error}")
+            raise RuntimeError(f"{lost.blob_name} changed while it was harvested: {lost.error}")
 
     checkpoint = os.path.join(state_dir, "checkpoint")
     writer = changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)

@@ -65,3 +65,16 @@ def test_order_batches_and_restarts_change_nothing(spark, uploads, seed):
             assert f.read() == f"{name}\n" * 9
     failed = {r.blob_name: r.status for r in U.upload_receipts(spark, state).where("log_name is null").collect()}
     assert failed == {_name(2001, "none"): "no_candidate", _name(2001, "undated"): "no_date", _name(2001, "empty"): "bad_archive"}
+
+
+def test_repeated_and_older_uploads_change_nothing(spark, uploads):
+    root, rows, want = uploads
+    source, target, state = (run_dir(spark, p) for p in ("events", "target", "state"))
+    stored = []
+    for part in (rows, rows, [r for r in rows if r[0].endswith(("-a.zip", "-d.zip"))]):
+        spark.createDataFrame([(k, *r) for k, r in enumerate(part)], SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        _run(spark, source, root, target, state)
+        stored.append(sorted((log, os.stat(os.path.join(target, log)).st_mtime_ns) for log in os.listdir(target)))
+    assert [log for log, _ in stored[0]] == sorted(want) and stored[0] == stored[1] == stored[2]
+    receipts = [r.blob_name for r in U.upload_receipts(spark, state).collect()]
+    assert sorted(receipts) == sorted([*want.values(), *(_name(2001, s) for s in ("none", "undated", "empty"))])
