@@ -278,38 +278,29 @@ def harvest_requests(requests: DataFrame, listing: DataFrame, root: str,
     quarantine(requests, as_of, quarantine_path, replace_outputs)
     if "destination" not in requests.columns:
         requests = requests.withColumn("destination", F.lit(DEFAULT_TARGET))
-    wanted = ["request_id", "blob_name", "sn", "archive_day", "destination"]
+    wanted = ["request_id", "blob_name", "destination"]
     pairs = request_archives(requests, listing, as_of)
-    pairs = pairs.select(*wanted, *[c for c in order_cols if c not in wanted])
-    found = pairs.select("blob_name", "sn", "archive_day").distinct()
-    per_archive = container_outcomes(found, root).drop("sn", "archive_day")
-    rows = pairs.join(per_archive, "blob_name")
-    ok = rows.where(F.col("status") == W.STATUS_OK)
+    pairs = materialize(pairs.select(*wanted, *[c for c in order_cols if c not in wanted]), "pairs")
+    found = pairs.select("blob_name").distinct()
+    per_archive = container_outcomes(found, root)
+    ok = pairs.join(per_archive.where(F.col("status") == W.STATUS_OK).select("blob_name", "log_name"), "blob_name")
     key = F.struct(*[F.col(c) for c in order_cols], F.col("blob_name"))
-    best = ok.groupBy("destination", "log_name").agg(F.max(key).alias("key"))
+    best = ok.groupBy("destination", "log_name").agg(F.max(key).alias("key")).where("destination is not null")
     if stored_index is not None:
         best = best.join(stored_index.withColumnRenamed("key", "_stored"), ["destination", "log_name"], "left")
         best = best.where(F.col("_stored").isNull() | (F.col("key") > F.col("_stored"))).drop("_stored")
-    writes = (
-        ok.withColumn("key", key).join(best, ["destination", "log_name", "key"])
-        .select("blob_name", "member_index", "destination", F.col("log_name").alias("write_to"))
-    )
-    winners = rows.where(F.col("status").isin(W.STATUS_OK, W.STATUS_NO_DATE))
-    hash_only = (
-        winners.select("blob_name", "member_index").distinct()
-        .join(writes.select("blob_name").distinct(), "blob_name", "left_anti")
-        .select("blob_name", "member_index", F.lit(None).cast("string").alias("destination"),
-                F.lit(None).cast("string").alias("write_to"))
-    )
-    inflated = inflate_members(writes.unionByName(hash_only), root, destinations)
+    best = materialize(best, "best")
+    # Archives whose log isn't stored anywhere are read for its hash alone.
+    writes = best.select("key.blob_name", "destination", F.col("log_name").alias("write_to"))
+    logs = per_archive.where(F.col("status").isin(W.STATUS_OK, W.STATUS_NO_DATE)).select("blob_name", "member_index")
+    inflated = materialize(inflate_members(logs.join(writes, "blob_name", "left"), root, destinations), "inflated")
     md5 = inflated.groupBy("blob_name").agg(
         F.max("member_md5").alias("log_md5"), F.max("error").alias("_error")
     )
-    final = rows.join(md5, "blob_name", "left")
-    failed = F.col("_error").isNotNull()
-    final = final.withColumn(
-        "status", F.when(failed, F.lit(W.STATUS_BAD_ARCHIVE)).otherwise(F.col("status"))
+    read = per_archive.join(md5, "blob_name", "left").withColumn(
+        "status", F.when(F.col("_error").isNotNull(), F.lit(W.STATUS_BAD_ARCHIVE)).otherwise(F.col("status"))
     ).withColumn("log_name", F.when(F.col("status") == W.STATUS_OK, F.col("log_name")))
+    final = pairs.join(read, "blob_name")
     out = persist(final.select("request_id", *HARVEST_COLUMNS, "destination"), receipts_path,
                   purpose="requests", replace=replace_outputs)
     if index_path is not None:

@@ -302,3 +302,25 @@ def test_incremental_does_not_depend_on_session_time_zone(spark, container, tmp_
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert runs["UTC"] == runs["America/New_York"]
+
+
+def test_request_batch_inflates_each_log_once(spark, container, tmp_root, monkeypatch):
+    opened = spark.sparkContext.accumulator(0)
+
+    def counted(*args, **kwargs):
+        def count(batches):
+            for batch in batches:
+                opened.add(batch.num_rows)
+                yield batch
+
+        logs = inflate_members(*args, **kwargs)
+        return logs.mapInArrow(count, logs.schema)
+
+    monkeypatch.setattr(H, "inflate_members", counted)
+    # requests typed by made-up operators for the test
+    requests = spark.createDataFrame([(1, "2012", "240102", None), (2, "2012", "240102", None), (3, "2007", "240102", None)],
+                                     "request_id bigint, sn string, day string, max_results string")
+    target, index = os.path.join(tmp_root, "t"), os.path.join(tmp_root, "index")
+    rows = H.harvest_requests(requests, container_listing(spark, container), container, {"target": target}, index_path=index)
+    assert opened.value == rows.where("log_md5 is not null").select("blob_name").distinct().count()
+    assert [r.log_name for r in spark.read.parquet(index).collect()] == list(stored(target)) == [f"{D}_combined_h192012.txt"]
