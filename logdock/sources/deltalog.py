@@ -320,20 +320,26 @@ def orphan_files(actions: DataFrame, objects: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reading tables from storage
 
-def _log_files(read, pattern: str, name: str) -> DataFrame | None:
-    """Rows of the log files that a path pattern and a file name expression match, with ``table_path`` and ``version``; None without any."""
+def _log_files(read, folders: str, pattern: str, name: str) -> DataFrame | None:
+    """Rows of the files in ``folders`` that a name pattern and expression match, with ``table_path`` and ``version``; None without any.
+
+    Spark lists each log folder once. A path pattern that reaches down to the
+    files would be resolved first and then looked up again, file by file.
+    """
     try:
-        rows = read(pattern)
+        rows = read(folders, pathGlobFilter=pattern, recursiveFileLookup=True)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+    if not len(rows._jdf.inputFiles()):
+        return None
     file = decode_path(F.col("_metadata.file_path"))
     return rows.select(
         "*", F.regexp_extract(file, r"([^/]+)/_delta_log/[^/]+\z", 1).alias("table_path"),
         F.regexp_extract("_metadata.file_name", name, 1).alias("version"), F.col("_metadata.file_name").alias("file"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
-    ).where("version != ''").withColumn("version", F.col("version").cast("bigint"))
+    ).where("table_path != '' and version != ''").withColumn("version", F.col("version").cast("bigint"))
 
 
 def read_log(spark: SparkSession, tables: str) -> DataFrame:
@@ -344,8 +350,8 @@ def read_log(spark: SparkSession, tables: str) -> DataFrame:
     come from the names of commit and checkpoint files.
     """
     log = f"{tables.rstrip('/')}/_delta_log"
-    lines = _log_files(spark.read.text, f"{log}/*.json", r"^([0-9]+)\.json\z")
-    states = _log_files(spark.read.schema(ACTION_SCHEMA).parquet, f"{log}/*.checkpoint*.parquet", r"^([0-9]+)\.checkpoint(?:\.[0-9]+\.[0-9]+)?\.parquet\z")
+    lines = _log_files(spark.read.text, log, "*.json", r"^([0-9]+)\.json\z")
+    states = _log_files(spark.read.schema(ACTION_SCHEMA).parquet, log, "*.checkpoint*.parquet", r"^([0-9]+)\.checkpoint(?:\.[0-9]+\.[0-9]+)?\.parquet\z")
     if lines is None and states is None:
         raise FileNotFoundError(f"no table logs under {log}")
     if lines is None:

@@ -206,3 +206,27 @@ def test_all_tables_of_a_lake_are_read_at_once(spark, tmp_root):
     rows, status = D.read_tables(spark, tmp_root, D.T.StructType.fromDDL("k long, absent string"), [])
     assert sorted(map(tuple, rows.collect())) == [("good", 1, None), ("good", 2, None), ("good", 4, None)]
     assert {r.table_path: r.status for r in status.collect()} == {"good": "ok", "new": "unsupported_protocol", "unstated": "unsupported_protocol"}
+
+
+def test_a_log_is_listed_by_folder(spark, tmp_root):
+    """Spark runs a task per path to list more than 32 of them, so it must not be given every commit."""
+    root = os.path.join(tmp_root, "long")
+    write_log(root, {0: [PROTO1, meta(), add("0.parquet")]} | {v: [add(f"{v}.parquet")] for v in range(1, 40)})
+    spark.sparkContext.setJobGroup("list the log", "")
+    actions = D.read_log(spark, root)
+    spark.sparkContext.setJobGroup("", "")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("list the log")
+    assert [tuple(r)[:4] for r in D.table_status(actions).collect()] == [("long", 39, 1, "ok")]
+
+
+def test_only_files_right_in_the_log_folder_count(spark, tmp_root):
+    root = os.path.join(tmp_root, "t")
+    write_log(root, {0: [PROTO1, meta(), add("a.parquet")]})
+    for folder in ("copy", "day=1"):
+        os.makedirs(os.path.join(root, "_delta_log", folder))
+        with open(os.path.join(root, "_delta_log", folder, f"{1:020d}.json"), "w") as f:
+            f.write(json.dumps(PROTO3))
+    assert [tuple(r)[:4] for r in D.table_status(D.read_log(spark, root)).collect()] == [("t", 0, 1, "ok")]
+    os.makedirs(os.path.join(tmp_root, "bare", "_delta_log"))
+    with pytest.raises(FileNotFoundError):
+        D.read_log(spark, os.path.join(tmp_root, "bare"))
