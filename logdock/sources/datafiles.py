@@ -18,6 +18,11 @@ from logdock.session import materialize, ship_package, tasks_for
 from logdock.sources.objects import join_key, open_root
 
 
+def _typed(column: pa.Array, kind: pa.DataType) -> pa.Array:
+    """The column as ``kind``; as it is if the file has that type already."""
+    return column if column.type == kind else column.cast(kind)
+
+
 def read_data_files(files: DataFrame, root: str, schema: T.StructType, partition_columns: list[str], keep: list[str] | None = None) -> DataFrame:
     """Rows of all ``files`` (``path`` below ``root``, ``size``, ``partition_values``), with the columns of ``schema``.
 
@@ -47,13 +52,12 @@ def read_data_files(files: DataFrame, root: str, schema: T.StructType, partition
             for path, _, *constants in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 with filesystem.open_input_file(join_key(base, path)) as source:
                     file = pq.ParquetFile(source)
-                    present = [f.name for f in from_file if f.name in file.schema_arrow.names]
-                    for rows in file.iter_batches(columns=present):
+                    stored = file.schema_arrow.names
+                    present = [f.name for f in from_file if f.name in stored]
+                    # The task has one core; handing each column of a small file to a thread costs more than decoding it.
+                    for rows in file.iter_batches(columns=present, use_threads=False):
                         same = [pa.repeat(pa.scalar(c, pa.string()), rows.num_rows) for c in constants]
-                        own = [
-                            rows.column(f.name).cast(f.type) if f.name in present else pa.nulls(rows.num_rows, f.type)
-                            for f in list(arrow)[len(constants):]
-                        ]
+                        own = [_typed(rows.column(f.name), f.type) if f.name in present else pa.nulls(rows.num_rows, f.type) for f in list(arrow)[len(constants):]]
                         yield pa.RecordBatch.from_arrays([*same, *own], schema=arrow)
 
     size = listed.agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).first()

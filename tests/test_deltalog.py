@@ -230,3 +230,16 @@ def test_only_files_right_in_the_log_folder_count(spark, tmp_root):
     os.makedirs(os.path.join(tmp_root, "bare", "_delta_log"))
     with pytest.raises(FileNotFoundError):
         D.read_log(spark, os.path.join(tmp_root, "bare"))
+
+
+def test_data_files_of_any_type_and_size_are_read(spark, tmp_root):
+    """Columns come in the table's types, whatever the file has; a file may lack them, or have no rows."""
+    root = os.path.join(tmp_root, "t")
+    write_log(root, {0: [PROTO1, meta(), *(add(f"{name}.parquet") for name in ("same", "other", "bare", "none"))]})
+    write_rows(root, "same.parquet", k=pa.array([1, None], pa.int64()), name=pa.array(["a", None]), at=pa.array([0, None], pa.timestamp("us", "UTC")))
+    write_rows(root, "other.parquet", at=pa.array([1000], pa.timestamp("ms", "UTC")), name=pa.array(["b"]).dictionary_encode(), k=pa.array([2], pa.int16()))
+    write_rows(root, "bare.parquet", k=pa.array([3], pa.int64()))
+    write_rows(root, "none.parquet", k=pa.array([], pa.int64()))
+    rows, _ = D.read_tables(spark, tmp_root, D.T.StructType.fromDDL("k long, name string, at timestamp"), [])
+    found = rows.selectExpr("k", "name", "unix_millis(at)").collect()
+    assert sorted(map(tuple, found), key=repr) == [(1, "a", 0), (2, "b", 1000), (3, None, None), (None, None, None)]
