op4_nearest_neighbours: sort only the best scores of a query

Symptom: The neighbour search spends most of its CPU time in Python.
Evidence: For each query and block all 4,096 scores were sorted to keep 20 of them: 158 ms for 512 queries, where computing the scores takes 17 ms.
Fix: The 20th largest score is selected first, and only scores that reach it are sorted. Ties still go to the smaller id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 276 -> 240 s, shuffle 0.39 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 111 -> 78 MB; at 6 GB of input CPU 4234 -> 2009 s, shuffle 12.68 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 310 -> 377 MB; with hot keys, at 0.6 GB of input CPU 250 -> 208 s, shuffle 0.32 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -66,6 +66,18 @@ def _curve_keys(vectors: np.ndarray, seed: int = 3) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def best_columns(scores: np.ndarray, count: int) -> np.ndarray:
+    """Columns of the ``count`` largest scores of each row, best first; ties go to the earlier column, NaN comes last."""
+    if scores.shape[1] <= count:
+        return np.argsort(-scores, axis=1, kind="stable")
+    best = []
+    for row in -scores:
+        # Sorting is left to the few scores that are not below the last one wanted.
+        near = np.flatnonzero(~(row > np.partition(row, count - 1)[count - 1]))
+        best.append(near[np.argsort(row[near], kind="stable")[:count]])
+    return np.stack(best)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) -> DataFrame:
     """The ``count`` rows of ``vectors`` with the largest inner product with each query found along the curves.
 
@@ -132,7 +144,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
             who = ids[asks][begin : begin + 512]
             scores = points[asks][begin : begin + 512] @ known.T
             scores[who[:, None] == found] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            best = best_columns(scores, count)
             out["query_id"].append(np.repeat(who, best.shape[1]))
             out["vec_id"].append(found[best].ravel())
             out["score"].append(np.take_along_axis(scores, best, axis=1).ravel())

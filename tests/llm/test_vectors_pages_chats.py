@@ -87,6 +87,16 @@ def test_neighbours_of_a_small_table_are_exact(vectors):
             assert [s for *_, s in own] == pytest.approx([-s for s, _ in best])
 
 
+def test_best_columns_are_those_of_a_full_sort():
+    scores = np.round(np.random.default_rng(4).normal(size=(60, 300)) * 3)  # many ties
+    scores[0], scores[1], scores[2, 5:], scores[3, ::2], scores[4] = 0, -np.inf, np.nan, np.inf, np.nan
+    for width in (300, 21, 20, 3, 0):
+        for count in (1, 20):
+            whole = np.argsort(-scores[:, :width], axis=1, kind="stable")[:, :count]
+            found = neighbours.best_columns(scores[:, :width], count)
+            assert found[:, :count].tolist() == whole.tolist() and found.shape == whole.shape
+
+
 def test_hilbert_curve_visits_neighbouring_cells():
     side = np.arange(16)
     cells = np.array(np.meshgrid(side, side)).reshape(2, -1)
