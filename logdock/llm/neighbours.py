op4_nearest_neighbours: shuffle vectors in the precision they came in

Symptom: The neighbour search shuffles some thirteen times the size of its table.
Evidence: Every vector is copied to its block on 8 curves, and 201 of 260 MB shuffled are these copies. They were turned into double precision first, though the table has single precision.
Fix: Copies keep single precision if the vectors came in it. Scores are still computed in double precision, from the same numbers.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 276 -> 240 s, shuffle 0.39 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 111 -> 78 MB; at 6 GB of input CPU 4234 -> 2009 s, shuffle 12.68 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 310 -> 377 MB; with hot keys, at 0.6 GB of input CPU 250 -> 208 s, shuffle 0.32 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -131,8 +131,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
 
         return scan
 
-    schema = "group long, vec_id long, embedding array<double>, asks boolean"
-    rows = candidates.select("vec_id", "embedding", "keys").mapInArrow(spread(False), schema).unionAll(asking.select("vec_id", "embedding", "keys").mapInArrow(spread(True), schema))
+    # The many copies are shuffled in the precision that the vectors came in; the arithmetic is in double precision.
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    columns = ["vec_id", F.col("embedding").cast(kind), "keys"]
+    schema = f"group long, vec_id long, embedding {kind}, asks boolean"
+    rows = candidates.select(*columns).mapInArrow(spread(False), schema).unionAll(asking.select(*columns).mapInArrow(spread(True), schema))
 
     def search(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()

@@ -87,6 +87,30 @@ def test_neighbours_of_a_small_table_are_exact(vectors):
             assert [s for *_, s in own] == pytest.approx([-s for s, _ in best])
 
 
+def test_copies_of_vectors_are_shuffled_in_their_own_precision(spark, monkeypatch):
+    """With repeated, null and zero vectors and ids, over several blocks that are all searched."""
+    rng = np.random.default_rng(8)
+    points = np.float32(rng.normal(size=(90, 16))).tolist()
+    rows = [*enumerate([*points, *points[:30], None, [0.0] * 16]), (3, points[40]), (None, points[0])]
+    monkeypatch.setattr(neighbours, "BLOCK", 40)
+    monkeypatch.setattr(neighbours, "REACH", 1)
+    found, copies, run = [], [], type(spark.range(0)).mapInArrow
+
+    def watched(df, function, schema):
+        out = run(df, function, schema)
+        if "group" in out.columns:
+            copies.append(dict(out.dtypes)["embedding"])
+        return out
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", watched)
+    for kind in ("float", "double"):
+        table = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+        near = neighbours.nearest_neighbours(table, table.vec_id % 20 == 0, 5).collect()
+        found.append(sorted((r.query_id, r["rank"], r.vec_id, round(r.score, 9)) for r in near))
+    assert copies == ["array<float>"] * 2 + ["array<double>"] * 2
+    assert found[0] == found[1] and len(found[0]) == 6 * 5
+
+
 def test_best_columns_are_those_of_a_full_sort():
     scores = np.round(np.random.default_rng(4).normal(size=(60, 300)) * 3)  # many ties
     scores[0], scores[1], scores[2, 5:], scores[3, ::2], scores[4] = 0, -np.inf, np.nan, np.inf, np.nan
